@@ -1,0 +1,43 @@
+"""Starting a Spark session, and sharing one between concurrent steps of a job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every Column operation doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+CONCURRENT_STEPS = 8
+
+
+def build_session(
+    app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the library's settings. Sizing is left to the cluster's own configuration."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a wide stage should have on this cluster."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent steps together, so that small stages do not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in pending]

@@ -1,0 +1,38 @@
+"""The few file-system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
+def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
+    """Store one bit as a file that is empty or not, so that a write which is cut short reads as lowered."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(bytearray(b"1" if raised else b""))
+    finally:
+        stream.close()
+
+
+def flag_is_raised(spark: SparkSession, path: str) -> bool:
+    """Read a bit stored by :func:`set_flag`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0

@@ -1,0 +1,84 @@
+"""Intermediate results that survive the loss of executors.
+
+Everything here lives in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from tallyhouse.functions.numeric import named
+from tallyhouse.sources.writers import replace_table
+
+FIELD_BYTES = 16
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the cluster's checkpoint folder.
+
+    Only a session on a single machine falls back on a temporary folder when none is configured.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute an aggregated table once, for a plan that uses it several times."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Compute a row-level table once, as Parquet, so that later passes read only the columns they need."""
+    return replace_table(df, new_folder(df.sparkSession, name))
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A checkpointed table, its approximate size, and the figures that were measured while writing it."""
+
+    frame: DataFrame
+    size_bytes: int
+    figures: Mapping[str, Any]
+
+    def narrow(self, transform: Callable[[DataFrame], DataFrame]) -> Snapshot:
+        """Filter or project the table. The measured size remains an upper bound."""
+        return replace(self, frame=transform(self.frame))
+
+
+def snapshot(df: DataFrame, **figures: Column) -> Snapshot:
+    """Checkpoint a table and, in the same pass, measure its size and the given aggregates."""
+    observation = Observation()
+    size = F.sum(_row_bytes(df.schema)).alias("_size_bytes")
+    frame = checkpoint(df.observe(observation, size, *named(figures)))
+    measured = dict(observation.get)
+    return Snapshot(frame, measured.pop("_size_bytes") or 0, measured)
+
+
+def _row_bytes(schema: StructType) -> Column:
+    size = F.lit(FIELD_BYTES * len(schema)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            # The shortest element takes two characters as JSON and eight bytes in memory.
+            size += 4 * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("long")
+    return size
