@@ -21,11 +21,6 @@ def map_values(value: Column | str, mapping: Mapping) -> Column:
     return F.try_element_at(lookup, as_column(value))
 
 
-def is_blank(text: Column | str) -> Column:
-    """True for null, empty text and text made only of spaces."""
-    return F.coalesce(F.trim(text) == "", F.lit(True))
-
-
 def has_digit(text: Column | str) -> Column:
     """True if the text holds an ASCII digit."""
     return as_column(text).rlike("[0-9]")

@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import finite_or_null
-from tallyhouse.functions.text import is_blank
+from tallyhouse.functions.numeric import finite_or_null, is_finite
 from tallyhouse.operators.reshaping import columns_of_type
 
 
@@ -19,21 +18,17 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     return df.withColumns({name: finite_or_null(name) for name in columns_of_type(df, "double", "float")})
 
 
-def lacks_any(df: DataFrame, required: Sequence[str]) -> Column:
-    """True where a required column is null, blank text or a number that is not finite."""
-    kinds = dict(df.dtypes)
-
-    def lacking(name: str) -> Column:
-        if kinds[name] == "string":
-            return is_blank(name)
-        return (finite_or_null(name) if kinds[name] in ("double", "float") else F.col(name)).isNull()
-
-    return reduce(operator.or_, map(lacking, required))
+def has_all(df: DataFrame, required: Sequence[str]) -> Column:
+    """False where a required column is null, blank text or a number that is not finite; otherwise true."""
+    checks = {"string": lambda name: F.trim(name) != "", "double": is_finite, "float": is_finite}
+    filled = [F.isnotnull(name) for name in required]
+    usable = [checks[kind](name) for name, kind in df.dtypes if name in required and kind in checks]
+    return reduce(operator.and_, filled + usable)
 
 
 def drop_empty_rows(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Keep the rows that have a usable value in every required column."""
-    return df.where(~lacks_any(df, required))
+    return df.where(has_all(df, required))
 
 
 def in_hours(time: str, first: int = 1, last: int = 3) -> Column:

@@ -1,6 +1,6 @@
 """Finding which of ten common families of distributions describes a column best.
 
-Each family has a free location and scale, and some a shape. Spark condenses the column into about a thousand
+Each family has a free location and scale, and some a shape. Spark condenses the column into several hundred
 weighted points, searches each family's parameters on them in a task of its own, and then scores all the
 fitted laws against every row in one more pass.
 """
@@ -28,18 +28,23 @@ from tallyhouse.sources.workspace import snapshot
 # Tasks receive this module's helpers with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMMARY_PIECES = 512
-POPULATION, GENERATIONS = 30, 400
+SUMMARY_PIECES = 256
+POPULATION, GENERATIONS = 40, 400
+# A support ends at least this share of the data's spread beyond the data, which bounds the likelihood.
+SUPPORT_MARGIN = 1e-9
 LOG_ROOT_2PI = math.log(2 * math.pi) / 2
 FIT_SCHEMA = "family string, location double, scale double, shape double, squared_error double"
 
 
 @dataclass(frozen=True)
 class Family:
-    """A law in standard form: its log density in ``z`` and ``shape``, and which ends its support has."""
+    """A law in standard form: its log density in ``z`` and ``shape``, and which ends its support has.
+
+    A family with a shape also tells roughly where the ``bulk`` of the law then lies, as a centre and a width.
+    """
 
     standard: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    has_shape: bool = False
+    bulk: Callable[[np.ndarray], tuple] | None = None
     starts_at_zero: bool = True
     ends_at_one: bool = False
 
@@ -52,20 +57,34 @@ class Family:
 
 
 def _gamma(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    return (shape - 1) * np.log(z) - z - np.vectorize(math.lgamma)(shape)
+    """Written around the mean, so that it stays exact for the huge shapes that nearly normal data calls for."""
+    ratio = z / shape
+    stirling = np.log(shape) / 2 - LOG_ROOT_2PI - 1 / (12 * shape)
+    peak = np.where(shape > 1000, stirling, shape * (np.log(shape) - 1) - np.vectorize(math.lgamma)(shape))
+    return peak + shape * (np.log(ratio) - (ratio - 1)) - np.log(z)
+
+
+def _exponential_power(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    return np.log(shape) + (shape - 1) * np.log(z) + z**shape - np.expm1(z**shape)
+
+
+def _lognormal(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    return -((np.log(z) / shape) ** 2) / 2 - np.log(shape * z) - LOG_ROOT_2PI
+
+
+def _power_law(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
+    return np.log(shape) + (shape - 1) * np.log(z)
 
 
 FAMILIES = {
     "cauchy": Family(lambda z, _: -np.log(np.pi * (1 + z * z)), starts_at_zero=False),
-    "chi_squared": Family(lambda z, k: _gamma(z / 2, k / 2) - math.log(2), has_shape=True),
+    "chi_squared": Family(lambda z, k: _gamma(z / 2, k / 2) - math.log(2), lambda k: (k, np.sqrt(2 * k))),
     "exponential": Family(lambda z, _: -z),
-    "exponential_power": Family(
-        lambda z, k: np.log(k) + (k - 1) * np.log(z) + z**k - np.expm1(z**k), has_shape=True
-    ),
-    "gamma": Family(_gamma, has_shape=True),
-    "lognormal": Family(lambda z, k: -((np.log(z) / k) ** 2) / 2 - np.log(k * z) - LOG_ROOT_2PI, has_shape=True),
+    "exponential_power": Family(_exponential_power, lambda k: (0.5 ** (1 / k), 1 / (1 + k))),
+    "gamma": Family(_gamma, lambda k: (k, np.sqrt(k))),
+    "lognormal": Family(_lognormal, lambda k: (1, k)),
     "normal": Family(lambda z, _: -z * z / 2 - LOG_ROOT_2PI, starts_at_zero=False),
-    "power_law": Family(lambda z, k: np.log(k) + (k - 1) * np.log(z), has_shape=True, ends_at_one=True),
+    "power_law": Family(_power_law, lambda k: (1, 1), ends_at_one=True),
     "rayleigh": Family(lambda z, _: np.log(z) - z * z / 2),
     "uniform": Family(lambda z, _: np.zeros_like(z), ends_at_one=True),
 }
@@ -81,14 +100,16 @@ def search_families(df: DataFrame, value: str, bins: int = 100, seed: int = 0) -
     values = df.where(is_finite(value)).select(F.col(value).cast("double").alias("x"))
     n, low, high = values.agg(F.count(x), F.zeroifnull(F.min(x)), F.zeroifnull(F.max(x))).first()
     values = values.where(F.lit(low < high))
+    # The few values nearest to either end decide where a support may end, so points get finer towards them.
+    nearness = F.floor(F.log2(F.least(x - low, high - x))).alias("nearness")
     points = (
         with_range_pieces(values, "x", SUMMARY_PIECES)
-        .groupBy("piece", bin_index(x, F.lit(low), F.lit(high), bins).alias("bin"))
+        .groupBy("piece", bin_index(x, F.lit(low), F.lit(high), bins).alias("bin"), nearness)
         .agg(F.count(x).alias("weight"), F.avg(x).alias("x"))
     )
 
     def fit(summary: pd.DataFrame) -> pd.DataFrame:
-        return _fit_summary(summary.sort_values(["piece", "bin"]), low, high, bins, seed)
+        return _fit_summary(summary.sort_values("x"), low, high, bins, seed)
 
     searches = points.withColumn("family", F.explode(F.lit(list(FAMILIES)))).repartition(len(FAMILIES), "family")
     fits = snapshot(searches.groupBy("family").applyInPandas(fit, FIT_SCHEMA))
@@ -119,35 +140,44 @@ def _log_likelihoods(values: DataFrame, laws: dict[str, tuple]) -> DataFrame:
 def _fit_summary(summary: pd.DataFrame, low: float, high: float, bins: int, seed: int) -> pd.DataFrame:
     name, span = summary["family"].iloc[0], high - low
     family = FAMILIES[name]
-    x, shares = summary["x"].to_numpy().clip(low, high), (summary["weight"] / summary["weight"].sum()).to_numpy()
+    x = summary["x"].to_numpy().clip(low, high)
+    shares = (summary["weight"] / summary["weight"].sum()).to_numpy()
+    median = x[np.searchsorted(shares.cumsum(), 0.5)]
+    unit = np.abs(x - median) @ shares
+    margin = max(SUPPORT_MARGIN * unit, 4 * math.ulp(max(-low, high)))
 
     def law(candidates: np.ndarray) -> tuple:
-        """Map free coordinates to parameters whose support covers all the data."""
-        first, second, third = candidates.T[..., None]
-        location = low - span * np.exp(first) if family.starts_at_zero else low + span / (1 + np.exp(-first))
-        scale = span * np.exp(second) + (high - location if family.ends_at_one else 0)
-        return location, scale, np.exp(third)
+        """The search moves the bulk's centre and width, which unlike location and scale barely interact."""
+        shift, log_width, log_shape = candidates.T[..., None]
+        shape = np.exp(log_shape)
+        centre, width = family.bulk(shape) if family.bulk else (0, 1)
+        scale = unit * np.exp(log_width) / width
+        location = median + unit * shift - scale * centre
+        if family.starts_at_zero:
+            location = low - margin - np.abs(low - location)
+        return location, high + margin - location if family.ends_at_one else scale, shape
 
     best = _maximise(lambda candidates: family.log_density(x, *law(candidates)) @ shares, seed)
     location, scale, shape = (parameter.item() for parameter in law(best))
     observed = np.bincount(summary["bin"], shares, bins) * bins / span
     fitted = np.exp(family.log_density(low + span * (np.arange(bins) + 0.5) / bins, location, scale, shape))
     error = np.sum((observed - fitted) ** 2)
-    return pd.DataFrame([(name, location, scale, shape if family.has_shape else None, error)])
+    return pd.DataFrame([(name, location, scale, shape if family.bulk else None, error)])
 
 
 def _maximise(objective: Callable[[np.ndarray], np.ndarray], seed: int) -> np.ndarray:
     """Differential evolution over three coordinates, which needs neither gradients nor a first guess."""
     generator = np.random.default_rng(seed)
-    population = generator.uniform(-3, 2, (POPULATION, 3))
+    population = generator.uniform(-3, 3, (POPULATION, 3))
     scores = np.nan_to_num(objective(population), nan=-1e300, neginf=-1e300)
     for _ in range(GENERATIONS):
         base, ahead, behind = (population[generator.permutation(POPULATION)] for _ in range(3))
-        pull = population[scores.argmax()] - base
-        trials = np.clip(base + 0.3 * pull + generator.uniform(0.4, 1.0, (POPULATION, 1)) * (ahead - behind), -20, 14)
+        # Rare jumps of every size keep a coordinate moving after the population has settled on it.
+        jumps = generator.normal(size=base.shape) * 10 ** generator.uniform(-20, 0, base.shape)
+        trials = np.clip(base + generator.uniform(0.4, 0.9, (POPULATION, 1)) * (ahead - behind) + jumps, -24, 24)
         trial_scores = objective(trials)
         improved = trial_scores > scores
         population[improved], scores[improved] = trials[improved], trial_scores[improved]
-        if np.ptp(scores) < 1e-10:
+        if np.ptp(scores) < 1e-9:
             break
     return population[scores.argmax()]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import finite_or_null
 from tallyhouse.functions.text import first_word, map_values
-from tallyhouse.operators.cleaning import drop_empty_rows, lacks_any
+from tallyhouse.operators.cleaning import drop_empty_rows, has_all
 from tallyhouse.operators.features import FeatureEncoder
 from tallyhouse.operators.sampling import train_test_split
 from tallyhouse.sources.datasets import CARS, Source
@@ -39,14 +39,10 @@ def usable(cars: DataFrame) -> DataFrame:
 def usage(cars: DataFrame) -> DataFrame:
     """How many cars are usable, and how many are left out for which first reason."""
     decoded = decode(cars)
-
-    def lacks(columns: list[str]) -> Column:
-        return lacks_any(decoded, columns)
-
     reason = (
-        F.when(lacks([PRICE]), "no_price")
-        .when(lacks(MEASURES), "missing_measure")
-        .when(lacks(list(NUMBER_WORDS)), "unknown_number_word")
+        F.when(~has_all(decoded, [PRICE]), "no_price")
+        .when(~has_all(decoded, MEASURES), "missing_measure")
+        .when(~has_all(decoded, list(NUMBER_WORDS)), "unknown_number_word")
         .otherwise("used")
     )
     return decoded.groupBy(reason.alias("usage")).agg(F.count("*").alias("car_count"))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import drop_empty_rows, lacks_any
+from tallyhouse.operators.cleaning import drop_empty_rows, has_all
 from tallyhouse.operators.covariance import measure_moments, principal_components, variance_inflation
 from tallyhouse.operators.features import FeatureEncoder
 from tallyhouse.operators.regression import LinearModel, fit_ridge, labelled_moments
@@ -107,7 +107,7 @@ def unpriced_car_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for each car that is listed without one, from the ridge model of those that have one."""
     folder, cars = new_folder(spark, "price-factors"), CARS.load(spark, data_dir)
     run_price_factors(spark, CARS.path(data_dir), folder)
-    return price_cars(cars.where(lacks_any(cars, [PRICE])), folder)
+    return price_cars(cars.where(~has_all(cars, [PRICE])), folder)
 
 
 def car_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def delivery_arm_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_sample_size(spark: SparkSession, data_dir: str, minutes: float = 1.5) -> DataFrame:
     """Per district and arm, the orders needed to detect a change of ``minutes`` in the mean with 80% power."""
-    moments = group_moments(district_orders(spark, data_dir), TIME, ["district", "arm"]).drop("mean")
+    orders = district_orders(DELIVERIES.load(spark, data_dir))
+    moments = group_moments(orders, TIME, ["district", "arm"]).drop("mean")
     needed = moments.withColumn("needed_n", sample_size_for_mean(F.col("variance"), minutes))
     return needed.withColumn("enough", F.col("n") >= F.col("needed_n"))
 
@@ -52,7 +53,7 @@ def mean_sample_size(spark: SparkSession, data_dir: str, minutes: float = 1.5) -
 def proportion_sample_size(spark: SparkSession, data_dir: str, slow_after: float = 45.0) -> DataFrame:
     """Per district and arm, the orders needed to know the share of slow deliveries within one point."""
     shares = (
-        district_orders(spark, data_dir)
+        district_orders(DELIVERIES.load(spark, data_dir))
         .groupBy("district", "arm")
         .agg(F.count("*").alias("n"), F.avg((F.col(TIME) > slow_after).cast("int")).alias("slow_share"))
     )
@@ -61,7 +62,8 @@ def proportion_sample_size(spark: SparkSession, data_dir: str, slow_after: float
 
 
 def _control_splits(spark: SparkSession, data_dir: str, splits: int) -> DataFrame:
-    return repeated_splits(timed_orders(spark, data_dir).where(F.col("arm") == CONTROL), "order_id", TIME, splits)
+    orders = timed_orders(DELIVERIES.load(spark, data_dir))
+    return repeated_splits(orders.where(F.col("arm") == CONTROL), "order_id", TIME, splits)
 
 
 def aa_false_positive_check(spark: SparkSession, data_dir: str, splits: int = 1000) -> DataFrame:

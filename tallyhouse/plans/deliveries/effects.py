@@ -49,20 +49,22 @@ def delivery_ab_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 
 def bootstrap_quantile_replicates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The 90th percentile of each of 1,000 resamples of 10,000 orders from each arm."""
-    drawn = quantile_replicates(timed_orders(spark, data_dir), TIME, ["arm"], seed=seed)
+    orders = timed_orders(DELIVERIES.load(spark, data_dir))
+    drawn = quantile_replicates(orders, TIME, ["arm"], seed=seed)
     return drawn.select("arm", "replicate", F.col("statistic").alias("p90"))
 
 
 def district_full_size_bootstrap(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The test of the 90th percentile in each district with both arms, from resamples as large as the arms."""
-    orders = district_orders(spark, data_dir)
+    orders = district_orders(DELIVERIES.load(spark, data_dir))
     tests = quantile_ab_test(orders, TIME, "arm", CONTROL, TEST, ["district"], draws=None, seed=seed)
     return tests.where(F.isnotnull("effect")).drop("quantile_control", "quantile_test")
 
 
 def bayesian_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district: the change in mean time, its credible interval and the probability that it is a gain."""
-    moments = group_moments(district_orders(spark, data_dir), TIME, ["district", "arm"])
+    orders = district_orders(DELIVERIES.load(spark, data_dir))
+    moments = group_moments(orders, TIME, ["district", "arm"])
     differences = mean_difference(moments, "arm", CONTROL, TEST, ["district"]).where(F.isnotnull("std_error"))
     return posterior_uplift(differences).select(
         "district",
@@ -79,10 +81,12 @@ def bayesian_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_levene_and_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each arm, whether the districts differ in the variance and in the mean of delivery time."""
-    return levene_and_anova(district_orders(spark, data_dir), TIME, "district", ["arm"])
+    orders = district_orders(DELIVERIES.load(spark, data_dir))
+    return levene_and_anova(orders, TIME, "district", ["arm"])
 
 
 def delivery_tukey_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations ``<district>/<arm>`` differ in mean time, at an error rate of 5% over all pairs."""
-    orders = district_orders(spark, data_dir).withColumn("group", F.concat_ws("/", "district", "arm"))
+    orders = district_orders(DELIVERIES.load(spark, data_dir))
+    orders = orders.withColumn("group", F.concat_ws("/", "district", "arm"))
     return tukey_pairs(group_moments(orders, TIME, ["group"]), "group").drop("uplift")

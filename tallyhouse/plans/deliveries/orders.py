@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import is_finite
-from tallyhouse.sources.datasets import DELIVERIES
 
 TIME = "delivery_time"
 CONTROL, TEST = "control", "test"
@@ -22,11 +21,11 @@ def with_arms(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(in_an_arm()).withColumnRenamed("experiment_group", "arm")
 
 
-def timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_orders(deliveries: DataFrame) -> DataFrame:
     """The orders of the two arms that have a finite delivery time."""
-    return with_arms(DELIVERIES.load(spark, data_dir)).where(is_finite(TIME))
+    return with_arms(deliveries).where(is_finite(TIME))
 
 
-def district_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_orders(deliveries: DataFrame) -> DataFrame:
     """Those of the :func:`timed_orders` that have a district."""
-    return timed_orders(spark, data_dir).where(F.isnotnull("district"))
+    return timed_orders(deliveries).where(F.isnotnull("district"))

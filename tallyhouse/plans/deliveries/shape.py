@@ -16,13 +16,15 @@ from tallyhouse.sources.datasets import DELIVERIES
 
 def delivery_histograms(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """A histogram of the delivery times of each district in each arm."""
-    counted = histogram(district_orders(spark, data_dir), TIME, bins, ["arm", "district"])
+    orders = district_orders(DELIVERIES.load(spark, data_dir))
+    counted = histogram(orders, TIME, bins, ["arm", "district"])
     return counted.withColumnRenamed("count", "order_count")
 
 
 def delivery_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of each arm's delivery times."""
-    return box_stats(timed_orders(spark, data_dir), TIME, ["arm"])
+    orders = timed_orders(DELIVERIES.load(spark, data_dir))
+    return box_stats(orders, TIME, ["arm"])
 
 
 def delivery_jitter(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -34,17 +36,20 @@ def delivery_jitter(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 
 def delivery_normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's sorted times beside the normal law's quantiles, and the line fitted through them."""
-    return normal_qq(timed_orders(spark, data_dir), TIME, ["arm"])
+    orders = timed_orders(DELIVERIES.load(spark, data_dir))
+    return normal_qq(orders, TIME, ["arm"])
 
 
 def delivery_geometric_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm's per-mille quantiles beside those of a geometric law, a Q-Q plot suited to discrete data."""
-    return geometric_qq(timed_orders(spark, data_dir), TIME, ["arm"])
+    orders = timed_orders(DELIVERIES.load(spark, data_dir))
+    return geometric_qq(orders, TIME, ["arm"])
 
 
 def delivery_ks_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each arm against the standard normal law and against a fitted one."""
-    return ks_normality(timed_orders(spark, data_dir), TIME, ["arm"])
+    orders = timed_orders(DELIVERIES.load(spark, data_dir))
+    return ks_normality(orders, TIME, ["arm"])
 
 
 def jittered_ks_normality(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import blank_without_digits, has_digit
 from tallyhouse.functions.times import period_start
-from tallyhouse.operators.cleaning import drop_empty_rows, drop_hours, in_hours, lacks_any, null_non_finite
+from tallyhouse.operators.cleaning import drop_empty_rows, drop_hours, has_all, in_hours, null_non_finite
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.profiling import null_profile
 from tallyhouse.operators.timeseries import period_medians, resample
@@ -39,7 +39,7 @@ def run_cleaning(spark: SparkSession, source: Source | str, folder: str) -> Data
     blanked = distinct.withColumn("string_value", blank_without_digits("string_value"))
     cleaned = replace_table(drop_hours(blanked, "measured_at"), f"{folder}/rows")
 
-    total, empty = raw.agg(F.count("*"), F.count_if(lacks_any(raw, required))).first()
+    total, empty = raw.agg(F.count("*"), F.count_if(~has_all(raw, required))).first()
     kept, changed, night = (seen.get[name] for name in ("distinct", "blanked", "night"))
     effects = [
         (1, "drop_empty_rows", empty, 0, total - empty),

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.writers import JSON_TIME_FORMAT
 
@@ -75,7 +74,8 @@ class Dataset:
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        return df.select(*[F.col(found[name][0]).alias(name) for name in self.columns])
+        renamed = {found[name][0]: name for name in self.columns if found[name][0] != name}
+        return df.withColumnsRenamed(renamed).select(*self.columns)
 
     def _read_text_files(self, spark: SparkSession, source: Source) -> DataFrame:
         fields = [f"`{self.names_in_files.get(name, name)}` {kind}" for name, kind in self.columns.items()]

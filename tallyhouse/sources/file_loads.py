@@ -8,7 +8,7 @@ was cut short is therefore repeated under the same number, which replaces whatev
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +19,20 @@ from tallyhouse.operators.joins import attach
 from tallyhouse.session import parallelism
 from tallyhouse.sources import folders
 from tallyhouse.sources.workspace import snapshot
-from tallyhouse.sources.writers import read_stored, replace_partitions, replace_table
+from tallyhouse.sources.writers import literal_table, read_stored, replace_partitions, replace_table
+
+PIECES = "file_id bigint, value string, block_start bigint, serial bigint"
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """How to read a landing folder, and how to turn what was read into records.
+    """How Spark's text reader cuts a file into pieces, and how those pieces become records.
 
-    Both steps keep ``file_id``. ``accepted`` is the SQL condition that separates good records from bad.
+    ``parse`` takes the columns of :func:`read_pieces` and keeps ``file_id``. ``accepted`` is the SQL
+    condition that separates good records from bad.
     """
 
-    read: Callable[[SparkSession, str], DataFrame]
+    reader_options: Mapping[str, str]
     parse: Callable[[DataFrame], DataFrame]
     accepted: str
 
@@ -41,27 +44,44 @@ def unpack_files(archive: DataFrame, landing: str) -> None:
     spread.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("file_id").text(landing)
 
 
+def read_pieces(spark: SparkSession, landing: str, file_format: FileFormat, first: int, last: int) -> DataFrame:
+    """The undecoded pieces of the files with ids from ``first`` to ``last``; other folders are not opened.
+
+    A large file may be read in blocks by many tasks. ``serial`` rises with a piece's place in its block.
+    """
+    reader = spark.read.schema("value string, file_id bigint").options(**file_format.reader_options)
+    return (
+        reader.format("text")
+        .load(landing)
+        .where(F.col("file_id").between(first, last))
+        .select(
+            "file_id",
+            "value",
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
+    )
+
+
 def load_new_files(spark: SparkSession, landing: str, folder: str, file_format: FileFormat) -> DataFrame:
     """Load the files that no earlier load took, and return the stored records of all loads."""
     load_no = folders.count_matches(spark, f"{folder}/ledger/load_no=*/_complete")
     ledger = read_stored(spark, f"{folder}/ledger", StructType.fromDDL("file_id bigint, load_no int"))
-    landed = spark.read.format("binaryFile").load(landing)
-    if "file_id" not in landed.columns:
-        landed = landed.withColumn("file_id", F.raise_error("files must land in folders named file_id=<id>"))
-    waiting = landed.select(F.col("file_id").cast("long")).subtract(
-        ledger.where(F.col("load_no") < load_no).select("file_id")
-    )
-    new = snapshot(waiting, first=F.min("file_id"), last=F.max("file_id"))
-
-    # The range lets the scan skip older folders; the join then settles the ids within it.
-    nearby = file_format.read(spark, landing).where(
-        F.col("file_id").between(new.figures["first"], new.figures["last"])
-    )
-    records = file_format.parse(attach(nearby, new, ["file_id"], "left_semi"))
-    outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")
-    placed = records.withColumns({"outcome": outcome, "load_no": F.lit(load_no)})
+    loaded = ledger.where(F.col("load_no") < load_no).select("file_id")
+    new = snapshot(_landed_ids(spark, landing).subtract(loaded), first=F.min("file_id"), last=F.max("file_id"))
     if new.figures["first"] is not None:
-        replace_partitions(placed, f"{folder}/records", ["outcome", "load_no"])
+        pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"])
+        records = file_format.parse(attach(pieces, new, ["file_id"], "left_semi"))
+        outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")
+        partitions = {"outcome": outcome, "load_no": F.lit(load_no)}
+        replace_partitions(records.withColumns(partitions), f"{folder}/records", list(partitions))
         replace_table(new.frame, f"{folder}/ledger/load_no={load_no}")
         folders.set_flag(spark, f"{folder}/ledger/load_no={load_no}/_complete", True)
-    return read_stored(spark, f"{folder}/records", placed.schema).select(*records.columns)
+    return read_stored(spark, f"{folder}/records", file_format.parse(literal_table(spark, [], PIECES)).schema)
+
+
+def _landed_ids(spark: SparkSession, landing: str) -> DataFrame:
+    """The ids of the landed files, from the folder's listing alone."""
+    landed = spark.read.format("binaryFile").load(landing)
+    misplaced = F.raise_error("files must land in folders named file_id=<id>")
+    return landed.select((F.col("file_id") if "file_id" in landed.columns else misplaced).cast("long").alias("file_id"))

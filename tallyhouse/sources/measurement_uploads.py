@@ -1,11 +1,11 @@
-"""Uploaded measurements: each file is one JSON array of objects."""
+"""Uploaded measurements: each file is one JSON array of objects, which cannot be split between tasks."""
 
 from __future__ import annotations
 
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import finite_or_null
@@ -24,12 +24,6 @@ STRICT_JSON = {
 }
 
 
-def read_bodies(spark: SparkSession, landing: str) -> DataFrame:
-    """Each landed file as one row. A JSON array cannot be split between tasks."""
-    files = spark.read.schema("value string, file_id bigint").text(landing, wholetext=True)
-    return files.select("file_id", F.col("value").alias("file_body"))
-
-
 def parse_bodies(files: DataFrame) -> DataFrame:
     """One record per object, with the ``status`` 'ok' or 'bad_field', or one 'bad_file' row for a whole file.
 
@@ -62,7 +56,7 @@ def _parse_arrays(files: DataFrame) -> DataFrame:
     ``from_json`` stops after the first value and takes a lone object for an array. The body is therefore
     parsed inside an envelope, followed by a checksum that is reached only if nothing else follows the array.
     """
-    body, parts = F.col("file_body"), F.col("envelope.parts")
+    body, parts = F.col("value"), F.col("envelope.parts")
     checksum = F.xxhash64(body)
     wrapped = F.concat(F.lit('{"parts":['), body, F.lit(',[{"numeric":'), checksum.cast("string"), F.lit("}]]}"))
     parsed = files.select(
@@ -73,4 +67,4 @@ def _parse_arrays(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", F.when(complete & F.forall(records, F.isnotnull), records).alias("records"))
 
 
-MEASUREMENT_UPLOAD = FileFormat(read_bodies, parse_bodies, accepted="status = 'ok'")
+MEASUREMENT_UPLOAD = FileFormat({"wholetext": "true"}, parse_bodies, accepted="status = 'ok'")

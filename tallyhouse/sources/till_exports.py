@@ -9,7 +9,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_slashed_time
@@ -32,12 +32,6 @@ NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 NUMBER_SHAPES = {"bigint": r"\A[+-]?\d+\z", "decimal(18,2)": r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"}
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The undecoded lines of the landed files, with their places. A large file is read by many tasks."""
-    lines = spark.read.schema("value string, file_id bigint").text(landing, lineSep="\n")
-    return lines.select("file_id", "value", F.col("_metadata.file_block_start").alias("block_start"))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One record per line, other than each file's first line and empty lines.
 
@@ -67,9 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _decode_data_lines(lines: DataFrame) -> DataFrame:
     """Headers are found per block of a file, so no window outgrows what one task has read."""
     block = Window.partitionBy("file_id", "block_start").orderBy("serial")
-    numbered = lines.withColumn("serial", F.monotonically_increasing_id()).withColumn(
-        "line_no", F.row_number().over(block)
-    )
+    numbered = lines.withColumn("line_no", F.row_number().over(block))
     text = F.regexp_replace(F.decode(F.col("value").cast("binary"), RETAIL_LINES.encoding), r"\r\z", "")
     is_header = (F.col("block_start") == 0) & (F.col("line_no") == 1)
     return numbered.where(~is_header & ~F.col("value").isin("", "\r")).select("file_id", text.alias("line"))
@@ -86,4 +78,4 @@ def _typed(text: Column, kind: str) -> Column:
     return parse_slashed_time(text) if kind == "timestamp_ntz" else text
 
 
-TILL_EXPORT = FileFormat(read_lines, parse_lines, accepted="accepted")
+TILL_EXPORT = FileFormat({"lineSep": "\n"}, parse_lines, accepted="accepted")
