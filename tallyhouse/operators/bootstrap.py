@@ -84,8 +84,7 @@ def quantile_ab_test(
     is null.
     """
     arms = {"control": control, "test": test}
-    compared = df.where(F.col(arm).isin(control, test))
-    drawn = quantile_replicates(compared, value, [*by, arm], probability, replicates, draws, seed)
+    drawn = quantile_replicates(df, value, [*by, arm], probability, replicates, draws, seed)
 
     def of(role: str, column: str) -> Column:
         return F.max(F.when(F.col(arm) == arms[role], F.col(column)))

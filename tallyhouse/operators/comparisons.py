@@ -23,11 +23,13 @@ from tallyhouse.functions.randomness import md5_bucket
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.reshaping import stack_columns
-from tallyhouse.session import parallelism
 from tallyhouse.sources.workspace import checkpoint, snapshot
 
 # Tukey's test reports every pair of groups. More groups than this mean that a wrong column was chosen.
 MAX_COMPARED_GROUPS = 10_000
+PAIRS_PER_TASK = 100_000
+# About ten minutes of MD5 on one core.
+HASHES_PER_TASK = 2_000_000_000
 
 
 def group_moments(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -91,8 +93,9 @@ def tukey_pairs(moments: DataFrame, group: str, alpha: float = 0.05) -> DataFram
         return frame.select(*[column.alias(f"{name}_{suffix}") for name, column in columns.items()])
 
     later_places = F.explode(F.sequence(F.col("place_a") + 1, F.lit(groups)))
-    earlier = side(summary.frame, "a").where(F.col("place_a") < groups).withColumn("place_b", later_places)
-    pairs = attach(earlier, summary.narrow(lambda frame: side(frame, "b")), ["place_b"])
+    earlier = side(summary.frame, "a").where(F.col("place_a") < groups).repartition(1 + groups**2 // PAIRS_PER_TASK)
+    later = summary.narrow(lambda frame: side(frame, "b"))
+    pairs = attach(earlier.withColumn("place_b", later_places), later, ["place_b"])
 
     difference = F.col("mean_b") - F.col("mean_a")
     std_error = p_adjusted = reach = F.lit(None).cast("double")
@@ -169,9 +172,11 @@ def repeated_splits(df: DataFrame, unit: str, value: str, splits: int = 1000) ->
     """Each row's ``side``, 0 or 1, in every one of ``splits`` hash splits, salted by ``split_no`` from 1.
 
     The result is meant to be aggregated at once, so that the multiplied rows never leave their task. The
-    narrow input is first spread over the whole cluster, as hashing it so often outweighs reading it.
+    narrow input is first dealt evenly to tasks by the work it will cause, which far outweighs reading it, and
+    sorted so that neighbouring rows update the same aggregates.
     """
-    narrow = df.select(F.col(unit).cast("string"), value).repartition(parallelism(df.sparkSession))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() * splits // HASHES_PER_TASK)
+    narrow = df.select(F.col(unit).cast("string"), value).repartition(tasks).sortWithinPartitions(value)
     salts = F.sequence(F.lit(1), F.lit(splits)).cast("array<string>")
     salted = narrow.select("*", F.posexplode(salts).alias("_index", "_salt"))
     side = md5_bucket(unit, F.col("_salt"), 2)

@@ -38,8 +38,7 @@ def rank_runs(df: DataFrame, value: str, by: Sequence[str] = (), wanted: Column
     """
     wanted = F.lit(True) if wanted is None else wanted
     x = F.col("value")
-    unsigned_zero = F.when(F.col(value) == 0, F.abs(value)).otherwise(F.col(value))
-    values = df.where(is_finite(value)).select(*by, unsigned_zero.alias("value"))
+    values = df.where(is_finite(value)).select(*by, F.col(value).alias("value"))
     mixed = x < F.col("_highest")
 
     cells = with_rank_ranges(_count_cells(values, by, _cell(x, CELL_BITS[0])), by, ["_cell"]).where(wanted)
@@ -65,7 +64,8 @@ def rank_runs(df: DataFrame, value: str, by: Sequence[str] = (), wanted: Column
             settled.append(_split_cells(inside, by, x).where(wanted))
             break
         cells = _split_cells(inside, by, _cell(x, finer_bits)).where(wanted)
-    return union_all(part.select(*by, "value", "first_rank", "last_rank", "n") for part in settled)
+    unsigned_zero = F.when(x == 0, F.abs(x)).otherwise(x).alias("value")
+    return union_all(part.select(*by, unsigned_zero, "first_rank", "last_rank", "n") for part in settled)
 
 
 def with_rank_ranges(counted: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

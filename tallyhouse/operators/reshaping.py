@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_plain_names(df: DataFrame) -> DataFrame:
+    """Lower-case the column names, and put an underscore for anything but letters and digits."""
+    return df.toDF(*[re.sub(r"\W", "_", name.lower()) for name in df.columns])
+
+
 def columns_of_type(df: DataFrame, *kinds: str) -> list[str]:
     """The names of the columns of these types, such as ``"double"`` or ``"string"``, in table order."""
     return [name for name, kind in df.dtypes if kind in kinds]

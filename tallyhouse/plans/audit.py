@@ -1,13 +1,45 @@
-"""Checks that span all subject areas."""
+"""Checks that apply to any table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from tallyhouse.operators.profiling import duplicate_audit
-from tallyhouse.sources.datasets import CARS, DELIVERIES, FEED_ACTIONS, MEASUREMENTS, MESSAGE_ACTIONS, RETAIL_LINES
+from tallyhouse.operators.profiling import column_profile, duplicate_audit, most_frequent
+from tallyhouse.operators.quantiles import describe
+from tallyhouse.operators.reshaping import stack_columns, with_plain_names
+from tallyhouse.sources import datasets
+from tallyhouse.sources.datasets import Source
+from tallyhouse.sources.writers import write_report
 
-AUDITED = (FEED_ACTIONS, MESSAGE_ACTIONS, RETAIL_LINES, MEASUREMENTS, DELIVERIES, CARS)
+AUDITED = (
+    datasets.FEED_ACTIONS,
+    datasets.MESSAGE_ACTIONS,
+    datasets.RETAIL_LINES,
+    datasets.MEASUREMENTS,
+    datasets.DELIVERIES,
+    datasets.CARS,
+)
+
+
+def run_table_profile(spark: SparkSession, source: Source | str, folder: str) -> DataFrame:
+    """Take a first look at a table that has no declared schema, and return the profile of its columns.
+
+    Stores the ``columns`` with their nulls and distinct values, the table's size and ``repeats``, each column's
+    commonest value (``modes``), and summary statistics of the ``numbers``.
+    """
+    table = with_plain_names(Source.of(source).read(spark))
+    texts = {name: F.col(name).cast("string") for name in table.columns}
+    numbers = {f.name: F.col(f.name).cast("double") for f in table.schema if isinstance(f.dataType, NumericType)}
+    tables = {
+        "columns": column_profile(table),
+        "repeats": duplicate_audit({"source": table}).drop("table_name"),
+        "modes": most_frequent(stack_columns(table, texts, "column_name"), "value", ["column_name"]),
+    }
+    if numbers:
+        tables["numbers"] = describe(stack_columns(table, numbers, "column_name"), "value", ["column_name"])
+    return write_report(folder, tables)["columns"]
 
 
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def car_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_feature_price_grid(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """How price varies with each measure, as counts on a grid in place of a scatter plot."""
     points = stack_columns(CARS.load(spark, data_dir), MEASURES, "feature", keep=[PRICE])
-    return grid_counts(points, "value", PRICE, bins, ["feature"]).toDF("feature", "feature_bin", "price_bin", "car_count")
+    cells = grid_counts(points, "value", PRICE, bins, ["feature"])
+    return cells.toDF("feature", "feature_bin", "price_bin", "car_count")
 
 
 def car_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ CONTROL, TEST = "control", "test"
 
 def in_an_arm() -> Column:
     """True for an order whose group is exactly 'control' or 'test'."""
-    return F.coalesce(F.col("experiment_group").isin(CONTROL, TEST), F.lit(False))
+    return F.isnotnull("experiment_group") & F.col("experiment_group").isin(CONTROL, TEST)
 
 
 def with_arms(deliveries: DataFrame) -> DataFrame:

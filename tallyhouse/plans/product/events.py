@@ -1,4 +1,4 @@
-"""Preparing feed events: removing re-sent ones, and assigning their users to experiment arms."""
+"""Preparing feed events: storing them by day, removing re-sent ones, and assigning users to experiment arms."""
 
 from __future__ import annotations
 
@@ -9,7 +9,12 @@ from tallyhouse.operators.cleaning import keep_first
 from tallyhouse.operators.sampling import DEFAULT_SALT, assign_arms
 from tallyhouse.sources.datasets import FEED_ACTIONS, Source
 from tallyhouse.sources.workspace import new_folder
-from tallyhouse.sources.writers import replace_table, write_report
+from tallyhouse.sources.writers import replace_table, write_by_day, write_report
+
+
+def run_feed_layout(spark: SparkSession, source: Source | str, folder: str) -> DataFrame:
+    """Store the feed as a ``daily`` source, from which the brief and the KPI refresh read only their week."""
+    return write_by_day(FEED_ACTIONS.read(spark, source), "event_time", folder)
 
 
 def feed_keep_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

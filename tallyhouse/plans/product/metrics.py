@@ -24,6 +24,11 @@ def engagement() -> dict[str, Column]:
     return {"views": F.count_if(action == "view"), "likes": F.count_if(action == "like")}
 
 
+def feed_activity() -> dict[str, Column]:
+    """The aggregates ``user_events`` and ``post_events``: the feed events with a user, and those with a post."""
+    return {"user_events": F.count("user_id"), "post_events": F.count("post_id")}
+
+
 def message_traffic() -> dict[str, Column]:
     """The aggregates ``sent`` and ``received``: the messages with a known sender, and with a known receiver."""
     return {"sent": F.count("user_id"), "received": F.count("receiver_id")}
@@ -56,10 +61,9 @@ def daily_kpis(feed: DataFrame) -> DataFrame:
 
 
 def hourly_feed_activity(feed: DataFrame) -> DataFrame:
-    """Per hour, action and operating system: the events that have a user, and those that have a post."""
-    return feed.groupBy(hour_start("event_time").alias("hour_start"), "action_name", "os").agg(
-        F.count("user_id").alias("user_events"), F.count("post_id").alias("post_events")
-    )
+    """The :func:`feed_activity` per hour, action and operating system."""
+    hourly = feed.groupBy(hour_start("event_time").alias("hour_start"), "action_name", "os")
+    return hourly.agg(*named(feed_activity()))
 
 
 def activity(events: DataFrame) -> DataFrame:

@@ -32,14 +32,22 @@ def brief_message() -> Column:
     return F.format_string(BRIEF, F.col("day").cast("string"), *counts, rate)
 
 
+def read_last_week(spark: SparkSession, source: Source | str, as_of: date) -> DataFrame:
+    """The feed events of the seven days before ``as_of``.
+
+    Spark cannot skip Parquet row groups by a zoneless time, so only a ``daily`` source saves reading the rest.
+    """
+    feed = FEED_ACTIONS.read(spark, source, days=in_days_before("day", as_of, TREND_DAYS))
+    return feed.where(in_days_before("event_time", as_of, TREND_DAYS))
+
+
 def run_daily_brief(spark: SparkSession, source: Source | str, folder: str, as_of: date) -> DataFrame:
     """Store the KPIs of the seven days before ``as_of``, and yesterday's as a message.
 
     The tables ``trend`` and ``message`` go to ``<folder>/as_of=<date>``, so a rerun replaces only that date's
     brief. Returns the trend, with the message on yesterday's row.
     """
-    week = FEED_ACTIONS.read(spark, source).where(in_days_before("event_time", as_of, TREND_DAYS))
-    trend = checkpoint(metrics.daily_kpis(week))
+    trend = checkpoint(metrics.daily_kpis(read_last_week(spark, source, as_of)))
     brief = trend.withColumn("message", F.when(F.col("day") == as_of - timedelta(1), brief_message()))
     message = brief.where(F.isnotnull("message")).select("day", "message")
     write_report(f"{folder}/as_of={as_of}", {"trend": trend, "message": message})
@@ -111,9 +119,8 @@ def run_kpi_refresh(spark: SparkSession, source: Source | str, folder: str, now:
     Late rows are picked up for a week, and older days stay as they are. Each day is a partition computed
     from the source alone, so a run can be repeated or retried. Returns the whole table.
     """
-    visible = FEED_ACTIONS.read(spark, source).where(F.col("loaded_at") <= time_literal(now))
-    week = visible.where(in_days_before("event_time", now.date(), TREND_DAYS))
-    restated = metrics.daily_kpis(week).withColumn("refreshed_on", F.lit(now.date()))
+    visible = read_last_week(spark, source, now.date()).where(F.col("loaded_at") <= time_literal(now))
+    restated = metrics.daily_kpis(visible).withColumn("refreshed_on", F.lit(now.date()))
     replace_partitions(restated, folder, ["day"])
     return read_stored(spark, folder, restated.schema)
 

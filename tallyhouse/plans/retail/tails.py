@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.histograms import histogram
 from tallyhouse.operators.joins import attach, side_by_side, union_all
 from tallyhouse.operators.ordering import ascending, head_rows, number_rows, slice_rows, tail_rows, top_rows
+from tallyhouse.operators.profiling import most_frequent
 from tallyhouse.operators.quantiles import box_stats, quantiles
 from tallyhouse.operators.reshaping import stack_columns
 from tallyhouse.operators.sketches import approx_percentiles
@@ -35,8 +36,7 @@ def price_tail_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.sum(F.when(price < 25, F.col("count")))).alias("lines_below_25"),
         F.count_distinct("stock_code").alias("tail_products"),
     )
-    commonest = tail.groupBy(price).agg(F.sum("count").alias("lines")).orderBy(F.desc("lines"), price).limit(1)
-    return side_by_side(counts, commonest.select(price.alias("modal_price")))
+    return side_by_side(counts, most_frequent(tail, "unit_price", weight="count").toDF("modal_price"))
 
 
 def price_band_profile(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (1000, 5000)) -> DataFrame:

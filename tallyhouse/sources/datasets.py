@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.writers import JSON_TIME_FORMAT
 
-FORMATS = ("parquet", "table", "csv", "json", "jsonl")
+TEXT_FORMATS = ("csv", "json", "jsonl")
+FORMATS = ("parquet", "daily", "table", *TEXT_FORMATS)
 
 
 class SchemaError(ValueError):
@@ -20,8 +21,9 @@ class SchemaError(ValueError):
 class Source:
     """Where a job finds its input.
 
-    ``format`` is ``parquet``, ``table`` (a catalog name), ``csv`` (with a header), ``json`` (one array of
-    records per file) or ``jsonl`` (one record per line). ``options`` go to Spark's reader.
+    ``format`` is ``parquet``, ``daily`` (Parquet in one folder per ``day``, as ``write_by_day`` stores it),
+    ``table`` (a catalog name), ``csv`` (with a header), ``json`` (one array of records per file) or ``jsonl``
+    (one record per line). ``options`` go to Spark's reader.
     """
 
     location: str
@@ -32,6 +34,25 @@ class Source:
         if self.format not in FORMATS:
             raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {self.format!r}")
 
+    @classmethod
+    def of(cls, source: Source | str) -> Source:
+        """The source itself, or the Parquet source at a path."""
+        return cls(source) if isinstance(source, str) else source
+
+    def read(self, spark: SparkSession, schema: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+        """Read the source, failing on malformed text. Without a ``schema`` the types are inferred."""
+        reader = spark.read.schema(schema) if schema else spark.read
+        if self.format == "table":
+            return reader.options(**self.options).table(self.location)
+        if self.format == "csv":
+            reader.format("csv").options(header=True, enforceSchema=False, escape='"', encoding=encoding)
+            reader.option("inferSchema", schema is None)
+        elif self.format in TEXT_FORMATS:
+            reader.format("json").options(multiLine=self.format == "json", timestampNTZFormat=JSON_TIME_FORMAT)
+        else:
+            reader.format("parquet")
+        return reader.options(mode="FAILFAST").options(**self.options).load(self.location)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -55,14 +76,17 @@ class Dataset:
         """Read the dataset from a folder of Parquet tables, trusting the declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def read(self, spark: SparkSession, source: Source | str) -> DataFrame:
-        """Read the dataset from any source, failing if it does not fit. Plain text is a Parquet path."""
-        source = Source(source) if isinstance(source, str) else source
-        if source.format == "table":
-            return self.conform(spark.read.options(**source.options).table(source.location))
-        if source.format == "parquet":
-            return self.conform(spark.read.options(**source.options).parquet(source.location))
-        return self._read_text_files(spark, source)
+    def read(self, spark: SparkSession, source: Source | str, days: Column | None = None) -> DataFrame:
+        """Read the dataset from any source, failing if it does not fit.
+
+        ``days`` is a condition on ``day`` that lets a ``daily`` source skip the folders of all other days.
+        """
+        source = Source.of(source)
+        if source.format in TEXT_FORMATS:
+            fields = [f"`{self.names_in_files.get(name, name)}` {kind}" for name, kind in self.columns.items()]
+            return source.read(spark, ", ".join(fields), self.encoding).toDF(*self.columns)
+        table = source.read(spark)
+        return self.conform(table.where(days) if source.format == "daily" and days is not None else table)
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The declared columns of a table, found under names in any case, after checking their types."""
@@ -77,17 +101,6 @@ class Dataset:
         renamed = {found[name][0]: name for name in self.columns if found[name][0] != name}
         return df.withColumnsRenamed(renamed).select(*self.columns)
 
-    def _read_text_files(self, spark: SparkSession, source: Source) -> DataFrame:
-        fields = [f"`{self.names_in_files.get(name, name)}` {kind}" for name, kind in self.columns.items()]
-        reader = spark.read.schema(", ".join(fields))
-        if source.format == "csv":
-            reader.format("csv").options(header=True, enforceSchema=False, escape='"', encoding=self.encoding)
-        else:
-            reader.format("json").options(multiLine=source.format == "json")
-            reader.options(timestampNTZFormat=JSON_TIME_FORMAT)
-        reader.options(mode="FAILFAST").options(**source.options)
-        return reader.load(source.location).toDF(*self.columns)
-
 
 FEED_ACTIONS = Dataset(
     "feed_actions",

@@ -1,22 +1,25 @@
 """Loading delivered files exactly once.
 
-Files land as ``<landing>/file_id=<id>/<any name>`` and never change afterwards. A file of zero bytes counts
-as still arriving. A load stores its records under ``records/outcome=accepted`` and
+Files land as ``<landing>/<file id>_<any name>`` and never change afterwards. A file of zero bytes counts as
+still arriving. A load stores its records under ``records/outcome=accepted`` and
 ``records/outcome=quarantined``, lists its files in ``ledger``, and marks itself complete last. A load that
 was cut short is therefore repeated under the same number, which replaces whatever it had written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import attach
-from tallyhouse.session import parallelism
 from tallyhouse.sources import folders
 from tallyhouse.sources.workspace import snapshot
 from tallyhouse.sources.writers import literal_table, read_stored, replace_partitions, replace_table
@@ -37,29 +40,41 @@ class FileFormat:
     accepted: str
 
 
-def unpack_files(archive: DataFrame, landing: str) -> None:
-    """Write each ``file_body`` of an archive table to the landing folder, byte for byte plus a line feed."""
-    bodies = archive.select("file_id", F.col("file_body").cast("string"))
-    spread = bodies.repartition(parallelism(archive.sparkSession), "file_id")
-    spread.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("file_id").text(landing)
+def unpack_files(archive: DataFrame, landing: str) -> int:
+    """Write each row of a table of ``file_id``, ``file_name`` and ``file_body`` as a file; returns how many.
+
+    Spark's writers cannot name their files, so tasks write through Arrow's file systems. A file appears only
+    when it is whole, and a task that is rerun writes the same files again.
+    """
+    target = re.sub(r"^s3[an]:", "s3:", folders.create(archive.sparkSession, landing))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(target)
+        partial = f"{root}/.{uuid.uuid4().hex}"
+        for batch in batches:
+            for name, body in zip(*batch.columns):
+                with file_system.open_output_stream(partial, compression=None) as stream:
+                    stream.write(body.as_py() or b"\n")
+                file_system.move(partial, f"{root}/{name.as_py()}")
+            yield pa.record_batch({"files": [len(batch)]})
+
+    # Without dots, no name can pass for that of a compressed file.
+    label = F.substring(F.regexp_replace("file_name", "[^A-Za-z0-9]", "_"), 1, 100)
+    files = archive.select(F.concat_ws("_", "file_id", label).alias("name"), F.col("file_body").cast("binary"))
+    return files.mapInArrow(write, "files bigint").agg(F.zeroifnull(F.sum("files"))).first()[0]
 
 
 def read_pieces(spark: SparkSession, landing: str, file_format: FileFormat, first: int, last: int) -> DataFrame:
-    """The undecoded pieces of the files with ids from ``first`` to ``last``; other folders are not opened.
+    """The undecoded pieces of the files with ids from ``first`` to ``last``; other files are not opened.
 
     A large file may be read in blocks by many tasks. ``serial`` rises with a piece's place in its block.
     """
-    reader = spark.read.schema("value string, file_id bigint").options(**file_format.reader_options)
-    return (
-        reader.format("text")
-        .load(landing)
-        .where(F.col("file_id").between(first, last))
-        .select(
-            "file_id",
-            "value",
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
+    pieces = spark.read.format("text").options(**file_format.reader_options).load(landing)
+    return pieces.where(_file_id().between(first, last)).select(
+        _file_id().alias("file_id"),
+        "value",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("serial"),
     )
 
 
@@ -68,7 +83,8 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     load_no = folders.count_matches(spark, f"{folder}/ledger/load_no=*/_complete")
     ledger = read_stored(spark, f"{folder}/ledger", StructType.fromDDL("file_id bigint, load_no int"))
     loaded = ledger.where(F.col("load_no") < load_no).select("file_id")
-    new = snapshot(_landed_ids(spark, landing).subtract(loaded), first=F.min("file_id"), last=F.max("file_id"))
+    landed = spark.read.format("binaryFile").load(landing).select(_file_id().alias("file_id"))
+    new = snapshot(landed.subtract(loaded), first=F.min("file_id"), last=F.max("file_id"))
     if new.figures["first"] is not None:
         pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"])
         records = file_format.parse(attach(pieces, new, ["file_id"], "left_semi"))
@@ -80,8 +96,7 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     return read_stored(spark, f"{folder}/records", file_format.parse(literal_table(spark, [], PIECES)).schema)
 
 
-def _landed_ids(spark: SparkSession, landing: str) -> DataFrame:
-    """The ids of the landed files, from the folder's listing alone."""
-    landed = spark.read.format("binaryFile").load(landing)
-    misplaced = F.raise_error("files must land in folders named file_id=<id>")
-    return landed.select((F.col("file_id") if "file_id" in landed.columns else misplaced).cast("long").alias("file_id"))
+def _file_id() -> Column:
+    name = F.col("_metadata.file_name")
+    misnamed = F.raise_error(F.concat(name, F.lit(" is not named <file id>_<any name>")))
+    return F.coalesce(F.substring_index(name, "_", 1).try_cast("long"), misnamed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder exists, and return its full address."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def create_temporary(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a new folder under a random name. It lasts until the application ends."""
+    path = f"{parent}/{name}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -15,6 +15,8 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.workspace import snapshot
 from tallyhouse.sources.writers import read_stored, replace_partitions, replace_table
 
+MONTH = "stored_month"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -32,7 +34,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
-        return self._read(spark, "rows").drop("stored_month")
+        return self._read(spark, "rows").drop(MONTH)
 
     def upsert(self, changes: DataFrame, keep_earliest: bool = False) -> None:
         """Insert or replace rows by key. Repeating an upsert changes nothing.
@@ -43,12 +45,12 @@ class KeyedTable:
         if folders.flag_is_raised(spark, self._flag):
             self._publish(spark)
         stored = self._read(spark, "rows")
-        placed = snapshot(self._place(changes, stored, keep_earliest), months=F.collect_set(F.unix_date("stored_month")))
+        placed = snapshot(self._place(changes, stored, keep_earliest), months=F.collect_set(F.unix_date(MONTH)))
         if not placed.figures["months"]:
             return
-        touched = stored.where(F.unix_date("stored_month").isin(list(placed.figures["months"])))
+        touched = stored.where(F.unix_date(MONTH).isin(list(placed.figures["months"])))
         merged = attach(touched, placed, self.keys, "left_anti").unionByName(placed.frame)
-        replace_table(merged.hint("rebalance", "stored_month"), f"{self.folder}/next")
+        replace_table(merged.hint("rebalance", MONTH), f"{self.folder}/next")
         folders.set_flag(spark, self._flag, True)
         self._publish(spark)
 
@@ -57,18 +59,18 @@ class KeyedTable:
         return f"{self.folder}/publishing"
 
     def _read(self, spark: SparkSession, part: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField("stored_month", DateType())])
+        schema = StructType([*self.schema, StructField(MONTH, DateType())])
         return read_stored(spark, f"{self.folder}/{part}", schema)
 
     def _place(self, changes: DataFrame, stored: DataFrame, keep_earliest: bool) -> DataFrame:
         if self.dated_by in self.keys:
-            return changes.withColumn("stored_month", month_start(self.dated_by))
-        homes = stored.select(*self.keys, F.col(self.dated_by).alias("_stored"), "stored_month")
+            return changes.withColumn(MONTH, month_start(self.dated_by))
+        homes = stored.select(*self.keys, F.col(self.dated_by).alias("_stored"), MONTH)
         known = join_on(changes, homes, self.keys, "left")
         if keep_earliest:
             known = known.where(F.isnull("_stored") | (F.col(self.dated_by) < F.col("_stored")))
-        return known.withColumn("stored_month", F.coalesce("stored_month", month_start(self.dated_by))).drop("_stored")
+        return known.withColumn(MONTH, F.coalesce(MONTH, month_start(self.dated_by))).drop("_stored")
 
     def _publish(self, spark: SparkSession) -> None:
-        replace_partitions(self._read(spark, "next"), f"{self.folder}/rows", ["stored_month"])
+        replace_partitions(self._read(spark, "next"), f"{self.folder}/rows", [MONTH])
         folders.set_flag(spark, self._flag, False)

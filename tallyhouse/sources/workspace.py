@@ -6,7 +6,6 @@ Everything here lives in the shared folder that the cluster names in ``spark.che
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallyhouse.functions.numeric import named
+from tallyhouse.sources import folders
 from tallyhouse.sources.writers import replace_table
 
 FIELD_BYTES = 16
@@ -36,8 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared one, which lasts until the application ends."""
+    return folders.create_temporary(spark, shared_folder(spark), name)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     """A small table of values already in hand, such as fitted weights. Reading it starts no Python task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -23,6 +23,6 @@ def replay(spark: SparkSession, dataset: Dataset, path: str, batches: int = 3) -
     table = dataset.read(spark, path)
     if len(table.inputFiles()) < batches:
         path = new_folder(spark, f"{dataset.name}-replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path, mode="append")
         table = spark.read.schema(dataset.schema).parquet(path)
     return watch_folder(spark, dataset, path, max(1, round(len(table.inputFiles()) / batches)))

@@ -18,15 +18,23 @@ STREAMS = {
 
 
 def run_stream(
-    spark: SparkSession, name: str, events: str, folder: str, every: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession,
+    name: str,
+    events: str,
+    folder: str,
+    every: str | None = None,
+    lateness: str | None = None,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Keep one of the streaming tables current from the files that arrive in the folder ``events``.
 
-    ``name`` is hourly_feed_activity, daily_kpis, first_days, hourly_senders or measurement_metrics. With
-    ``every``, such as "5 minutes", the job runs until it is stopped. Without, it works off the files that
-    have come since its last run and returns the table.
+    ``name`` is hourly_feed_activity, daily_kpis, hourly_senders, first_days or measurement_metrics. The first
+    three accept a ``lateness``, such as "14 days", after which a period is closed. With ``every``, such as
+    "5 minutes", the job runs until it is stopped. Without, it works off the files that have come since its
+    last run and returns the table.
     """
     if name not in STREAMS:
         raise ValueError(f"name must be one of {', '.join(STREAMS)}, not {name!r}")
     dataset, start = STREAMS[name]
-    return start(watch_folder(spark, dataset, events, files_per_batch), folder, every).wait().read(spark)
+    limits = {"lateness": lateness} if lateness else {}
+    return start(watch_folder(spark, dataset, events, files_per_batch), folder, every, **limits).wait().read(spark)

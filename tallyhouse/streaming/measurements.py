@@ -10,7 +10,7 @@ from tallyhouse.operators.cleaning import drop_hours, null_non_finite
 from tallyhouse.sources.datasets import MEASUREMENTS
 from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming.inputs import replay
-from tallyhouse.streaming.upkeep import Upkeep, distinct_rows, keep_current, running_metrics, start
+from tallyhouse.streaming.upkeep import Upkeep, keep_current, running_metrics, start, thin_copies
 
 
 def start_measurement_metrics(measurements: DataFrame, folder: str, every: str | None = None) -> Upkeep:
@@ -22,7 +22,7 @@ def start_measurement_metrics(measurements: DataFrame, folder: str, every: str |
     """
     timed = drop_hours(null_non_finite(measurements), "measured_at").where(F.isnotnull("measured_at"))
     # The state compares bytes; adding zero turns minus zero into zero.
-    cleaned = distinct_rows(timed.withColumn("numeric_value", F.col("numeric_value") + 0.0))
+    cleaned = thin_copies(timed.withColumn("numeric_value", F.col("numeric_value") + 0.0)).dropDuplicates()
     writer = cleaned.writeStream.format("parquet").option("path", f"{folder}/cleaned")
     cleaning = start(writer, f"{folder}/cleaning-checkpoint", every)
     if every is None:

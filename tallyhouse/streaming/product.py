@@ -18,23 +18,29 @@ from tallyhouse.streaming.inputs import replay
 from tallyhouse.streaming.upkeep import Upkeep, keep_current, running_metrics, start
 
 
-def start_hourly_feed_activity(feed: DataFrame, folder: str, every: str | None = None) -> Upkeep:
+def start_hourly_feed_activity(
+    feed: DataFrame, folder: str, every: str | None = None, lateness: str | None = None
+) -> Upkeep:
     """Keep the events with a user and with a post per hour, action and operating system."""
-    return keep_current(metrics.hourly_feed_activity(feed), ["hour_start", "action_name", "os"], folder, every)
+    keys = ["hour_start", "action_name", "os"]
+    timed = feed.withColumn("hour_start", hour_start("event_time"))
+    return keep_current(running_metrics(timed, keys, metrics.feed_activity(), {}, lateness), keys, folder, every)
 
 
-def start_daily_kpis(feed: DataFrame, folder: str, every: str | None = None) -> Upkeep:
+def start_daily_kpis(feed: DataFrame, folder: str, every: str | None = None, lateness: str | None = None) -> Upkeep:
     """Keep each day's views, likes, exact active users and click-through rate."""
     dated = feed.withColumn("day", day_of("event_time"))
-    kpis = running_metrics(dated, ["day"], metrics.engagement(), {"dau": "user_id"})
+    kpis = running_metrics(dated, ["day"], metrics.engagement(), {"dau": "user_id"}, lateness)
     return keep_current(kpis.withColumn("ctr", metrics.click_through_rate()), ["day"], folder, every)
 
 
-def start_hourly_senders(messages: DataFrame, folder: str, every: str | None = None) -> Upkeep:
+def start_hourly_senders(
+    messages: DataFrame, folder: str, every: str | None = None, lateness: str | None = None
+) -> Upkeep:
     """Keep the distinct senders and the messages sent and received per hour and operating system."""
     keys = ["hour_start", "os"]
     timed = messages.withColumn("hour_start", hour_start("event_time"))
-    traffic = running_metrics(timed, keys, metrics.message_traffic(), {"senders": "user_id"})
+    traffic = running_metrics(timed, keys, metrics.message_traffic(), {"senders": "user_id"}, lateness)
     return keep_current(traffic.select(*keys, "senders", "sent", "received"), keys, folder, every)
 
 

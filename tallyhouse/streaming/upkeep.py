@@ -1,7 +1,7 @@
 """Exact running metrics, and keeping them in a stored table.
 
-There is no watermark: a row counts in its own period however late it comes, so Spark's state keeps one entry
-per period and distinct member. At scale, set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB.
+By default there is no watermark: a row counts in its own period however late it comes, and Spark's state keeps
+one entry per period and distinct member for good. A ``lateness`` bounds the state by closing old periods.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.numeric import named
+from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.keyed_table import KeyedTable
 
@@ -47,11 +48,11 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each different row once, when it first arrives.
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie within one Arrow batch.
 
     On a stream, ``dropDuplicates`` shuffles every row, which would send all copies of a frequent one to a
-    single task. Copies are therefore dropped within each Arrow batch before the shuffle.
+    single task. This step goes before it.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,23 +60,36 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
             rows = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False).aggregate([])
             yield from rows.cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    return stream.mapInArrow(thin, stream.schema)
 
 
 def running_metrics(
-    stream: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], distinct: Mapping[str, str]
+    stream: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Column],
+    distinct: Mapping[str, str],
+    lateness: str | None = None,
 ) -> DataFrame:
     """Per key, the ``measures`` and the exact number of distinct non-null values of each ``distinct`` column.
 
     A stream cannot use ``count_distinct``, so the first sighting of each value becomes a marker row that is
     counted beside the events. Markers are null in every other column: measures must ignore nulls.
+
+    The first key is a period's beginning. With a ``lateness`` such as ``"14 days"``, a period is closed once
+    one that begins so much later has been seen: its state is freed and further rows for it are ignored.
     """
-    sightings = [
-        distinct_rows(stream.where(F.col(column).isNotNull()).select(*keys, F.col(column).alias(f"_new_{name}")))
-        for name, column in distinct.items()
-    ]
+
+    def clocked(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_clock", F.timestamp_micros(epoch_micros(F.col(keys[0]).cast("timestamp_ntz"))))
+        return rows.withWatermark("_clock", lateness) if lateness else rows
+
+    def first_sightings(name: str, column: str) -> DataFrame:
+        members = stream.where(F.isnotnull(column)).select(*keys, F.col(column).alias(f"_new_{name}"))
+        return clocked(thin_copies(members)).dropDuplicates()
+
+    marked = union_all([clocked(stream), *[first_sightings(name, column) for name, column in distinct.items()]])
     counts = [F.count(f"_new_{name}").alias(name) for name in distinct]
-    return union_all([stream, *sightings]).groupBy(*keys).agg(*named(measures), *counts)
+    return marked.groupBy(*keys, "_clock").agg(*named(measures), *counts).drop("_clock")
 
 
 def keep_current(metrics: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> Upkeep:

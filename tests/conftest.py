@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import build_session
 from tests import made_up
-from tests.support import Tables, settings, write_tables
+from tests.support import Tables, refusing_plans_with, settings, write_tables
 
 # The made-up tables are read without broadcasts, so that every join takes its large-table path, and in a
 # zone whose daylight-saving gaps some of their times fall into.
 HOSTILE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
+# Cross joins, broadcasts that ignore the threshold, and Python that runs row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython")
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -50,5 +53,8 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> Tables:
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Tables]:
     """Each of the three sets of tables in turn."""
-    with settings(spark, HOSTILE if request.param == "awkward" else {}):
+    with ExitStack() as conditions:
+        if request.param == "awkward":
+            conditions.enter_context(settings(spark, HOSTILE))
+            conditions.enter_context(refusing_plans_with(UNSCALABLE))
         yield request.getfixturevalue(request.param)

@@ -88,8 +88,7 @@ def retail_lines(draw: random.Random) -> list[tuple]:
 
 def measurements(draw: random.Random) -> list[tuple]:
     tags = ["abc", "ABC", "a1c", " 7 ", "", "  ", "\t", "é", "é", "İΟΔΟΣ", "😀\n2", '"\\', "٣", "x9" * 900, None]
-    edges = [datetime(2023, 3, 12, hour, minute, second) for hour, minute, second in
-             [(0, 59, 59), (1, 0, 0), (2, 30, 0), (3, 59, 59), (4, 0, 0)]]
+    edges = [datetime(2023, 3, 12, *clock) for clock in [(0, 59, 59), (1, 0, 0), (2, 30, 0), (3, 59, 59), (4, 0, 0)]]
     rows = []
     for _ in range(900):
         start, hours = draw.choice([(datetime(2022, 12, 20), 400), (datetime(2023, 3, 10), 96)])
@@ -120,6 +119,8 @@ def cars(draw: random.Random) -> list[tuple]:
     def sometimes(value, odd):
         return draw.choice(odd) if draw.random() < 0.012 else value
 
+    body = [(98, 5), (175, 10), (66, 2), (54, 2), (2500, 400)]
+    engine = [(3, 0.2), (3, 0.3), (10, 1), (100, 30), (5000, 400), (25, -5), (30, -6)]
     rows = []
     for number in range(420):
         size = draw.gauss(0, 1)
@@ -140,12 +141,12 @@ def cars(draw: random.Random) -> list[tuple]:
                 draw.choice(["saloon", "coupé", "Saloon", "a.b c", None]),
                 draw.choice(["fore", "aft", ""]),
                 None,
-                *[measure(*shape) for shape in [(98, 5), (175, 10), (66, 2), (54, 2), (2500, 400)]],
+                *[measure(*shape) for shape in body],
                 draw.choice(["inline", "vee"]),
                 sometimes(draw.choice([*["four"] * 16, "two", "six", "twelve"]), ["seven", "four ", None]),
                 sometimes(float(120 + 30 * round(size)), NOT_FINITE),
                 draw.choice(["carb", "injection"]),
-                *[measure(*shape) for shape in [(3, 0.2), (3, 0.3), (10, 1), (100, 30), (5000, 400), (25, -5), (30, -6)]],
+                *[measure(*shape) for shape in engine],
                 sometimes(float(round(15_000 + 4000 * size + draw.gauss(0, 800) + collector)), NOT_FINITE),
             )
         )

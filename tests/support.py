@@ -15,7 +15,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tallyhouse.sources import datasets
 
@@ -107,6 +109,25 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def refusing_plans_with(steps: Sequence[str]) -> Iterator[None]:
+    """Fail when any table that is fetched, checkpointed or written has one of these steps in its plan."""
+
+    def checked(action: Callable) -> Callable:
+        def run(df: DataFrame, *arguments):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert not [step for step in steps if step in plan], plan
+            return action(df, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("checkpoint", "collect", "toArrow", "toPandas"):
+            patched.setattr(ClassicDataFrame, name, checked(getattr(ClassicDataFrame, name)))
+        patched.setattr(ClassicDataFrame, "write", property(checked(ClassicDataFrame.write.fget)))
+        yield
+
+
 def largest_gap(first: Sequence, second: Sequence) -> float:
     """The largest difference between two samples' shares of values at or below any bound."""
     first, second = np.sort(first), np.sort(second)

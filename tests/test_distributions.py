@@ -145,7 +145,8 @@ def test_the_search_fits_a_sample_at_least_as_well_as_the_law_it_came_from(spark
 
 
 def test_common_distribution_search(spark, tables):
-    values, rows = tables.values(FINITE), sorted(distribution.common_distribution_search(spark, tables.folder).collect())
+    values = tables.values(FINITE)
+    rows = sorted(distribution.common_distribution_search(spark, tables.folder).collect())
     assert sorted(row.family for row in rows) == (sorted(FAMILIES) if len(values) else [])
     assert [row.squared_error for row in rows] == sorted(row.squared_error for row in rows)
     for row in rows:

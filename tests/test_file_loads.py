@@ -45,7 +45,8 @@ def till_records(file_id, body):
         try:
             (fields,) = csv.reader([line.replace("\r", "␍")], strict=True)
             texts = [field.replace("␍", "\r") for field in fields]
-            yield file_id, True, *[read(text) if text else None for read, text in zip(readers, texts, strict=True)], None
+            values = [read(text) if text else None for read, text in zip(readers, texts, strict=True)]
+            yield file_id, True, *values, None
         except (ValueError, ArithmeticError, csv.Error):
             yield file_id, False, *[None] * 8, line
 
@@ -76,9 +77,8 @@ def upload_records(file_id, body):
 
 
 def deliver(landing, file_id, body, name="export"):
-    folder = landing / f"file_id={file_id}"
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(body)
+    landing.mkdir(exist_ok=True)
+    (landing / f"{file_id}_{name}").write_bytes(body)
 
 
 def till_export(lines: int) -> bytes:
@@ -143,5 +143,5 @@ def test_a_file_of_zero_bytes_waits_until_it_has_arrived(spark, tmp_path):
 
 def test_files_without_an_id_are_refused(spark, tmp_path):
     (tmp_path / "stray.json").write_text("[]")
-    with pytest.raises(Exception, match="folders named file_id"):
+    with pytest.raises(Exception, match="stray.json is not named"):
         run_upload_load(spark, str(tmp_path), f"{tmp_path}/out")

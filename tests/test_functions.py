@@ -88,7 +88,13 @@ def test_normal_law(spark):
 
 @pytest.mark.parametrize(
     ("statistic", "between", "within", "tail"),
-    [(4 / 3, 2, 6, 0.331816), (4.964603, 1, 10, 0.05), (4.102685, 5, 20, 0.01), (2.604909, 3, 10**13, 0.05), (0.0, 2, 5, 1)],
+    [
+        (4 / 3, 2, 6, 0.331816),
+        (4.964603, 1, 10, 0.05),
+        (4.102685, 5, 20, 0.01),
+        (2.604909, 3, 10**13, 0.05),
+        (0.0, 2, 5, 1),
+    ],
 )
 def test_f_tail_matches_published_tables(spark, statistic, between, within, tail):
     expression = distributions.f_tail(F.col("x"), F.lit(between), F.lit(within))
@@ -96,7 +102,8 @@ def test_f_tail_matches_published_tables(spark, statistic, between, within, tail
 
 
 def test_kolmogorov_tail_matches_published_tables(spark):
-    tails = {0.0: 1.0, 0.3: 0.999991, 0.5: 0.963945, 0.99999999: 0.27, 1.0: 0.27, 1.358099: 0.05, 2.0: 0.000671, 90.0: 0}
+    tails = {0.0: 1.0, 0.3: 0.999991, 0.5: 0.963945, 0.99999999: 0.27}
+    tails |= {1.0: 0.27, 1.358099: 0.05, 2.0: 0.000671, 90.0: 0}
     found = evaluate(spark, "double", tails, distributions.kolmogorov_tail(F.col("x")))
     assert found == pytest.approx(list(tails.values()), abs=1e-6)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog, cli
+from tallyhouse.plans import audit
 from tallyhouse.plans.cars.records import run_feature_table
 from tallyhouse.plans.deliveries.effects import run_delivery_test
 from tallyhouse.plans.measurements import distribution, experiment, preparation, storage
@@ -41,7 +42,8 @@ def test_the_brief_is_stored_per_date_and_replaced_on_a_rerun(spark, awkward, tm
 
 @pytest.mark.parametrize(("ctr", "text"), [(1 / 64, "0.01562"), (3 / 64, "0.04688"), (0.0, "0.00000"), (None, "n/a")])
 def test_the_briefs_text(spark, ctr, text):
-    kpis = literal_table(spark, [(date(2025, 3, 1), 1_234_567, 999, 1000, ctr)], "day date, views int, likes int, dau int, ctr double")
+    columns = "day date, views int, likes int, dau int, ctr double"
+    kpis = literal_table(spark, [(date(2025, 3, 1), 1_234_567, 999, 1000, ctr)], columns)
     assert kpis.select(reports.brief_message()).first()[0].split("\n") == [
         "METRICS FOR LAST DAY",
         "Key metrics for *2025-03-01*",
@@ -62,6 +64,24 @@ def test_the_business_report_has_a_table_per_metric_and_run_date(spark, awkward,
     assert_rows(spark.read.parquet(f"{tmp_path}/run_date=2025-03-11").select(*latest.columns), earlier)
 
 
+def test_a_feed_stored_by_day_gives_the_same_brief_from_seven_folders(spark, awkward, tmp_path):
+    events.run_feed_layout(spark, awkward.path("feed_actions"), f"{tmp_path}/feed")
+    by_day = Source(f"{tmp_path}/feed", "daily")
+    assert "PartitionFilters: [isnotnull(day" in physical_plan(reports.read_last_week(spark, by_day, REPORT_DATE))
+    brief = reports.run_daily_brief(spark, by_day, f"{tmp_path}/brief", REPORT_DATE)
+    assert_rows(brief, awkward.rows(sql_beside(reports.daily_brief_report).read_text()))
+
+
+def test_an_unknown_table_is_profiled_under_inferred_types(spark, tmp_path):
+    (tmp_path / "shop.csv").write_text("Unit Price;Sold.At\n1;b\n2;a\n2;a\n10;b\n;\n")
+    columns = audit.run_table_profile(spark, Source(f"{tmp_path}/shop.csv", "csv", {"sep": ";"}), str(tmp_path))
+    assert_rows(columns, [("unit_price", "int", 5, 1, 0.2, 3, 1), ("sold_at", "string", 5, 1, 0.2, 2, 2)])
+    assert_rows(stored(tmp_path / "repeats"), [(2, 5, 1, 2)])
+    assert_rows(stored(tmp_path / "modes"), [("unit_price", "2"), ("sold_at", "a")])
+    summary = "unit_price", 4, 3.75, 4.193249, 1.0, 1.75, 2.0, 4.0, 10.0
+    assert_rows(stored(tmp_path / "numbers"), [summary], tolerance=1e-6)
+
+
 def test_a_wrong_source_is_refused_before_anything_is_written(spark, awkward, tmp_path):
     feed = awkward.path("feed_actions")
     with pytest.raises(SchemaError, match="receiver_id is missing"):
@@ -74,10 +94,11 @@ def test_a_refresh_picks_up_late_rows_and_keeps_older_days(spark, tmp_path):
         return 1, 1, "view", datetime(2025, 3, day, 9), None, datetime(2025, 3, loaded, 11)
 
     def refresh(day):
-        table = reports.run_kpi_refresh(spark, tables.path("feed_actions"), f"{tmp_path}/kpis", datetime(2025, 3, day, 11))
+        table = reports.run_kpi_refresh(spark, source, f"{tmp_path}/kpis", datetime(2025, 3, day, 11))
         return table.select(F.dayofmonth("day"), "views", F.dayofmonth("refreshed_on"))
 
-    tables = write_tables(tmp_path, {"feed_actions": [view(1, 1), view(1, 9), view(4, 4), view(4, 10), view(4, 11)]})
+    feed = [view(1, 1), view(1, 9), view(4, 4), view(4, 10), view(4, 11)]
+    source = write_tables(tmp_path, {"feed_actions": feed}).path("feed_actions")
     assert_rows(refresh(5), [(1, 1, 5), (4, 1, 5)])
     for _ in range(2):
         assert_rows(refresh(10), [(1, 1, 5), (4, 2, 10)])
@@ -210,7 +231,8 @@ def test_the_command_line_runs_jobs_and_analyses(spark, awkward, tmp_path, capsy
     source = f"parquet={awkward.path('feed_actions')}"
     cli.main(["run_daily_brief", "--source", source, "--folder", f"{tmp_path}/brief", "--as-of", "2025-03-12"])
     assert "METRICS FOR LAST DAY" in capsys.readouterr().out and folders(tmp_path / "brief") == {"as_of=2025-03-12"}
-    cli.main(["price_band_profile", "--data-dir", awkward.folder, "--thresholds", "5", "50", "--output", f"{tmp_path}/bands"])
+    options = ["--thresholds", "5", "50", "--output", f"{tmp_path}/bands"]
+    cli.main(["price_band_profile", "--data-dir", awkward.folder, *options])
     assert sorted(row[0] for row in stored(tmp_path / "bands")) == [5, 50]
 
 

@@ -53,7 +53,9 @@ def test_long_values_count_towards_a_tables_size(spark):
     assert snapshot(spark.range(10).select(F.array_repeat("id", 10_000).alias("ids"))).size_bytes > 800_000
 
 
-@pytest.mark.parametrize(("setting", "size"), [("10485760b", 10 * 2**20), ("64MB", 64 * 2**20), ("1g", 2**30), ("-1", -1)])
+@pytest.mark.parametrize(
+    ("setting", "size"), [("10485760b", 10 * 2**20), ("64MB", 64 * 2**20), ("1g", 2**30), ("-1", -1)]
+)
 def test_the_threshold_is_read_in_any_unit(spark, setting, size):
     with settings(spark, {THRESHOLD: setting}):
         assert broadcast_threshold(spark) == size

@@ -53,7 +53,7 @@ def test_a_sample_depends_on_the_seed_and_nothing_else(spark, awkward):
 
 def test_copies_are_drawn_separately(spark):
     # Drawing 3 of 4 copies and 2 other rows gives 1, 2 or 3 copies in 20, 60 and 20 percent of the groups.
-    groups = spark.range(6000).select(F.floor(F.col("id") / 6).alias("group"), F.greatest(F.col("id") % 6, F.lit(3)).alias("x"))
+    groups = spark.range(6000).selectExpr("id DIV 6 AS group", "greatest(id % 6, 3) AS x")
     copies = sample_rows(groups, 3, ["group"]).groupBy("group").agg(F.count_if(F.col("x") == 3).alias("copies"))
     shares = copies.groupBy("copies").agg(F.count("*") / 1000)
     assert_rows(shares, [(1, 0.2), (2, 0.6), (3, 0.2)], tolerance=0.05)
@@ -69,7 +69,8 @@ def test_train_test_split(spark, tables):
 
 
 def test_splits_of_different_seeds_are_independent(spark):
-    first, second = (train_test_split(spark.range(50_000), "id", seed=seed).where("split = 'test'") for seed in (42, 43))
+    keys = spark.range(50_000)
+    first, second = (train_test_split(keys, "id", seed=seed).where("split = 'test'") for seed in (42, 43))
     assert 400 < first.intersect(second).count() < 600
 
 

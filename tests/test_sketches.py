@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sketches import rolling_distinct, weekly_turnover
 from tallyhouse.plans.product import audience
 from tallyhouse.plans.retail.tails import approx_retail_quantiles
@@ -46,8 +47,8 @@ def test_approx_weekly_retention(spark, tables):
 def test_a_status_too_small_for_its_sketch_is_counted_exactly(spark):
     first, second, third = (date(2025, 1, day) for day in (6, 13, 20))
     spans = {first: (0, 700_000), second: (200_000, 900_000), third: (200_000, 900_003)}
-    weeks = [spark.range(*span).select(F.col("id").alias("user_id"), F.lit(day).alias("day")) for day, span in spans.items()]
-    active = weeks[0].union(weeks[1]).union(weeks[2])
+    weeks = [spark.range(*span).toDF("user_id").withColumn("day", F.lit(day)) for day, span in spans.items()]
+    active = union_all(weeks)
 
     doubtful = weekly_turnover(active, "user_id", "day").where(~F.col("reliable")).select("day", "status")
     assert_rows(doubtful, [(third, "new"), (third, "gone")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,7 +59,25 @@ def test_a_running_job_follows_new_files(spark, awkward, tmp_path):
 
 
 def test_a_stored_table_is_replayed_in_several_batches(spark, awkward, tmp_path):
-    upkeep = product.start_hourly_feed_activity(replay(spark, FEED_ACTIONS, awkward.path("feed_actions")), str(tmp_path))
+    feed = replay(spark, FEED_ACTIONS, awkward.path("feed_actions"))
+    upkeep = product.start_hourly_feed_activity(feed, str(tmp_path))
     upkeep.wait()
     sizes = [progress.numInputRows for progress in upkeep.queries[0].recentProgress]
     assert len(sizes) == 3 and sum(sizes) == len(awkward.rows("FROM feed_actions"))
+
+
+def test_a_lateness_closes_old_days_and_frees_their_state(spark, tmp_path):
+    def deliver_and_run(number, *visits):
+        times = [(user, datetime(2025, 3, day, 12)) for user, day in visits]
+        write_rows(events / f"{number}.parquet", "feed_actions", [(u, 1, "view", t, None, t) for u, t in times])
+        stream = watch_folder(spark, FEED_ACTIONS, str(events))
+        upkeep = product.start_daily_kpis(stream, f"{tmp_path}/job", lateness="3 days")
+        upkeep.wait()
+        return upkeep
+
+    events = tmp_path / "events"
+    events.mkdir()
+    deliver_and_run(0, (1, 1), (2, 1), (1, 8), (1, 10))
+    upkeep = deliver_and_run(1, (3, 1), (1, 8), (3, 8))
+    assert_rows(upkeep.table.read(spark).selectExpr("day(day)", "views", "dau"), [(1, 2, 2), (8, 3, 2), (10, 1, 1)])
+    assert sorted(state.numRowsTotal for state in upkeep.queries[0].lastProgress.stateOperators) == [2, 3]
