@@ -11,7 +11,7 @@ from typing import get_args, get_origin, get_type_hints
 from tallyhouse import catalog
 from tallyhouse.session import build_session
 from tallyhouse.sources.datasets import FORMATS, Source
-from tallyhouse.sources.writers import replace_table
+from tallyhouse.sources.warehouse import Connection
 
 
 def parse_source(text: str) -> Source:
@@ -20,7 +20,12 @@ def parse_source(text: str) -> Source:
     return Source(location, prefix) if prefix in FORMATS else Source(text)
 
 
-READERS = {Source: parse_source, date: date.fromisoformat, datetime: datetime.fromisoformat}
+READERS = {
+    Source: parse_source,
+    Connection: Connection.from_file,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -32,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(function=function)
         _add_parameters(command, function)
-        command.add_argument("--output", help="store the result here as Parquet instead of printing its first rows")
+        command.add_argument("--output", help="a new folder for the result as Parquet; default: print its first rows")
     return parser
 
 
@@ -58,6 +63,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, output = options.pop("function"), options.pop("output")
     result = function(build_session(f"tallyhouse {function.__name__}"), **options)
     if output:
-        replace_table(result, output)
+        result.write.parquet(output)
     else:
         result.show(50, truncate=60)

@@ -23,7 +23,7 @@ from tallyhouse.functions.randomness import md5_bucket
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.reshaping import stack_columns
-from tallyhouse.sources.workspace import checkpoint, snapshot
+from tallyhouse.sources.workspace import Snapshot, checkpoint, snapshot
 
 # Tukey's test reports every pair of groups. More groups than this mean that a wrong column was chosen.
 MAX_COMPARED_GROUPS = 10_000
@@ -87,23 +87,13 @@ def tukey_pairs(moments: DataFrame, group: str, alpha: float = 0.05) -> DataFram
     if groups > MAX_COMPARED_GROUPS:
         raise ValueError(f"{group} has {groups:,} groups, too many to compare pairwise")
 
-    def side(frame: DataFrame, suffix: str) -> DataFrame:
-        columns = {"place": F.row_number().over(Window.orderBy(group)), "group": F.col(group)}
-        columns |= {"n": n, "mean": F.col("mean")}
-        return frame.select(*[column.alias(f"{name}_{suffix}") for name, column in columns.items()])
-
-    later_places = F.explode(F.sequence(F.col("place_a") + 1, F.lit(groups)))
-    earlier = side(summary.frame, "a").where(F.col("place_a") < groups).repartition(1 + groups**2 // PAIRS_PER_TASK)
-    later = summary.narrow(lambda frame: side(frame, "b"))
-    pairs = attach(earlier.withColumn("place_b", later_places), later, ["place_b"])
-
     difference = F.col("mean_b") - F.col("mean_a")
     std_error = p_adjusted = reach = F.lit(None).cast("double")
     if groups > 1 and squares > 0:
         std_error = F.sqrt(squares / degrees / 2 * (1 / F.col("n_a") + 1 / F.col("n_b")))
         p_adjusted = studentized_range_tail(F.abs(difference) / std_error, groups, degrees)
         reach = std_error * studentized_range_point(alpha, groups, degrees)
-    return pairs.select(
+    return _pairs_in_order(summary, group, groups).select(
         "group_a",
         "group_b",
         "n_a",
@@ -119,6 +109,22 @@ def tukey_pairs(moments: DataFrame, group: str, alpha: float = 0.05) -> DataFram
     )
 
 
+def _pairs_in_order(moments: Snapshot, group: str, groups: int) -> DataFrame:
+    """Each group's name, size and mean (suffix ``_a``) beside those of each later group (suffix ``_b``)."""
+
+    def side(frame: DataFrame, suffix: str) -> DataFrame:
+        placed = frame.select(F.row_number().over(Window.orderBy(group)), group, "n", "mean")
+        return placed.toDF(*[f"{name}_{suffix}" for name in ("place", "group", "n", "mean")])
+
+    earlier = (
+        side(moments.frame, "a")
+        .where(F.col("place_a") < groups)
+        .repartition(1 + groups**2 // PAIRS_PER_TASK)
+        .withColumn("place_b", F.explode(F.sequence(F.col("place_a") + 1, F.lit(groups))))
+    )
+    return attach(earlier, moments.narrow(lambda frame: side(frame, "b")), ["place_b"])
+
+
 def mean_difference(
     moments: DataFrame, arm: str, control: str | int, test: str | int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,7 +11,12 @@ from tallyhouse.functions.distributions import log_gamma, normal_density
 from tallyhouse.functions.numeric import is_finite, polynomial
 from tallyhouse.operators.histograms import histogram
 from tallyhouse.operators.joins import attach
-from tallyhouse.operators.reshaping import stack_columns
+
+PARAMETERS = {
+    "normal": ("_mean", "_deviation"),
+    "lognormal": ("_log_mean", "_log_deviation"),
+    "gamma": ("_shape", "_scale"),
+}
 
 # The asymptotic series of log(a) - digamma(a) in 1 / a, constant term first. It is exact to 13 digits once
 # the recurrence has raised a by the number of steps below.
@@ -28,42 +33,44 @@ def rank_standard_laws(df: DataFrame, value: str, by: Sequence[str] = (), bins:
     'lognormal', and shape and scale for 'gamma'. ``squared_error`` sums the squared differences between the
     observed and the fitted density at the bins' centres. A group needs two different values.
     """
-    x, a, b = F.col(value), F.col("_law.a"), F.col("_law.b")
-    values = df.where(is_finite(x) & (x > 0)).select(*by, x.cast("double"))
-    moments = values.groupBy(*by).agg(
-        F.count("*").alias("_n"),
-        (F.max(x) - F.min(x)).alias("_range"),
-        F.avg(x).alias("_mean"),
-        F.stddev_pop(x).alias("_deviation"),
-        F.avg(F.log(x)).alias("_log_mean"),
-        F.stddev_pop(F.log(x)).alias("_log_deviation"),
-    )
-    fits = moments.where(F.col("_range") > 0).withColumn("_shape", _gamma_shape())
-    laws = {
-        "normal": (F.col("_mean"), F.col("_deviation")),
-        "lognormal": (F.col("_log_mean"), F.col("_log_deviation")),
-        "gamma": (F.col("_shape"), F.col("_mean") / F.col("_shape")),
-    }
-    candidates = stack_columns(
-        attach(histogram(values, value, bins, by), fits, by),
-        {family: F.struct(first.alias("a"), second.alias("b")) for family, (first, second) in laws.items()},
-        "family",
-        "_law",
-        [*by, "bin_low", "bin_high", "count", "_n", "_range"],
-    )
-    centre, family = (F.col("bin_low") + F.col("bin_high")) / 2, F.col("family")
-    fitted = (
-        F.when(family == "normal", normal_density((centre - a) / b) / b)
-        .when(family == "lognormal", normal_density((F.log(centre) - a) / b) / (b * centre))
-        .otherwise(F.exp(a * F.log(centre / b) - centre / b - log_gamma(a)) / centre)
-    )
+    values = df.where(is_finite(value) & (F.col(value) > 0)).select(*by, F.col(value).cast("double"))
+    candidates = attach(histogram(values, value, bins, by), _fit_laws(values, value, by), by)
+    laws = [
+        F.struct(F.lit(family).alias("family"), F.col(a).alias("param_a"), F.col(b).alias("param_b"))
+        for family, (a, b) in PARAMETERS.items()
+    ]
     observed = F.col("count") * bins / (F.col("_n") * F.col("_range"))
     errors = (
-        candidates.withColumn("_error", observed - fitted)
-        .groupBy(*by, family, a.alias("param_a"), b.alias("param_b"))
+        candidates.select("*", F.inline(F.array(*laws)))
+        .withColumn("_error", observed - _density((F.col("bin_low") + F.col("bin_high")) / 2))
+        .groupBy(*by, "family", "param_a", "param_b")
         .agg(F.sum(F.col("_error") ** 2).alias("squared_error"))
     )
-    return errors.withColumn("rank_no", F.row_number().over(Window.partitionBy(*by).orderBy("squared_error", family)))
+    closest_first = Window.partitionBy(*by).orderBy("squared_error", "family")
+    return errors.withColumn("rank_no", F.row_number().over(closest_first))
+
+
+def _fit_laws(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """One row for each group with two different values, holding the parameters of all three laws."""
+    moments = values.groupBy(*by).agg(
+        F.count("*").alias("_n"),
+        (F.max(value) - F.min(value)).alias("_range"),
+        F.avg(value).alias("_mean"),
+        F.stddev_pop(value).alias("_deviation"),
+        F.avg(F.log(value)).alias("_log_mean"),
+        F.stddev_pop(F.log(value)).alias("_log_deviation"),
+    )
+    shaped = moments.where(F.col("_range") > 0).withColumn("_shape", _gamma_shape())
+    return shaped.withColumn("_scale", F.col("_mean") / F.col("_shape"))
+
+
+def _density(x: Column) -> Column:
+    family, a, b = F.col("family"), F.col("param_a"), F.nullifzero("param_b")
+    return (
+        F.when(family == "normal", normal_density((x - a) / b) / b)
+        .when(family == "lognormal", normal_density((F.log(x) - a) / b) / (b * x))
+        .otherwise(F.exp(a * F.log(x / b) - x / b - log_gamma(a)) / x)
+    )
 
 
 def _gamma_shape() -> Column:

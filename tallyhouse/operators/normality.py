@@ -14,7 +14,6 @@ from tallyhouse.operators.comparisons import group_moments
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.quantiles import Position, per_mille_quantiles
 from tallyhouse.operators.ranks import expand_runs, rank_runs
-from tallyhouse.operators.reshaping import stack_columns
 from tallyhouse.operators.sampling import sample_rows
 
 # Royston's (1995) polynomials, constant term first: the corrections to the two outermost weights in
@@ -82,12 +81,12 @@ def ks_normality(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     """
     x, n = F.col("value").cast("double"), F.col("n")
     runs = attach(rank_runs(df, value, by), group_moments(df, value, by).drop("n"), by)
-    scores = {"standard": F.array(x), "fitted": F.array(F.try_divide(x - F.col("mean"), F.sqrt("variance")))}
-    scored = stack_columns(runs, scores, "law", "_z", [*by, "n", "first_rank", "last_rank"])
+    z = F.when(F.col("law") == "standard", x).otherwise(F.try_divide(x - F.col("mean"), F.sqrt("variance")))
     cdf = F.col("_cdf")
     distance = F.greatest(F.col("last_rank") / n - cdf, cdf - (F.col("first_rank") - 1) / n)
     tested = (
-        scored.withColumn("_cdf", normal_cdf(F.col("_z")[0]))
+        runs.withColumn("law", F.explode(F.lit(["standard", "fitted"])))
+        .withColumn("_cdf", normal_cdf(z))
         .groupBy(*by, "law", "n")
         .agg(F.max(distance).alias("d_statistic"))
     )

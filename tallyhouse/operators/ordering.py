@@ -29,6 +29,18 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), *df.columns)
 
 
+def extreme_rows(df: DataFrame, column: str, k: int, largest: bool = True) -> DataFrame:
+    """The ``k`` whole rows with the largest or smallest non-null ``column``; the other columns break ties.
+
+    A pass over that one column finds the k-th value, with which the scan of whole rows skips most of the table.
+    """
+    value = F.col(column)
+    order = value.desc() if largest else value.asc()
+    leading = df.where(value.isNotNull()).select(value).orderBy(order).take(k)
+    cutoff = F.lit(leading[-1][0] if leading else None).cast(df.schema[column].dataType)
+    return top_rows(df.where(value >= cutoff if largest else value <= cutoff), [order, *ascending(*df.columns)], k)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows with their ``position_no`` in an order, from 1 and without gaps.
 
@@ -46,14 +58,11 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return shifted.select((F.col("_serial") + F.col("_shift")).alias("position_no"), *df.columns)
 
 
-def slice_rows(numbered: DataFrame, offset: int, length: int) -> DataFrame:
-    """The ``length`` rows of a numbered table that follow the first ``offset``."""
-    return numbered.where(F.col("position_no").between(offset + 1, offset + length)).orderBy("position_no")
-
-
-def head_rows(numbered: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows of a numbered table."""
-    return slice_rows(numbered, 0, n)
+def slice_rows(numbered: DataFrame, offset: int = 0, length: int | None = None) -> DataFrame:
+    """The rows of a numbered table that follow the first ``offset``: ``length`` of them in order, or all."""
+    position = F.col("position_no")
+    rest = numbered.where(position > offset)
+    return rest if length is None else rest.where(position <= offset + length).orderBy(position)
 
 
 def tail_rows(numbered: DataFrame, n: int) -> DataFrame:

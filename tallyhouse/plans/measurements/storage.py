@@ -23,20 +23,20 @@ def run_upload_load(spark: SparkSession, landing: str, folder: str) -> DataFrame
 def run_json_export(
     spark: SparkSession, source: Source | str, folder: str, records_per_file: int = 100_000
 ) -> DataFrame:
-    """Export all measurements, without their users, in place of the previous export. Returns it as read back.
+    """Export all measurements, without their users, to ``<folder>/records`` and return them as read back.
 
-    JSON has no NaN or infinity, so such numbers are exported as null.
+    The export replaces the previous one. JSON has no NaN or infinity, so such numbers are exported as null.
     """
     keys = MEASUREMENTS.names_in_files
     records = null_non_finite(MEASUREMENTS.read(spark, source)).select(*keys).withColumnsRenamed(dict(keys))
-    write_json_records(records, folder, records_per_file)
-    exported = spark.read.schema(EXPORTED_RECORD).json(folder, mode="FAILFAST")
+    write_json_records(records, f"{folder}/records", records_per_file)
+    exported = spark.read.schema(EXPORTED_RECORD).json(f"{folder}/records", mode="FAILFAST")
     return exported.toDF("numeric_value", "date_text", "string_value")
 
 
 def run_day_layout(spark: SparkSession, source: Source | str, folder: str) -> DataFrame:
-    """Store all measurements in one folder per day, in time order, and return a manifest of what is there."""
-    stored = write_by_day(MEASUREMENTS.read(spark, source), "measured_at", folder)
+    """Store all measurements in ``<folder>/days``, by day and in time order, and return a manifest of them."""
+    stored = write_by_day(MEASUREMENTS.read(spark, source), "measured_at", f"{folder}/days")
     return stored.groupBy("day").agg(
         F.count("*").alias("row_count"),
         F.min("measured_at").alias("first_time"),

@@ -13,8 +13,8 @@ from tallyhouse.sources.writers import replace_table, write_by_day, write_report
 
 
 def run_feed_layout(spark: SparkSession, source: Source | str, folder: str) -> DataFrame:
-    """Store the feed as a ``daily`` source, from which the brief and the KPI refresh read only their week."""
-    return write_by_day(FEED_ACTIONS.read(spark, source), "event_time", folder)
+    """Store the feed in ``<folder>/days`` as a ``daily`` source, of which weekly reports read only their week."""
+    return write_by_day(FEED_ACTIONS.read(spark, source), "event_time", f"{folder}/days")
 
 
 def feed_keep_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import named
-from tallyhouse.functions.times import day_of, hour_start, time_literal, week_start
+from tallyhouse.functions.times import day_of, hour_start, in_days_before, time_literal, week_start
 
 # The moment that the analyses describe unless they are given another.
 REPORT_TIME = datetime(2025, 3, 12, 11)
@@ -66,6 +66,12 @@ def hourly_feed_activity(feed: DataFrame) -> DataFrame:
     return hourly.agg(*named(feed_activity()))
 
 
+def hourly_senders(messages: DataFrame) -> DataFrame:
+    """The distinct ``senders`` per hour and operating system."""
+    hourly = messages.groupBy(hour_start("event_time").alias("hour_start"), "os")
+    return hourly.agg(F.count_distinct("user_id").alias("senders"))
+
+
 def activity(events: DataFrame) -> DataFrame:
     """The ``user_id`` and ``day`` of each event with a user: all that the audience metrics need."""
     return events.where(F.isnotnull("user_id")).select("user_id", day_of("event_time").alias("day"))
@@ -76,6 +82,23 @@ def first_days(active: DataFrame) -> DataFrame:
     return active.groupBy("user_id").agg(F.min("day").alias("first_day"))
 
 
+def daily_users(active: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The distinct ``users`` of each of the ``days`` days before ``as_of``."""
+    recent = active.where(in_days_before("day", as_of, days))
+    return recent.groupBy("day").agg(F.count_distinct("user_id").alias("users"))
+
+
+def weekly_users(active: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The distinct ``users`` per week within the ``days`` days before ``as_of``. The outer weeks may be partial."""
+    recent = active.where(in_days_before("day", as_of, days))
+    return recent.groupBy(week_start("day").alias("week_start")).agg(F.count_distinct("user_id").alias("users"))
+
+
+def new_users(firsts: DataFrame) -> DataFrame:
+    """The number of ``new_users`` of each ``day``, from the users' :func:`first_days`."""
+    return firsts.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("new_users"))
+
+
 def weekly_status(active: DataFrame, as_of: date) -> DataFrame:
     """Each user's ``status`` in each week up to that of ``as_of``.
 

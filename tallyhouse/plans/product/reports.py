@@ -8,8 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import as_column
-from tallyhouse.functions.times import day_of, hour_start, in_days_before, time_literal, week_start
+from tallyhouse.functions.times import in_days_before, time_literal
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.product import metrics
 from tallyhouse.plans.product.metrics import REPORT_DATE, REPORT_TIME
@@ -70,34 +69,32 @@ def business_metrics(feed: DataFrame, messages: DataFrame, now: datetime) -> dic
             lambda: checkpoint(metrics.per_day(messages, metrics.message_traffic())),
         ],
     )
-
-    def last_days(df: DataFrame, time: str, days: int) -> DataFrame:
-        return df.where(in_days_before(time, today, days))
-
-    rows, users = F.count("*"), F.count_distinct("user_id")
     views = hourly.where(F.col("action_name") == "view")
-    return {
-        "dau": _metric(last_days(active, "day", 30), "day", rows),
-        "wau": _metric(last_days(active, "day", 60), week_start("day"), users),
-        "retention": _metric(metrics.retention(active, today), "week_start", F.sum("users"), "status"),
-        "feed_users": _metric(last_days(active, "day", 7), "day", rows),
-        "message_users": _metric(last_days(messages, "event_time", 7), day_of("event_time"), users),
-        "new_users": _metric(last_days(metrics.first_days(active), "first_day", 7), "first_day", rows),
-        "views_by_os": _metric(views, "hour_start", F.sum("user_events"), "os"),
-        "post_events": _metric(hourly, "hour_start", F.sum("post_events")),
-        "actions": _metric(hourly, "hour_start", F.sum("user_events"), "action_name"),
-        "senders_by_os": _metric(metrics.since_yesterday(messages, now), hour_start("event_time"), users, "os"),
-        "sent": _metric(traffic, "day", F.sum("sent")),
-        "received": _metric(traffic, "day", F.sum("received")),
+    tables = {
+        "dau": metrics.daily_users(active, today, days=30),
+        "wau": metrics.weekly_users(active, today, days=60),
+        "retention": metrics.retention(active, today),
+        "feed_users": metrics.daily_users(active, today, days=7),
+        "message_users": metrics.daily_users(metrics.activity(messages), today, days=7),
+        "new_users": metrics.new_users(metrics.first_days(active)).where(in_days_before("day", today, days=7)),
+        "views_by_os": views.groupBy("hour_start", "os").sum("user_events"),
+        "post_events": hourly.groupBy("hour_start").sum("post_events"),
+        "actions": hourly.groupBy("hour_start", "action_name").sum("user_events"),
+        "senders_by_os": metrics.hourly_senders(metrics.since_yesterday(messages, now)),
+        "sent": traffic.select("day", "sent"),
+        "received": traffic.select("day", "received"),
     }
+    return {name: _as_metric(table) for name, table in tables.items()}
 
 
-def _metric(df: DataFrame, period: Column | str, amount: Column, segment: str | None = None) -> DataFrame:
-    keys = [
-        as_column(period).cast("timestamp_ntz").alias("period_start"),
-        (F.col(segment) if segment else F.lit(None).cast("string")).alias("segment"),
-    ]
-    return df.groupBy(*keys).agg(amount.alias("amount")).where(F.col("amount") != 0)
+def _as_metric(table: DataFrame) -> DataFrame:
+    """Bring a table of a period, perhaps a segment, and an amount into the report's form, without its zeros."""
+    period, *segment, amount = table.columns
+    return table.where(F.col(amount) != 0).select(
+        F.col(period).cast("timestamp_ntz").alias("period_start"),
+        (F.col(*segment) if segment else F.lit(None)).cast("string").alias("segment"),
+        F.col(amount).alias("amount"),
+    )
 
 
 def run_business_report(

@@ -70,8 +70,8 @@ def prepare_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_revenue_table(spark: SparkSession, source: Source | str, folder: str) -> DataFrame:
-    """Store the :func:`prepare_lines` table in place of its previous version, and return it."""
-    return replace_table(prepare_lines(RETAIL_LINES.read(spark, source)), folder)
+    """Store the :func:`prepare_lines` table as ``lines``, in place of its previous version, and return it."""
+    return replace_table(prepare_lines(RETAIL_LINES.read(spark, source)), f"{folder}/lines")
 
 
 def run_till_load(spark: SparkSession, landing: str, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.histograms import histogram
 from tallyhouse.operators.joins import attach, side_by_side, union_all
-from tallyhouse.operators.ordering import ascending, head_rows, number_rows, slice_rows, tail_rows, top_rows
+from tallyhouse.operators.ordering import ascending, extreme_rows, number_rows, slice_rows, tail_rows
 from tallyhouse.operators.profiling import most_frequent
 from tallyhouse.operators.quantiles import box_stats, quantiles
 from tallyhouse.operators.reshaping import stack_columns
@@ -48,16 +48,18 @@ def price_band_profile(spark: SparkSession, data_dir: str, thresholds: Sequence[
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .where(price > F.col("threshold"))
     )
+    # The values are made distinct across the cluster first, so a band's task gets only what it returns.
+    pairs = [("threshold", "stock_code"), ("threshold", "quantity")]
+    distinct = banded.groupingSets(pairs, "threshold", "stock_code", "quantity").count()
     every_band = literal_table(spark, [(threshold,) for threshold in thresholds], "threshold int")
-    codes, quantities = (F.sort_array(F.collect_set(column)) for column in ("stock_code", "quantity"))
     return (
-        union_all([banded, every_band])
+        union_all([distinct, every_band])
         .groupBy("threshold")
         .agg(
-            F.size(codes).cast("long").alias("code_count"),
-            codes.alias("stock_codes"),
-            F.size(quantities).cast("long").alias("quantity_count"),
-            quantities.alias("quantities"),
+            F.count("stock_code").alias("code_count"),
+            F.sort_array(F.collect_list("stock_code")).alias("stock_codes"),
+            F.count("quantity").alias("quantity_count"),
+            F.sort_array(F.collect_list("quantity")).alias("quantities"),
         )
     )
 
@@ -86,28 +88,24 @@ def extreme_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lines with the five lowest quantities, the highest quantity and the ten highest prices."""
     lines = RETAIL_LINES.load(spark, data_dir).select(*LISTED)
     lists = {
-        "lowest_quantity": ("quantity", F.asc, 5),
-        "highest_quantity": ("quantity", F.desc, 1),
-        "highest_price": ("unit_price", F.desc, 10),
+        "lowest_quantity": extreme_rows(lines, "quantity", 5, largest=False),
+        "highest_quantity": extreme_rows(lines, "quantity", 1),
+        "highest_price": extreme_rows(lines, "unit_price", 10),
     }
-    return union_all(
-        top_rows(lines.where(F.isnotnull(column)), [direction(column), *ascending(*LISTED)], k).select(
-            F.lit(name).alias("list_name"), "*"
-        )
-        for name, (column, direction, k) in lists.items()
-    )
+    return union_all(rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items())
 
 
 def retail_sorted_listing(
-    spark: SparkSession, data_dir: str, first: int | None = None, offset: int = 0, last: int | None = None
+    spark: SparkSession, data_dir: str, offset: int = 0, length: int | None = None, last: int | None = None
 ) -> DataFrame:
-    """All lines numbered by falling quantity; or only the ``first`` so many after ``offset``, or the ``last``."""
+    """All lines numbered by falling quantity, so that any page can be taken by position.
+
+    ``length`` keeps only so many lines, from the top or after ``offset``. ``last`` keeps so many from the end.
+    """
     lines = RETAIL_LINES.load(spark, data_dir).select(*LISTED)
     ties = [column for column in LISTED if column != "quantity"]
     listing = number_rows(lines, [F.desc_nulls_last("quantity"), *ascending(*ties)])
-    if first is not None:
-        return slice_rows(listing, offset, first) if offset else head_rows(listing, first)
-    return listing if last is None else tail_rows(listing, last)
+    return slice_rows(listing, offset, length) if last is None else tail_rows(listing, last)
 
 
 def retail_long_tail_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

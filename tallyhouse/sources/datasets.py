@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.sources.workspace import stage
 from tallyhouse.sources.writers import JSON_TIME_FORMAT
 
 TEXT_FORMATS = ("csv", "json", "jsonl")
@@ -79,12 +80,13 @@ class Dataset:
     def read(self, spark: SparkSession, source: Source | str, days: Column | None = None) -> DataFrame:
         """Read the dataset from any source, failing if it does not fit.
 
-        ``days`` is a condition on ``day`` that lets a ``daily`` source skip the folders of all other days.
+        Text files are parsed once, into Parquet, because most jobs make several narrow passes. ``days`` is a
+        condition on ``day`` that lets a ``daily`` source skip the folders of all other days.
         """
         source = Source.of(source)
         if source.format in TEXT_FORMATS:
             fields = [f"`{self.names_in_files.get(name, name)}` {kind}" for name, kind in self.columns.items()]
-            return source.read(spark, ", ".join(fields), self.encoding).toDF(*self.columns)
+            return stage(source.read(spark, ", ".join(fields), self.encoding).toDF(*self.columns), self.name)
         table = source.read(spark)
         return self.conform(table.where(days) if source.format == "daily" and days is not None else table)
 

@@ -18,8 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def create(spark: SparkSession, path: str) -> str:
-    """Make sure that a folder exists, and return its full address."""
+    """Make sure that a folder exists, and return its URI."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toUri().toString()

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.datasets import Dataset
 from tallyhouse.sources.workspace import new_folder
 
+FILES_PER_BATCH = 1000
 
-def watch_folder(spark: SparkSession, dataset: Dataset, path: str, files_per_batch: int = 1000) -> DataFrame:
+
+def watch_folder(spark: SparkSession, dataset: Dataset, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that are or arrive in a folder, under the dataset's declared schema."""
     return spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def replay(spark: SparkSession, dataset: Dataset, path: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream of about ``batches`` batches, or more if it is large, to backfill a streaming job.
 
     A file stream takes whole files, so a table with too few of them is first copied into more.
     """
@@ -25,4 +27,5 @@ def replay(spark: SparkSession, dataset: Dataset, path: str, batches: int = 3) -
         path = new_folder(spark, f"{dataset.name}-replay")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path, mode="append")
         table = spark.read.schema(dataset.schema).parquet(path)
-    return watch_folder(spark, dataset, path, max(1, round(len(table.inputFiles()) / batches)))
+    files_per_batch = max(1, round(len(table.inputFiles()) / batches))
+    return watch_folder(spark, dataset, path, min(files_per_batch, FILES_PER_BATCH))

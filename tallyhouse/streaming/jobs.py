@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.datasets import FEED_ACTIONS, MEASUREMENTS, MESSAGE_ACTIONS
 from tallyhouse.streaming import measurements, product
-from tallyhouse.streaming.inputs import watch_folder
+from tallyhouse.streaming.inputs import FILES_PER_BATCH, watch_folder
 
 STREAMS = {
     "hourly_feed_activity": (FEED_ACTIONS, product.start_hourly_feed_activity),
@@ -24,7 +24,7 @@ def run_stream(
     folder: str,
     every: str | None = None,
     lateness: str | None = None,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep one of the streaming tables current from the files that arrive in the folder ``events``.
 

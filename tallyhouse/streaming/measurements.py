@@ -9,7 +9,7 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.operators.cleaning import drop_hours, null_non_finite
 from tallyhouse.sources.datasets import MEASUREMENTS
 from tallyhouse.sources.workspace import new_folder
-from tallyhouse.streaming.inputs import replay
+from tallyhouse.streaming.inputs import replay, watch_folder
 from tallyhouse.streaming.upkeep import Upkeep, keep_current, running_metrics, start, thin_copies
 
 
@@ -28,7 +28,7 @@ def start_measurement_metrics(measurements: DataFrame, folder: str, every: str |
     if every is None:
         cleaning.awaitTermination()
 
-    stored = measurements.sparkSession.readStream.schema(cleaned.schema).parquet(f"{folder}/cleaned")
+    stored = watch_folder(measurements.sparkSession, MEASUREMENTS, f"{folder}/cleaned")
     daily = running_metrics(
         stored.withColumn("day", day_of("measured_at")),
         ["day"],

@@ -7,7 +7,6 @@ replays a stored dataset through one of them and returns the final table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, hour_start
 from tallyhouse.plans.product import metrics
@@ -81,5 +80,4 @@ def stream_hourly_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of users whose first day each day was, once the whole feed has streamed in."""
     feed = replay(spark, FEED_ACTIONS, FEED_ACTIONS.path(data_dir))
-    users = start_first_days(feed, new_folder(spark, "first-days")).wait().read(spark)
-    return users.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("new_users"))
+    return metrics.new_users(start_first_days(feed, new_folder(spark, "first-days")).wait().read(spark))

@@ -66,7 +66,7 @@ def test_the_business_report_has_a_table_per_metric_and_run_date(spark, awkward,
 
 def test_a_feed_stored_by_day_gives_the_same_brief_from_seven_folders(spark, awkward, tmp_path):
     events.run_feed_layout(spark, awkward.path("feed_actions"), f"{tmp_path}/feed")
-    by_day = Source(f"{tmp_path}/feed", "daily")
+    by_day = Source(f"{tmp_path}/feed/days", "daily")
     assert "PartitionFilters: [isnotnull(day" in physical_plan(reports.read_last_week(spark, by_day, REPORT_DATE))
     brief = reports.run_daily_brief(spark, by_day, f"{tmp_path}/brief", REPORT_DATE)
     assert_rows(brief, awkward.rows(sql_beside(reports.daily_brief_report).read_text()))
@@ -140,7 +140,7 @@ def test_weeks_can_be_named_by_their_monday(spark, awkward):
 
 @pytest.mark.parametrize(
     ("page", "positions"),
-    [({"first": 5}, slice(5)), ({"first": 4, "offset": 700}, slice(700, 704)), ({"last": 3}, slice(-3, None))],
+    [({"length": 5}, slice(5)), ({"length": 4, "offset": 700}, slice(700, 704)), ({"last": 3}, slice(-3, None))],
 )
 def test_pages_of_the_sorted_listing(spark, awkward, page, positions):
     listing = awkward.rows(f"{sql_beside(tails.retail_sorted_listing).read_text()} ORDER BY position_no")
@@ -162,8 +162,9 @@ def test_cleaning_reports_what_each_rule_did(spark, few_measurements, tmp_path):
 
 def test_enrichment_by_hour_from_a_json_export(spark, few_measurements, tmp_path):
     storage.run_json_export(spark, few_measurements, f"{tmp_path}/export")
+    exported = Source(f"{tmp_path}/export/records", "jsonl")
     for grain in ("day", "hour"):
-        rows = preparation.run_enrichment(spark, Source(f"{tmp_path}/export", "jsonl"), f"{tmp_path}/out", grain)
+        rows = preparation.run_enrichment(spark, exported, f"{tmp_path}/out", grain)
     assert rows.columns[-3:] == ["hour", "hour_mean", "hour_median"] and rows.count() == 6
     assert_rows(stored(tmp_path / "out/figures"), [(NOON, 5 / 3, 2.0), (NOON + timedelta(hours=1), 7.0, 7.0)])
     assert [row[2] for row in sorted(stored(tmp_path / "out/steps"))] == [9, 9, 7, 6]
@@ -173,7 +174,7 @@ def test_enrichment_by_hour_from_a_json_export(spark, few_measurements, tmp_path
 def test_an_export_is_cut_into_batches_and_replaced_on_a_rerun(spark, few_measurements, tmp_path):
     for records_per_file in (100, 4):
         storage.run_json_export(spark, few_measurements, f"{tmp_path}/export", records_per_file)
-    files = [path.read_text().splitlines() for path in (tmp_path / "export").glob("*.json")]
+    files = [path.read_text().splitlines() for path in (tmp_path / "export/records").glob("*.json")]
     assert sorted(map(len, files)) == [1, 4, 4]
     assert all(list(json.loads(line)) == ["numeric", "date", "string"] for lines in files for line in lines)
 
@@ -181,9 +182,9 @@ def test_an_export_is_cut_into_batches_and_replaced_on_a_rerun(spark, few_measur
 def test_the_day_layout_is_lossless_sorted_and_prunable(spark, awkward, tmp_path):
     for _ in range(2):
         storage.run_day_layout(spark, awkward.path("measurements"), str(tmp_path))
-    laid_out = spark.read.parquet(str(tmp_path))
+    laid_out = spark.read.parquet(f"{tmp_path}/days")
     assert_rows(laid_out.drop("day"), awkward.rows("FROM measurements"))
-    for path in tmp_path.glob("day=2*/*.parquet"):
+    for path in tmp_path.glob("days/day=2*/*.parquet"):
         times = pq.ParquetFile(path).read()["measured_at"].to_pylist()
         assert times == sorted(times) and {f"day={time.date()}" for time in times} == {path.parent.name}
     assert "PartitionFilters: [isnotnull(day" in physical_plan(laid_out.where("day = '2023-03-11'"))
