@@ -6,13 +6,15 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import parallelism
 from tallyhouse.sources.workspace import Snapshot, snapshot
 
 MAX_SALTS = 1000
+# Marks the right side's key columns while two tables are joined.
+RIGHT = "_right_"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,9 +30,7 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other, as they do in ``groupBy``."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return _join(left, right, keys, _matches(keys), how)
 
 
 def attach(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,7 +45,7 @@ def attach(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], h
     if not isinstance(lookup, Snapshot):
         lookup = snapshot(lookup)
     if lookup.size_bytes <= broadcast_threshold(rows.sparkSession):
-        return join_on(rows, F.broadcast(lookup.frame), keys, how)
+        return _broadcast_join(rows, lookup.frame, keys, how)
     return _salted_join(rows, lookup.frame, keys, how)
 
 
@@ -56,16 +56,40 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
 
 
+def _matches(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(RIGHT + key)) for key in keys]
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: Column | list[Column], how: str) -> DataFrame:
+    aliases = {key: RIGHT + key for key in keys}
+    return left.join(right.withColumnsRenamed(aliases), on, how).drop(*aliases.values())
+
+
 def _attach_constants(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
     found = lookup.first()
     constants = {f.name: F.lit(found[f.name] if found else None).cast(f.dataType) for f in lookup.schema}
     return (rows if found or how == "left" else rows.limit(0)).withColumns(constants)
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> Column:
+    """A hash of the key columns, taken under the rows' types so that both sides of a join agree on it."""
+    return F.xxhash64(*[F.col(prefix + key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on the keys' hash and then confirm the keys themselves.
+
+    An executor's tasks probe a broadcast table many times faster by one long than by any other key. The
+    confirmation is wrapped in ``least``, as plain equalities would be made part of that key.
+    """
+    same_hash = _key_hash(rows, keys) == _key_hash(rows, keys, RIGHT)
+    return _join(rows, F.broadcast(lookup), keys, same_hash & F.least(F.lit(True), *_matches(keys)), how)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each of the k most frequent keys over k tasks; any other key holds under 1/k of the rows."""
     salts = min(parallelism(rows.sparkSession), MAX_SALTS)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash = _key_hash(rows, keys)
     frequent = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count"), "key").limit(salts)
     is_hot = key_hash.isin([row.key for row in frequent.collect()])
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))

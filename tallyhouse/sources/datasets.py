@@ -42,17 +42,17 @@ class Source:
 
     def read(self, spark: SparkSession, schema: str | None = None, encoding: str = "UTF-8") -> DataFrame:
         """Read the source, failing on malformed text. Without a ``schema`` the types are inferred."""
-        reader = spark.read.schema(schema) if schema else spark.read
         if self.format == "table":
-            return reader.options(**self.options).table(self.location)
+            return spark.read.options(**self.options).table(self.location)
+        if self.format not in TEXT_FORMATS:
+            return spark.read.options(**self.options).parquet(self.location)
         if self.format == "csv":
-            reader.format("csv").options(header=True, enforceSchema=False, escape='"', encoding=encoding)
-            reader.option("inferSchema", schema is None)
-        elif self.format in TEXT_FORMATS:
-            reader.format("json").options(multiLine=self.format == "json", timestampNTZFormat=JSON_TIME_FORMAT)
+            reader = spark.read.format("csv").options(header=True, enforceSchema=False, inferSchema=True)
+            reader = reader.options(escape='"', encoding=encoding)
         else:
-            reader.format("parquet")
-        return reader.options(mode="FAILFAST").options(**self.options).load(self.location)
+            reader = spark.read.format("json").options(multiLine=self.format == "json")
+            reader = reader.options(timestampNTZFormat=JSON_TIME_FORMAT)
+        return reader.options(mode="FAILFAST").options(**self.options).load(self.location, schema=schema)
 
 
 @dataclass(frozen=True)

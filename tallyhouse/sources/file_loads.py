@@ -24,7 +24,7 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.workspace import snapshot
 from tallyhouse.sources.writers import literal_table, read_stored, replace_partitions, replace_table
 
-PIECES = "file_id bigint, value string, block_start bigint, serial bigint"
+PIECES = "file_id bigint, file_name string, value string, block_start bigint, serial bigint"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,8 @@ def unpack_files(archive: DataFrame, landing: str) -> int:
     """Write each row of a table of ``file_id``, ``file_name`` and ``file_body`` as a file; returns how many.
 
     Spark's writers cannot name their files, so tasks write through Arrow's file systems. A file appears only
-    when it is whole, and a task that is rerun writes the same files again.
+    when it is whole, and a task that is rerun writes the same files again. An empty body becomes one line feed,
+    so that it counts as having arrived.
     """
     target = re.sub(r"^s3[an]:", "s3:", folders.create(archive.sparkSession, landing))
 
@@ -72,6 +73,7 @@ def read_pieces(spark: SparkSession, landing: str, file_format: FileFormat, firs
     pieces = spark.read.format("text").options(**file_format.reader_options).load(landing)
     return pieces.where(_file_id().between(first, last)).select(
         _file_id().alias("file_id"),
+        "_metadata.file_name",
         "value",
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -80,22 +82,28 @@ def read_pieces(spark: SparkSession, landing: str, file_format: FileFormat, firs
 
 def load_new_files(spark: SparkSession, landing: str, folder: str, file_format: FileFormat) -> DataFrame:
     """Load the files that no earlier load took, and return the stored records of all loads."""
-    load_no = folders.count_matches(spark, f"{folder}/ledger/load_no=*/_complete")
-    ledger = read_stored(spark, f"{folder}/ledger", StructType.fromDDL("file_id bigint, load_no int"))
-    loaded = ledger.where(F.col("load_no") < load_no).select("file_id")
-    landed = spark.read.format("binaryFile").load(landing).select(_file_id().alias("file_id"))
-    new = snapshot(landed.subtract(loaded), first=F.min("file_id"), last=F.max("file_id"))
+    ledger = f"{folder}/ledger"
+    load_no = folders.count_matches(spark, f"{ledger}/load_no=*/_complete")
+    new = snapshot(_waiting_files(spark, landing, ledger, load_no), first=F.min("file_id"), last=F.max("file_id"))
     if new.figures["first"] is not None:
         pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"])
-        records = file_format.parse(attach(pieces, new, ["file_id"], "left_semi"))
+        records = file_format.parse(attach(pieces, new, ["file_id", "file_name"], "left_semi"))
         outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")
         partitions = {"outcome": outcome, "load_no": F.lit(load_no)}
         replace_partitions(records.withColumns(partitions), f"{folder}/records", list(partitions))
-        replace_table(new.frame, f"{folder}/ledger/load_no={load_no}")
-        folders.set_flag(spark, f"{folder}/ledger/load_no={load_no}/_complete", True)
+        replace_table(new.frame, f"{ledger}/load_no={load_no}")
+        folders.set_flag(spark, f"{ledger}/load_no={load_no}/_complete", True)
     return read_stored(spark, f"{folder}/records", file_format.parse(literal_table(spark, [], PIECES)).schema)
 
 
+def _waiting_files(spark: SparkSession, landing: str, ledger: str, load_no: int) -> DataFrame:
+    """One landed file for each id that no complete load has taken, found without opening any."""
+    listed = spark.read.format("binaryFile").load(landing).select(_file_id().alias("file_id"), "_metadata.file_name")
+    taken = read_stored(spark, ledger, StructType.fromDDL("file_id bigint, load_no int"))
+    landed = listed.groupBy("file_id").agg(F.min("file_name").alias("file_name"))
+    return landed.join(taken.where(F.col("load_no") < load_no), "file_id", "left_anti")
+
+
 def _file_id() -> Column:
     name = F.col("_metadata.file_name")
     misnamed = F.raise_error(F.concat(name, F.lit(" is not named <file id>_<any name>")))

@@ -13,6 +13,13 @@ from tallyhouse.session import build_session
 from tests import made_up
 from tests.support import Tables, refusing_plans_with, settings, write_tables
 
+LOCAL = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.log.level": "OFF",
+    "spark.ui.showConsoleProgress": "false",
+}
 # The made-up tables are read without broadcasts, so that every join takes its large-table path, and in a
 # zone whose daylight-saving gaps some of their times fall into.
 HOSTILE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/New_York"}
@@ -26,8 +33,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "OFF"}
-    session = build_session("tallyhouse-tests", "local[*]", {**local, "spark.ui.showConsoleProgress": "false"})
+    session = build_session("tallyhouse-tests", "local[*]", LOCAL)
     yield session
     session.stop()
 

@@ -116,6 +116,7 @@ def test_reruns_load_each_file_once(spark, tmp_path):
     deliver(tmp_path / "in", 5, till_export(2), name="sent again")
     deliver(tmp_path / "in", 1, till_export(1))
     deliver(tmp_path / "in", 9, till_export(3))
+    deliver(tmp_path / "in", 9, till_export(3), name="sent twice at once")
     assert_rows(load(), [(1, 2), (5, 3), (9, 4)])
 
     assert spark.read.parquet(f"{tmp_path}/out/records/outcome=accepted").where("quantity >= 0").count() == 6

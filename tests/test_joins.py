@@ -34,6 +34,13 @@ def test_every_strategy_gives_the_plain_join(spark, rows, lookup, threshold, how
         assert_rows(joined, expected)
 
 
+def test_keys_with_equal_hashes_are_told_apart(spark):
+    # Spark's hashes skip nulls, so these two keys collide.
+    keyed = literal_table(spark, [(1, None, "first"), (None, 1, "second")], "a int, b int, label string")
+    assert keyed.select(F.xxhash64("a", "b")).distinct().count() == 1
+    assert_rows(attach(keyed.drop("label"), keyed, ["a", "b"]), keyed)
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, rows, lookup):
     with settings(spark, {THRESHOLD: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = attach(rows, lookup, ["key"], "left").groupBy(F.spark_partition_id()).count()
