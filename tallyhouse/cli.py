@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin, get_type_hints
@@ -60,6 +61,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     function, output = options.pop("function"), options.pop("output")
     result = function(build_session(f"tallyhouse {function.__name__}"), **options)
     if output:

@@ -1 +1,6 @@
-"""Transformations from DataFrame to DataFrame that take column names and know no particular table."""
+"""Transformations from DataFrame to DataFrame that take column names and know no particular table.
+
+``by`` names the columns whose groups are treated separately, and null is a group like any other. Operators
+work with columns called ``n``, ``count`` and ``value`` and with names that begin with an underscore, so do not
+group by such columns.
+"""

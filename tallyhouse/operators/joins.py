@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.session import parallelism
 from tallyhouse.sources.workspace import Snapshot, snapshot
 
+log = logging.getLogger(__name__)
+
 MAX_SALTS = 1000
 # Marks the right side's key columns while two tables are joined.
 RIGHT = "_right_"
@@ -46,6 +49,7 @@ def attach(rows: DataFrame, lookup: DataFrame | Snapshot, keys: Sequence[str], h
         lookup = snapshot(lookup)
     if lookup.size_bytes <= broadcast_threshold(rows.sparkSession):
         return _broadcast_join(rows, lookup.frame, keys, how)
+    log.info("The figures per %s take %d bytes, too many to broadcast", ", ".join(keys), lookup.size_bytes)
     return _salted_join(rows, lookup.frame, keys, how)
 
 

@@ -25,8 +25,9 @@ REFRESH_TIMES = tuple(REPORT_TIME - timedelta(days) for days in (5, 2, 1, 0))
 
 
 def brief_message() -> Column:
-    """A row of daily KPIs as the text of the brief."""
-    rate = F.coalesce(F.bround("ctr", 5).cast("decimal(38,5)").cast("string"), F.lit("n/a"))
+    """A row of daily KPIs as the text of the brief. The rate is divided in decimals, so halves are exact."""
+    ratio = F.try_divide(F.col("likes").cast("decimal(19,0)"), F.col("views").cast("decimal(19,0)"))
+    rate = F.coalesce(F.bround(ratio, 5).cast("string"), F.lit("n/a"))
     counts = [F.format_number(name, 0) for name in ("views", "likes", "dau")]
     return F.format_string(BRIEF, F.col("day").cast("string"), *counts, rate)
 

@@ -8,6 +8,7 @@ was cut short is therefore repeated under the same number, which replaces whatev
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -24,6 +25,8 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.workspace import snapshot
 from tallyhouse.sources.writers import literal_table, read_stored, replace_partitions, replace_table
 
+log = logging.getLogger(__name__)
+
 PIECES = "file_id bigint, file_name string, value string, block_start bigint, serial bigint"
 
 
@@ -84,8 +87,10 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     """Load the files that no earlier load took, and return the stored records of all loads."""
     ledger = f"{folder}/ledger"
     load_no = folders.count_matches(spark, f"{ledger}/load_no=*/_complete")
-    new = snapshot(_waiting_files(spark, landing, ledger, load_no), first=F.min("file_id"), last=F.max("file_id"))
-    if new.figures["first"] is not None:
+    waiting = _waiting_files(spark, landing, ledger, load_no)
+    new = snapshot(waiting, files=F.count("*"), first=F.min("file_id"), last=F.max("file_id"))
+    log.info("%d new files in %s for load %d", new.figures["files"], landing, load_no)
+    if new.figures["files"]:
         pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"])
         records = file_format.parse(attach(pieces, new, ["file_id", "file_name"], "left_semi"))
         outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")

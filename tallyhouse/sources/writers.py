@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
@@ -15,6 +16,8 @@ from tallyhouse.functions.times import day_of
 from tallyhouse.session import parallelism, run_concurrently
 from tallyhouse.sources import folders
 
+log = logging.getLogger(__name__)
+
 JSON_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -36,6 +39,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Store a table in place of its previous version, and return it as stored."""
     writer = df.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    log.info("Stored %s", path)
     return read_stored(df.sparkSession, path, df.schema)
 
 
@@ -43,6 +47,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """Replace the partitions for which ``df`` has rows, leaving all others as they are."""
     writer = df.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    log.info("Replaced partitions of %s", path)
 
 
 def write_report(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

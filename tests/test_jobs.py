@@ -40,17 +40,19 @@ def test_the_brief_is_stored_per_date_and_replaced_on_a_rerun(spark, awkward, tm
         assert f"*{yesterday}*" in message and len(stored(tmp_path / f"as_of={as_of}" / "trend")) == 7
 
 
-@pytest.mark.parametrize(("ctr", "text"), [(1 / 64, "0.01562"), (3 / 64, "0.04688"), (0.0, "0.00000"), (None, "n/a")])
-def test_the_briefs_text(spark, ctr, text):
-    columns = "day date, views int, likes int, dau int, ctr double"
-    kpis = literal_table(spark, [(date(2025, 3, 1), 1_234_567, 999, 1000, ctr)], columns)
+@pytest.mark.parametrize(
+    ("views", "likes", "rate"),
+    [(6_400_000, 100_000, "0.01562"), (200_000, 3, "0.00002"), (200_000, 1, "0.00000"), (0, 999, "n/a")],
+)
+def test_the_briefs_text(spark, views, likes, rate):
+    kpis = literal_table(spark, [(date(2025, 3, 1), views, likes, 1000)], "day date, views int, likes int, dau int")
     assert kpis.select(reports.brief_message()).first()[0].split("\n") == [
         "METRICS FOR LAST DAY",
         "Key metrics for *2025-03-01*",
-        "Views - 1,234,567",
-        "Likes - 999",
+        f"Views - {views:,}",
+        f"Likes - {likes:,}",
         "DAU - 1,000",
-        f"CTR - {text}",
+        f"CTR - {rate}",
     ]
 
 

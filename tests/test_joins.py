@@ -16,7 +16,7 @@ THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 @pytest.fixture
 def rows(spark):
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 50 > 0, F.col("id") % 400)
-    return spark.range(6000).withColumn("key", key)
+    return spark.range(6000, numPartitions=4).withColumn("key", key)
 
 
 @pytest.fixture

@@ -85,7 +85,7 @@ def test_shapiro_wilk_matches_roystons_published_example(spark):
 
 
 def test_shapiro_wilk_p_values_of_normal_groups_are_uniform(spark):
-    groups = spark.range(40_000).select((F.col("id") % 400).alias("g"), F.randn(3).alias("x"))
+    groups = spark.range(40_000, numPartitions=4).select((F.col("id") % 400).alias("g"), F.randn(3).alias("x"))
     p_values = shapiro_screen(groups, "x", ["g"], size=60).toPandas().p_value
     assert len(p_values) == 400 and largest_gap(p_values, np.linspace(0, 1, 1001)) < 0.1
 
