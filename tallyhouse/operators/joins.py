@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.salting import with_row_salt
 from tallyhouse.session import parallelism
 from tallyhouse.sources.workspace import Snapshot, snapshot
 
@@ -96,8 +97,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     key_hash = _key_hash(rows, keys)
     frequent = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count"), "key").limit(salts)
     is_hot = key_hash.isin([row.key for row in frequent.collect()])
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    own_salt = F.when(is_hot, F.pmod(F.hash("_salt"), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
+    salted = with_row_salt(rows, "_salt").withColumn("_salt", own_salt)
     replicated = lookup.withColumn("_salt", F.explode(every_salt)).hint("merge")
     return join_on(salted, replicated, [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranks import with_rank_ranges
+from tallyhouse.operators.salting import even_ranges
 from tallyhouse.session import parallelism
 from tallyhouse.sources.workspace import stage
 
@@ -45,13 +46,10 @@ def number_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows with their ``position_no`` in an order, from 1 and without gaps.
 
     Each task sorts and numbers one range of the rows, and the ranges' sizes then shift these numbers into
-    place. Tied rows are spread by the partition they came from, so many copies of a row span many tasks.
+    place. Many copies of a row span many tasks.
     """
-    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        parallelism(df.sparkSession), *order, "_origin"
-    )
     serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    placed = stage(ranged.sortWithinPartitions(*order).drop("_origin").withColumns(serials), "sorted")
+    placed = stage(even_ranges(df, *order).sortWithinPartitions(*order).withColumns(serials), "sorted")
     sizes = placed.groupBy("_range").agg(F.count("*").alias("count"), F.min("_serial").alias("_first_serial"))
     shift = (F.col("first_rank") - F.col("_first_serial")).alias("_shift")
     shifted = attach(placed, with_rank_ranges(sizes, [], ["_range"]).select("_range", shift), ["_range"])

@@ -66,12 +66,15 @@ class Position:
         return Position(self.steps, self.scale, F.max(self.n)).interpolate(F.min(neighbour), F.max(neighbour))
 
 
-def quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def quantiles(
+    df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = (), many_groups: bool = False
+) -> DataFrame:
     """Per group with values: their number ``n`` and one column for each named probability."""
     positions = {name: Position.at(p, F.col("n")) for name, p in probabilities.items()}
     wanted = reduce(operator.or_, [position.touches_run for position in positions.values()])
     columns = [position.from_runs().alias(name) for name, position in positions.items()]
-    return rank_runs(df, value, by, wanted).groupBy(*by).agg(F.zeroifnull(F.max("n")).alias("n"), *columns)
+    runs = rank_runs(df, value, by, wanted, many_groups)
+    return runs.groupBy(*by).agg(F.zeroifnull(F.max("n")).alias("n"), *columns)
 
 
 def per_mille_quantiles(df: DataFrame, value: str, per_mille: Column, by: Sequence[str] = ()) -> DataFrame:

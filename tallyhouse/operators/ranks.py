@@ -22,28 +22,34 @@ from tallyhouse.sources.workspace import Snapshot, snapshot
 # Each pass uses cells of relative width 2**-bits. All doubles together fill three million cells in the first
 # pass, a cell splits into 8,192 in the next, and the narrowest holds about 130,000 different doubles.
 CELL_BITS = (10, 23, 36)
+# With thousands of groups a task sees few rows of each, and only wider cells let it combine them.
+MANY_GROUPS_CELL_BITS = (6, 16, 26, 36)
 # A cell with no more rows than this is sorted by one task instead of being split again.
 SORTED_CELL_ROWS = 2_000_000
 # No positive double has a natural logarithm below minus this.
 LOG_OFFSET = 750
 
 
-def rank_runs(df: DataFrame, value: str, by: Sequence[str] = (), wanted: Column | None = None) -> DataFrame:
+def rank_runs(
+    df: DataFrame, value: str, by: Sequence[str] = (), wanted: Column | None = None, many_groups: bool = False
+) -> DataFrame:
     """One row per distinct finite value of each group: ``value``, ``first_rank``, ``last_rank`` and ``n``.
 
     Ranks count from 1 in ascending order, tied rows take consecutive ranks, and ``n`` is the group's size.
     ``wanted`` is a condition on those ranks, ``n`` and the ``by`` columns that keeps only some runs. It
     must hold for every range of ranks that contains a range for which it holds. ``df`` is read once per
     pass, so checkpoint it first if it is costly or could come out differently each time.
+    ``many_groups`` makes the first shuffle much smaller for thousands of groups, at the risk of one more pass.
     """
     wanted = F.lit(True) if wanted is None else wanted
+    cell_bits = MANY_GROUPS_CELL_BITS if many_groups else CELL_BITS
     x = F.col("value")
     values = df.where(is_finite(value)).select(*by, F.col(value).alias("value"))
     mixed = x < F.col("_highest")
 
-    cells = with_rank_ranges(_count_cells(values, by, _cell(x, CELL_BITS[0])), by, ["_cell"]).where(wanted)
+    cells = with_rank_ranges(_count_cells(values, by, _cell(x, cell_bits[0])), by, ["_cell"]).where(wanted)
     settled = []
-    for bits, finer_bits in pairwise((*CELL_BITS, None)):
+    for bits, finer_bits in pairwise((*cell_bits, None)):
         kept = snapshot(
             cells,
             largest=F.max(F.when(mixed, F.col("count"))),

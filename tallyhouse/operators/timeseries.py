@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import with_range_pieces
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.reshaping import stack_columns
+from tallyhouse.operators.salting import with_row_salt
 from tallyhouse.sources.workspace import snapshot
 
 
@@ -26,7 +27,7 @@ def resample(df: DataFrame, time: str, grain: str, measures: Mapping[str, Column
 def period_medians(df: DataFrame, time: str, value: str, grain: str) -> DataFrame:
     """The exact ``median`` of the finite values of each ``period``, however many rows a period holds."""
     timed = df.where(F.col(time).isNotNull()).select(period_start(time, grain).alias("period"), value)
-    return quantiles(timed, value, {"median": 0.5}, ["period"]).drop("n")
+    return quantiles(timed, value, {"median": 0.5}, ["period"], many_groups=True).drop("n")
 
 
 def latest_periods(df: DataFrame, time: str, grain: str, periods: int) -> DataFrame:
@@ -100,7 +101,7 @@ def rolling_time_mean(df: DataFrame, time: str, value: str, span: timedelta = ti
     arriving, expiring = F.when(~expires, F.col(value)), F.when(expires, F.col(value))
 
     # A piece that is a single instant needs no window, so its rows may go to any task.
-    spread = F.when(F.col("_instant"), F.hash(F.spark_partition_id(), value))
+    spread = F.when(F.col("_instant"), F.col("_spread"))
     placed = attach(events, _carried_totals(events, arriving, expiring), ["_frame", "piece"])
     piece = Window.partitionBy("_frame", "piece", "_spread")
     up_to = piece.orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -111,7 +112,7 @@ def rolling_time_mean(df: DataFrame, time: str, value: str, span: timedelta = ti
         return F.col(name) + F.when(F.col("_instant"), 0).otherwise(nearby)
 
     totals = {"span_count": alive("_count", F.count), "_span_sum": alive("_sum", F.sum)}
-    rolled = placed.withColumn("_spread", spread).withColumns(totals).where(~expires)
+    rolled = with_row_salt(placed, "_spread").withColumn("_spread", spread).withColumns(totals).where(~expires)
     return rolled.select(
         *df.columns, "span_count", (F.col("_span_sum") / F.col("span_count")).alias("rolling_mean")
     )

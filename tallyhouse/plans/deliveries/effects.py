@@ -22,15 +22,25 @@ from tallyhouse.sources.workspace import new_folder
 from tallyhouse.sources.writers import write_report
 
 
-def run_delivery_test(spark: SparkSession, source: Source | str, folder: str, seed: int = 0) -> DataFrame:
+def run_delivery_test(
+    spark: SparkSession,
+    source: Source | str,
+    folder: str,
+    seed: int = 0,
+    replicates: int = 1000,
+    draws: int = 10_000,
+    alpha: float = 0.05,
+) -> DataFrame:
     """Decide whether the test arm's 90th percentile of delivery time differs from the control arm's.
 
-    The interval comes from 1,000 resamples of 10,000 orders per arm. Stores the ``nulls`` per column, the
-    rows used and left out (``usage``), the ``arms``' sizes and deviations, the orders of the ``districts`` and
-    the ``verdict``, and returns the verdict.
+    The interval comes from ``replicates`` resamples of ``draws`` orders per arm. Stores the ``nulls`` per column,
+    the rows used and left out (``usage``), the ``arms``' sizes and deviations, the orders of the ``districts``
+    and the ``verdict``, and returns the verdict.
     """
     deliveries = DELIVERIES.read(spark, source)
-    verdict = quantile_ab_test(with_arms(deliveries), TIME, "arm", CONTROL, TEST, seed=seed)
+    verdict = quantile_ab_test(
+        with_arms(deliveries), TIME, "arm", CONTROL, TEST, replicates=replicates, draws=draws, alpha=alpha, seed=seed
+    )
     usage = F.when(~in_an_arm(), "no_arm").when(finite_or_null(TIME).isNull(), "no_time").otherwise("used")
     tables = {
         "verdict": verdict.withColumnsRenamed({"quantile_control": "p90_control", "quantile_test": "p90_test"}),

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,20 +28,23 @@ from tallyhouse.sources.writers import literal_table, read_stored, replace_parti
 
 log = logging.getLogger(__name__)
 
-PIECES = "file_id bigint, file_name string, value string, block_start bigint, serial bigint"
+PIECES = "file_id bigint, content binary"
+# Small files are gathered into tasks of this size, so that they do not become as many small Parquet files.
+BYTES_PER_TASK = 512 * 2**20
 
 
 @dataclass(frozen=True)
 class FileFormat:
     """How Spark's text reader cuts a file into pieces, and how those pieces become records.
 
-    ``parse`` takes the columns of :func:`read_pieces` and keeps ``file_id``. ``accepted`` is the SQL
-    condition that separates good records from bad.
+    ``parse`` takes the columns ``file_id`` and ``content`` (a piece's bytes) and keeps ``file_id``. ``accepted``
+    is the SQL condition that separates good records from bad.
     """
 
     reader_options: Mapping[str, str]
     parse: Callable[[DataFrame], DataFrame]
     accepted: str
+    has_header: bool = False
 
 
 def unpack_files(archive: DataFrame, landing: str) -> int:
@@ -69,18 +73,15 @@ def unpack_files(archive: DataFrame, landing: str) -> int:
 
 
 def read_pieces(spark: SparkSession, landing: str, file_format: FileFormat, first: int, last: int) -> DataFrame:
-    """The undecoded pieces of the files with ids from ``first`` to ``last``; other files are not opened.
-
-    A large file may be read in blocks by many tasks. ``serial`` rises with a piece's place in its block.
-    """
+    """The pieces, without headers, of the files with ids from ``first`` to ``last``. No other file is opened."""
     pieces = spark.read.format("text").options(**file_format.reader_options).load(landing)
-    return pieces.where(_file_id().between(first, last)).select(
+    pieces = pieces.where(_file_id().between(first, last)).select(
         _file_id().alias("file_id"),
+        F.col("value").cast("binary").alias("content"),
         "_metadata.file_name",
-        "value",
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("serial"),
+        "_metadata.file_block_start",
     )
+    return _drop_headers(pieces) if file_format.has_header else pieces
 
 
 def load_new_files(spark: SparkSession, landing: str, folder: str, file_format: FileFormat) -> DataFrame:
@@ -88,10 +89,11 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     ledger = f"{folder}/ledger"
     load_no = folders.count_matches(spark, f"{ledger}/load_no=*/_complete")
     waiting = _waiting_files(spark, landing, ledger, load_no)
-    new = snapshot(waiting, files=F.count("*"), first=F.min("file_id"), last=F.max("file_id"))
+    new = snapshot(waiting, files=F.count("*"), size=F.sum("length"), first=F.min("file_id"), last=F.max("file_id"))
     log.info("%d new files in %s for load %d", new.figures["files"], landing, load_no)
     if new.figures["files"]:
-        pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"])
+        tasks = max(spark.sparkContext.defaultParallelism, new.figures["size"] // BYTES_PER_TASK)
+        pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"]).coalesce(tasks)
         records = file_format.parse(attach(pieces, new, ["file_id", "file_name"], "left_semi"))
         outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")
         partitions = {"outcome": outcome, "load_no": F.lit(load_no)}
@@ -103,12 +105,27 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
 
 def _waiting_files(spark: SparkSession, landing: str, ledger: str, load_no: int) -> DataFrame:
     """One landed file for each id that no complete load has taken, found without opening any."""
-    listed = spark.read.format("binaryFile").load(landing).select(_file_id().alias("file_id"), "_metadata.file_name")
+    listed = spark.read.format("binaryFile").load(landing)
+    files = listed.select(_file_id().alias("file_id"), F.struct("_metadata.file_name", "length").alias("file"))
+    landed = files.groupBy("file_id").agg(F.min("file").alias("file")).select("file_id", "file.*")
     taken = read_stored(spark, ledger, StructType.fromDDL("file_id bigint, load_no int"))
-    landed = listed.groupBy("file_id").agg(F.min("file_name").alias("file_name"))
     return landed.join(taken.where(F.col("load_no") < load_no), "file_id", "left_anti")
 
 
+def _drop_headers(pieces: DataFrame) -> DataFrame:
+    """Drop the piece with which a task starts on a file's first block. A large file has many blocks."""
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_seen = pa.array([""])
+        for batch in batches:
+            opened = pc.if_else(pc.equal(batch["file_block_start"], 0), batch["file_name"], "")
+            before = pa.concat_arrays([last_seen.cast(opened.type), opened[:-1]])
+            last_seen = opened[-1:]
+            yield batch.filter(pc.or_(pc.equal(opened, before), pc.equal(opened, "")))
+
+    return pieces.mapInArrow(drop, pieces.schema.simpleString())
+
+
 def _file_id() -> Column:
     name = F.col("_metadata.file_name")
     misnamed = F.raise_error(F.concat(name, F.lit(" is not named <file id>_<any name>")))

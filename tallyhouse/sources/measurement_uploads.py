@@ -56,7 +56,7 @@ def _parse_arrays(files: DataFrame) -> DataFrame:
     ``from_json`` stops after the first value and takes a lone object for an array. The body is therefore
     parsed inside an envelope, followed by a checksum that is reached only if nothing else follows the array.
     """
-    body, parts = F.col("value"), F.col("envelope.parts")
+    body, parts = F.col("content").cast("string"), F.col("envelope.parts")
     checksum = F.xxhash64(body)
     wrapped = F.concat(F.lit('{"parts":['), body, F.lit(',[{"numeric":'), checksum.cast("string"), F.lit("}]]}"))
     parsed = files.select(

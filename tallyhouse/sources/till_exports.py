@@ -9,7 +9,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_slashed_time
@@ -33,15 +33,13 @@ NUMBER_SHAPES = {"bigint": r"\A[+-]?\d+\z", "decimal(18,2)": r"\A[+-]?(?:\d++\.?
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """One record per line, other than each file's first line and empty lines.
+    """One record per line that is not empty.
 
     A line is rejected if its quoting is broken, if it has not exactly eight fields, or if a number or time
     is present but not valid. Its fields are then null and ``raw_line`` keeps its text. Empty fields are null.
     """
     line, fields, accepted = F.col("line"), F.col("fields"), F.col("accepted")
-    split = _decode_data_lines(lines).withColumn(
-        "fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(NEXT_FIELD))
-    )
+    split = _decode(lines).withColumn("fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(NEXT_FIELD)))
     texts = split.select(
         "file_id",
         line,
@@ -58,13 +56,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _decode_data_lines(lines: DataFrame) -> DataFrame:
-    """Headers are found per block of a file, so no window outgrows what one task has read."""
-    block = Window.partitionBy("file_id", "block_start").orderBy("serial")
-    numbered = lines.withColumn("line_no", F.row_number().over(block))
-    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), RETAIL_LINES.encoding), r"\r\z", "")
-    is_header = (F.col("block_start") == 0) & (F.col("line_no") == 1)
-    return numbered.where(~is_header & ~F.col("value").isin("", "\r")).select("file_id", text.alias("line"))
+def _decode(lines: DataFrame) -> DataFrame:
+    """The lines that are not empty, as text without the carriage return of a CRLF ending."""
+    text = F.regexp_replace(F.decode("content", RETAIL_LINES.encoding), r"\r\z", "")
+    return lines.where(~F.col("content").isin(b"", b"\r")).select("file_id", text.alias("line"))
 
 
 def _unquote(field: Column) -> Column:
@@ -78,4 +73,4 @@ def _typed(text: Column, kind: str) -> Column:
     return parse_slashed_time(text) if kind == "timestamp_ntz" else text
 
 
-TILL_EXPORT = FileFormat({"lineSep": "\n"}, parse_lines, accepted="accepted")
+TILL_EXPORT = FileFormat({"lineSep": "\n"}, parse_lines, accepted="accepted", has_header=True)

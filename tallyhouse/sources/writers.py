@@ -8,12 +8,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import day_of
-from tallyhouse.session import parallelism, run_concurrently
+from tallyhouse.operators.salting import even_ranges
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources import folders
 
 log = logging.getLogger(__name__)
@@ -60,11 +60,9 @@ def write_report(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
 def write_by_day(df: DataFrame, time: str, path: str) -> DataFrame:
     """Store rows in one folder per day, each file in time order, and return them as stored.
 
-    Tasks get equal ranges of time rather than whole days, so a busy day is written by many tasks. Rows
-    tied at one instant, or without a time, are spread by the partition they came from.
+    Tasks get equal ranges of rows rather than whole days, so a busy day or instant is written by many tasks.
     """
-    placed = df.withColumns({"day": day_of(time), "_origin": F.spark_partition_id()})
-    ranged = placed.repartitionByRange(parallelism(df.sparkSession), time, "_origin").drop("_origin")
+    ranged = even_ranges(df, time).withColumn("day", day_of(time))
     return replace_table(ranged.sortWithinPartitions("day", time), path, ["day"])
 
 

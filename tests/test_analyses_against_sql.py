@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 import tallyhouse
 from tallyhouse import catalog
@@ -17,7 +18,7 @@ STATED = {name: analysis for name, analysis in catalog.analyses().items() if sql
 def test_analysis_matches_its_sql(spark, tables, name):
     expected = tables.query(sql_beside(STATED[name]).read_text(encoding="utf-8"))
     actual = STATED[name](spark, tables.folder)
-    assert actual.columns == expected.column_names
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_rows(actual, expected)
 
 

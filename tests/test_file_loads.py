@@ -100,9 +100,10 @@ def test_measurement_json_ingest(spark, tables):
 
 def test_a_large_export_is_read_in_blocks_and_loses_only_its_header(spark, tmp_path):
     deliver(tmp_path / "in", 1, till_export(3000))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+    small = {"spark.sql.files.maxPartitionBytes": "10000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with settings(spark, small):
         pieces = file_loads.read_pieces(spark, f"{tmp_path}/in", TILL_EXPORT, first=1, last=1)
-        assert pieces.select("block_start").distinct().count() > 10
+        assert pieces.select("file_block_start").distinct().count() > 10
         assert_rows(run_till_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), till_records(1, till_export(3000)))
 
 

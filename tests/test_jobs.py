@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -239,6 +241,11 @@ def test_the_command_line_runs_jobs_and_analyses(spark, awkward, tmp_path, capsy
     assert sorted(row[0] for row in stored(tmp_path / "bands")) == [5, 50]
 
 
+def test_the_catalog_documents_every_job_and_analysis():
+    documented = re.findall(r"(?m)^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "catalog.md").read_text())
+    assert sorted(documented) == sorted([*catalog.jobs(), *catalog.analyses()])
+
+
 def test_every_command_has_help(capsys):
     parser = cli.build_parser()
     for arguments in ([], *[[name] for name in (*catalog.jobs(), *catalog.analyses())]):

@@ -43,7 +43,7 @@ def test_keys_with_equal_hashes_are_told_apart(spark):
 
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, rows, lookup):
     with settings(spark, {THRESHOLD: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = attach(rows, lookup, ["key"], "left").groupBy(F.spark_partition_id()).count()
+        tasks = attach(rows.select("key").coalesce(2), lookup, ["key"], "left").groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count")).first()[0] < 6000 / 5
 
 

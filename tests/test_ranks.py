@@ -50,10 +50,11 @@ def test_runs_hold_the_ranks_of_a_full_sort(values):
 
 
 @pytest.mark.usefixtures("cell_limit")
-def test_quantiles_match_numpy(values):
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_quantiles_match_numpy(values, many_groups):
     shares = {"least": 0.0, "low": 0.025, "third": 1 / 3, "median": 0.5, "high": 0.99, "most": 1.0}
     expected = [(name, len(x), *np.quantile(x, list(shares.values())).tolist()) for name, x in COLUMNS.items()]
-    assert_rows(quantiles(values, "x", shares, ["name"]), expected, rel=1e-13, tolerance=1e-300)
+    assert_rows(quantiles(values, "x", shares, ["name"], many_groups), expected, rel=1e-13, tolerance=1e-300)
 
 
 @search_settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -85,7 +86,7 @@ def test_a_probability_above_one_is_refused(values):
 
 
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark):
-    rows = spark.range(0, 9000, 1, 12).select(F.when(F.col("id") % 3 > 0, 4500).otherwise(F.col("id")).alias("x"))
+    rows = spark.range(0, 9000, 1, 1).select(F.when(F.col("id") % 3 > 0, 4500).otherwise(F.col("id")).alias("x"))
     numbered = number_rows(rows, [F.asc("x")])
     assert_rows(numbered, enumerate(sorted(x for (x,) in as_tuples(rows)), start=1))
     assert max(spark.read.parquet(file).count() for file in numbered.inputFiles()) < 9000 / 4

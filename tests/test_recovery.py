@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import catalog
+from tallyhouse.operators.salting import with_row_salt
+from tallyhouse.sources.writers import literal_table
 from tests.support import assert_rows
 
 
@@ -16,6 +18,13 @@ def lose_executor_data(spark) -> None:
         cached.unpersist(True)
 
 
+def test_salts_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = [(number % 7,) for number in range(100)]
+    first, second = (with_row_salt(literal_table(spark, order, "x int"), "salt") for order in (rows, rows[::-1]))
+    assert first.select("salt").distinct().count() == len(rows)
+    assert_rows(first.repartition("salt"), second.repartition("salt"))
+
+
 @pytest.mark.parametrize(
     "name",
     [

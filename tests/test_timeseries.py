@@ -35,7 +35,7 @@ def test_a_huge_value_leaves_no_trace_once_it_has_expired(spark):
 def test_a_burst_with_half_of_the_rows_is_shared_between_tasks(spark, burst):
     micros = f"if(id % 2 = 0, {burst}, id * 100000000)"
     time = f"TIMESTAMP_NTZ '2023-01-01 00:00:00' + INTERVAL '0.000001' SECOND * {micros} AS time"
-    rows = spark.range(20_000, numPartitions=4).selectExpr(time, "sin(id) AS x")
+    rows = spark.range(20_000, numPartitions=2).selectExpr(time, "1D AS x")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rolled = rolling_time_mean(rows, "time", "x")
         tasks = rolled.groupBy(F.spark_partition_id()).agg(F.count("rolling_mean").alias("rows"))
@@ -53,9 +53,9 @@ def test_a_trailing_mean_waits_for_a_full_window(spark):
     assert_rows(means, [(10, None), (20, None), (30, None), (40, 25.0), (50, 35.0)])
 
 
-def test_each_series_is_judged_by_its_own_past(spark):
+def test_each_series_is_compared_with_its_own_past(spark):
     series = {"steady": [0.1] * 4, "rises": [0.1, 0.2, 0.3, 0.4], "falls": [0.1, 0.2, 0.3, 0.0], "short": [0.1, 9.0]}
     rows = [(name, step, x) for name, values in series.items() for step, x in enumerate(values)]
     alerts = baseline_alerts(literal_table(spark, rows, "name string, step int, x double"), "x", "step", ["name"], 3)
-    judged = alerts.where("alert IS NOT NULL").select("name", "step", "alert")
-    assert_rows(judged, [("steady", 3, "none"), ("rises", 3, "high"), ("falls", 3, "low")])
+    rated = alerts.where("alert IS NOT NULL").select("name", "step", "alert")
+    assert_rows(rated, [("steady", 3, "none"), ("rises", 3, "high"), ("falls", 3, "low")])
