@@ -1,8 +1,8 @@
 """Product, retail and experiment analytics on Apache Spark.
 
-``functions`` holds Column expressions, ``operators`` holds DataFrame transformations that know no
-particular table, ``sources`` reads and writes data, ``plans`` composes all three into the reports and
-jobs of each subject area, and ``streaming`` keeps the recurring metrics current as events arrive.
+Each package builds only on those before it: ``functions`` (Column expressions), ``runtime`` (the session and
+intermediate results), ``operators`` (transformations that know no particular table), ``sources`` (reading and
+writing), ``plans`` (the reports and jobs of each subject area) and ``streaming`` (metrics kept current).
 """
 
 __version__ = "0.1.0"

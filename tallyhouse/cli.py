@@ -10,7 +10,7 @@ from datetime import date, datetime
 from typing import get_args, get_origin, get_type_hints
 
 from tallyhouse import catalog
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.datasets import FORMATS, Source
 from tallyhouse.sources.warehouse import Connection
 

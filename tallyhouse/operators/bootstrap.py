@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.randomness import adjacent_uniform_order_statistics, keyed_seed
 from tallyhouse.operators.quantiles import Position
 from tallyhouse.operators.ranks import index_runs, look_up_ranks, rank_runs
-from tallyhouse.session import parallelism
+from tallyhouse.runtime.session import parallelism
 
 # Only values near the quantile are ranked. By the Dvoretzky-Kiefer-Wolfowitz inequality, the quantile of m
 # draws strays further than this many times n / sqrt(m) ranks with a probability below 1e-21.

@@ -23,7 +23,7 @@ from tallyhouse.functions.randomness import md5_bucket
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.reshaping import stack_columns
-from tallyhouse.sources.workspace import Snapshot, checkpoint, snapshot
+from tallyhouse.runtime.workspace import Snapshot, checkpoint, snapshot
 
 # Tukey's test reports every pair of groups. More groups than this mean that a wrong column was chosen.
 MAX_COMPARED_GROUPS = 10_000

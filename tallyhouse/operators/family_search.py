@@ -23,7 +23,7 @@ from tallyhouse.functions.numeric import is_finite
 from tallyhouse.operators.histograms import bin_index
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import with_range_pieces
-from tallyhouse.sources.workspace import snapshot
+from tallyhouse.runtime.workspace import snapshot
 
 # Tasks receive this module's helpers with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.salting import with_row_salt
-from tallyhouse.session import parallelism
-from tallyhouse.sources.workspace import Snapshot, snapshot
+from tallyhouse.runtime.session import parallelism
+from tallyhouse.runtime.workspace import Snapshot, snapshot
 
 log = logging.getLogger(__name__)
 

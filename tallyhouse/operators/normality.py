@@ -65,7 +65,7 @@ def geometric_qq(df: DataFrame, value: str, by: Sequence[str] = (), success: flo
         return trials + too_few.cast("int")
 
     position = Position(F.col("per_mille"), 1000, n)
-    return per_mille_quantiles(df, value, F.sequence(F.lit(0), F.lit(1000)), by).select(
+    return per_mille_quantiles(df, value, by=by).select(
         *by,
         "per_mille",
         F.col("quantile").alias("sample_quantile"),

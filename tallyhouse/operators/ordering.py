@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranks import with_rank_ranges
 from tallyhouse.operators.salting import even_ranges
-from tallyhouse.session import parallelism
-from tallyhouse.sources.workspace import stage
+from tallyhouse.runtime.session import parallelism
+from tallyhouse.runtime.workspace import stage
 
 PIECES_PER_TASK = 8
 MAX_PIECES = 16_384

@@ -77,13 +77,23 @@ def quantiles(
     return runs.groupBy(*by).agg(F.zeroifnull(F.max("n")).alias("n"), *columns)
 
 
-def per_mille_quantiles(df: DataFrame, value: str, per_mille: Column, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with values and entry of the array ``per_mille``, with ``quantile`` and ``n``."""
+def per_mille_quantiles(
+    df: DataFrame, value: str, per_mille: Sequence[int] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group with values and ``per_mille``, by default all from 0 to 1000: ``quantile`` and ``n``."""
 
     def position(steps: Column) -> Position:
         return Position(steps, 1000, F.col("n"))
 
-    touched = F.filter(per_mille, lambda steps: position(steps).touches_run)
+    def is_wanted(steps: Column) -> Column:
+        asked = F.lit(True) if per_mille is None else steps.isin(*per_mille)
+        return asked & position(steps).touches_run
+
+    # A run can hold only the few quantiles around its own ranks, so the others are never tried.
+    per_rank = 1000 / F.greatest(F.col("n") - 1, F.lit(1))
+    lowest = F.greatest(F.floor((F.col("first_rank") - 2) * per_rank), F.lit(0)).cast("int")
+    highest = F.least(F.ceil(F.col("last_rank") * per_rank), F.lit(1000)).cast("int")
+    touched = F.filter(F.sequence(lowest, highest), is_wanted)
     neighbours = rank_runs(df, value, by, F.size(touched) > 0).withColumn("per_mille", F.explode(touched))
     quantile = position(F.col("per_mille")).interpolate(F.min("value"), F.max("value"))
     found = neighbours.groupBy(*by, "per_mille", "n").agg(quantile.alias("quantile"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import is_finite
 from tallyhouse.operators.joins import attach, union_all
-from tallyhouse.session import parallelism
-from tallyhouse.sources.workspace import Snapshot, snapshot
+from tallyhouse.runtime.session import parallelism
+from tallyhouse.runtime.workspace import Snapshot, snapshot
 
 # Each pass uses cells of relative width 2**-bits. All doubles together fill three million cells in the first
 # pass, a cell splits into 8,192 in the next, and the narrowest holds about 130,000 different doubles.

@@ -14,7 +14,7 @@ from tallyhouse.operators.covariance import Moments, measure_moments
 from tallyhouse.operators.ordering import with_previous
 from tallyhouse.operators.ranks import rank_runs
 from tallyhouse.operators.regression import fit_ridge, unexplained_squares
-from tallyhouse.session import run_concurrently
+from tallyhouse.runtime.session import run_concurrently
 
 
 def residual_diagnostics(df: DataFrame, features: Sequence[str], label: str, key: str, suspect: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import parallelism
+from tallyhouse.runtime.session import parallelism
 
 
 def with_row_salt(df: DataFrame, name: str) -> DataFrame:

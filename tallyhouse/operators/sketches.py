@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import is_finite
 from tallyhouse.operators.reshaping import stack_columns
-from tallyhouse.session import parallelism
+from tallyhouse.runtime.session import parallelism
 
 # 2**15 registers give a standard error of 0.6%.
 HLL_BITS = 15

@@ -15,7 +15,7 @@ from tallyhouse.operators.ordering import with_range_pieces
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.reshaping import stack_columns
 from tallyhouse.operators.salting import with_row_salt
-from tallyhouse.sources.workspace import snapshot
+from tallyhouse.runtime.workspace import snapshot
 
 
 def resample(df: DataFrame, time: str, grain: str, measures: Mapping[str, Column]) -> DataFrame:

@@ -10,8 +10,8 @@ from tallyhouse.functions.text import first_word, map_values
 from tallyhouse.operators.cleaning import drop_empty_rows, has_all
 from tallyhouse.operators.features import FeatureEncoder
 from tallyhouse.operators.sampling import train_test_split
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import CARS, Source
-from tallyhouse.sources.workspace import new_folder
 from tallyhouse.sources.writers import write_report
 
 KEY, PRICE = "car_id", "price"

@@ -14,9 +14,10 @@ from tallyhouse.operators.features import FeatureEncoder
 from tallyhouse.operators.regression import LinearModel, fit_ridge, labelled_moments
 from tallyhouse.operators.residuals import residual_diagnostics
 from tallyhouse.plans.cars.records import KEY, MEASURES, NUMBERS, PRICE, decode, fit_encoder, usable
+from tallyhouse.runtime.tables import literal_table
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import CARS, Source
-from tallyhouse.sources.workspace import new_folder
-from tallyhouse.sources.writers import literal_table, write_report
+from tallyhouse.sources.writers import write_report
 
 HIGH_INFLATION = 5
 

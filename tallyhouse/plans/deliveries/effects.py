@@ -17,8 +17,8 @@ from tallyhouse.operators.comparisons import (
 from tallyhouse.operators.profiling import null_profile
 from tallyhouse.plans.deliveries.design import arm_summary
 from tallyhouse.plans.deliveries.orders import CONTROL, TEST, TIME, district_orders, in_an_arm, timed_orders, with_arms
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import DELIVERIES, Source
-from tallyhouse.sources.workspace import new_folder
 from tallyhouse.sources.writers import write_report
 
 

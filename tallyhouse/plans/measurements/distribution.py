@@ -19,9 +19,10 @@ from tallyhouse.operators.quantiles import central_ranges, per_mille_quantiles
 from tallyhouse.operators.ranks import rank_runs
 from tallyhouse.operators.sampling import sample_rows
 from tallyhouse.plans.measurements.preparation import distinct_daytime_rows
+from tallyhouse.runtime.tables import literal_table
+from tallyhouse.runtime.workspace import new_folder, stage
 from tallyhouse.sources.datasets import MEASUREMENTS, Source
-from tallyhouse.sources.workspace import new_folder, stage
-from tallyhouse.sources.writers import literal_table, write_report
+from tallyhouse.sources.writers import write_report
 
 VALUE = "numeric_value"
 REPORTED_PER_MILLE = (25, 250, 500, 750, 900, 950, 975, 990)
@@ -51,7 +52,7 @@ def measurement_exact_quantiles(
     spark: SparkSession, data_dir: str, per_mille: Sequence[int] = REPORTED_PER_MILLE
 ) -> DataFrame:
     """Exact quantiles of all measurements; null if there is none."""
-    found = per_mille_quantiles(MEASUREMENTS.load(spark, data_dir), VALUE, F.lit(list(per_mille)))
+    found = per_mille_quantiles(MEASUREMENTS.load(spark, data_dir), VALUE, per_mille)
     asked = literal_table(spark, [(step,) for step in per_mille], "per_mille int")
     return asked.join(found, "per_mille", "left").fillna({"n": 0})
 

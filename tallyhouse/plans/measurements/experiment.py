@@ -10,9 +10,9 @@ from tallyhouse.operators.comparisons import group_moments, levene_and_anova, sa
 from tallyhouse.operators.joins import attach, side_by_side
 from tallyhouse.operators.sampling import DEFAULT_SALT, assign_arms, sample_rows
 from tallyhouse.plans.measurements.preparation import distinct_daytime_rows
-from tallyhouse.session import run_concurrently
+from tallyhouse.runtime.session import run_concurrently
+from tallyhouse.runtime.workspace import checkpoint, new_folder, stage
 from tallyhouse.sources.datasets import MEASUREMENTS, Source
-from tallyhouse.sources.workspace import checkpoint, new_folder, stage
 from tallyhouse.sources.writers import write_report
 
 VALUE = "numeric_value"

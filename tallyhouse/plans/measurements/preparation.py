@@ -11,9 +11,10 @@ from tallyhouse.operators.cleaning import drop_empty_rows, drop_hours, has_all,
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.profiling import null_profile
 from tallyhouse.operators.timeseries import period_medians, resample
+from tallyhouse.runtime.tables import literal_table, replace_table
+from tallyhouse.runtime.workspace import new_folder, snapshot, stage
 from tallyhouse.sources.datasets import MEASUREMENTS, Source
-from tallyhouse.sources.workspace import new_folder, snapshot, stage
-from tallyhouse.sources.writers import literal_table, replace_table, write_report
+from tallyhouse.sources.writers import write_report
 
 
 def distinct_daytime_rows(measurements: DataFrame) -> DataFrame:

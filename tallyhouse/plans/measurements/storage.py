@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import null_non_finite
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import MEASUREMENT_FILES, MEASUREMENTS, Source
 from tallyhouse.sources.file_loads import load_new_files, unpack_files
 from tallyhouse.sources.measurement_uploads import MEASUREMENT_UPLOAD
-from tallyhouse.sources.workspace import new_folder
 from tallyhouse.sources.writers import write_by_day, write_json_records
 
 EXPORTED_RECORD = "`numeric` double, `date` string, `string` string"

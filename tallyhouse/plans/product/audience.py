@@ -14,8 +14,8 @@ from tallyhouse.operators.sketches import rolling_distinct, weekly_turnover
 from tallyhouse.operators.timeseries import baseline_alerts
 from tallyhouse.plans.product import metrics
 from tallyhouse.plans.product.metrics import REPORT_DATE, REPORT_TIME
+from tallyhouse.runtime.workspace import snapshot
 from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS
-from tallyhouse.sources.workspace import snapshot
 
 
 def user_weekly_status(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:

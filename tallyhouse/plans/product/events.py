@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import keep_first
 from tallyhouse.operators.sampling import DEFAULT_SALT, assign_arms
+from tallyhouse.runtime.tables import replace_table
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import FEED_ACTIONS, Source
-from tallyhouse.sources.workspace import new_folder
-from tallyhouse.sources.writers import replace_table, write_by_day, write_report
+from tallyhouse.sources.writers import write_by_day, write_report
 
 
 def run_feed_layout(spark: SparkSession, source: Source | str, folder: str) -> DataFrame:

@@ -12,10 +12,11 @@ from tallyhouse.functions.times import in_days_before, time_literal
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.product import metrics
 from tallyhouse.plans.product.metrics import REPORT_DATE, REPORT_TIME
-from tallyhouse.session import run_concurrently
+from tallyhouse.runtime.session import run_concurrently
+from tallyhouse.runtime.tables import read_stored, replace_partitions, replace_table
+from tallyhouse.runtime.workspace import checkpoint, new_folder, stage
 from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS, Source
-from tallyhouse.sources.workspace import checkpoint, new_folder, stage
-from tallyhouse.sources.writers import read_stored, replace_partitions, replace_table, write_report
+from tallyhouse.sources.writers import write_report
 
 # The brief's text, in the Markdown of a chat message: the date, views, likes, active users and their ratio.
 BRIEF = "METRICS FOR LAST DAY\nKey metrics for *%s*\nViews - %s\nLikes - %s\nDAU - %s\nCTR - %s"

@@ -12,10 +12,11 @@ from tallyhouse.operators.quantiles import describe, quantiles
 from tallyhouse.operators.reshaping import stack_columns
 from tallyhouse.plans.retail.lines import CANCELLATION_PREFIX, daily_totals, is_anonymous, is_cancelled
 from tallyhouse.plans.retail.revenue import revenue_by
-from tallyhouse.session import run_concurrently
+from tallyhouse.runtime.session import run_concurrently
+from tallyhouse.runtime.tables import literal_table
+from tallyhouse.runtime.workspace import checkpoint, new_folder
 from tallyhouse.sources.datasets import RETAIL_LINES, Source
-from tallyhouse.sources.workspace import checkpoint, new_folder
-from tallyhouse.sources.writers import literal_table, write_report
+from tallyhouse.sources.writers import write_report
 
 UNKNOWN_COUNTRY = "Unspecified"
 

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import calendar_fields, day_of, parse_slashed_time
+from tallyhouse.runtime.tables import replace_table
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import RETAIL_FILES, RETAIL_LINES, Source
 from tallyhouse.sources.file_loads import load_new_files, unpack_files
 from tallyhouse.sources.till_exports import TILL_EXPORT
-from tallyhouse.sources.workspace import new_folder
-from tallyhouse.sources.writers import replace_table
 
 # The first characters of the invoice numbers of a sale and of a regular cancellation.
 SALE_PREFIX, CANCELLATION_PREFIX = "5", "C"

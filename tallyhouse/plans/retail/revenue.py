@@ -13,8 +13,8 @@ from tallyhouse.operators.histograms import density_curve
 from tallyhouse.operators.quantiles import box_stats
 from tallyhouse.operators.timeseries import trailing_mean
 from tallyhouse.plans.retail.lines import daily_totals, invoice_day, is_anonymous, line_revenue
+from tallyhouse.runtime.workspace import checkpoint
 from tallyhouse.sources.datasets import RETAIL_LINES
-from tallyhouse.sources.workspace import checkpoint
 
 
 def _trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

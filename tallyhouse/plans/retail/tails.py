@@ -14,9 +14,9 @@ from tallyhouse.operators.profiling import most_frequent
 from tallyhouse.operators.quantiles import box_stats, quantiles
 from tallyhouse.operators.reshaping import stack_columns
 from tallyhouse.operators.sketches import approx_percentiles
+from tallyhouse.runtime.tables import literal_table
+from tallyhouse.runtime.workspace import checkpoint
 from tallyhouse.sources.datasets import RETAIL_LINES
-from tallyhouse.sources.workspace import checkpoint
-from tallyhouse.sources.writers import literal_table
 
 # Where everyday trade ends: about the 99th percentile of prices and the 95th of quantities.
 USUAL_PRICE, USUAL_QUANTITY = 18, 29

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallyhouse.functions.numeric import named
-from tallyhouse.sources import folders
-from tallyhouse.sources.writers import replace_table
+from tallyhouse.runtime import folders
+from tallyhouse.runtime.tables import replace_table
 
 FIELD_BYTES = 16
 

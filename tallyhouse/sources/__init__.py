@@ -1 +1 @@
-"""Reading and writing: declared datasets, report tables, file loads, databases and shared scratch space."""
+"""Reading and writing: declared datasets, reports and exports, file loads, upserts and databases."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.sources.workspace import stage
+from tallyhouse.runtime.workspace import stage
 from tallyhouse.sources.writers import JSON_TIME_FORMAT
 
 TEXT_FORMATS = ("csv", "json", "jsonl")

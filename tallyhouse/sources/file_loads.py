@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import attach
-from tallyhouse.sources import folders
-from tallyhouse.sources.workspace import snapshot
-from tallyhouse.sources.writers import literal_table, read_stored, replace_partitions, replace_table
+from tallyhouse.runtime import folders
+from tallyhouse.runtime.tables import literal_table, read_stored, replace_partitions, replace_table
+from tallyhouse.runtime.workspace import snapshot
 
 log = logging.getLogger(__name__)
 

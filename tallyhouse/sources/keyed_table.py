@@ -11,9 +11,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.joins import attach, join_on
-from tallyhouse.sources import folders
-from tallyhouse.sources.workspace import snapshot
-from tallyhouse.sources.writers import read_stored, replace_partitions, replace_table
+from tallyhouse.runtime import folders
+from tallyhouse.runtime.tables import read_stored, replace_partitions, replace_table
+from tallyhouse.runtime.workspace import snapshot
 
 MONTH = "stored_month"
 

@@ -1,55 +1,20 @@
-"""Storing results so that a rerun replaces them and never adds to them."""
+"""Writing reports, day layouts and exports. Each replaces its previous version."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.salting import even_ranges
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources import folders
-
-log = logging.getLogger(__name__)
+from tallyhouse.runtime.session import run_concurrently
+from tallyhouse.runtime.tables import replace_table
 
 JSON_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A small table of values already in hand, such as fitted weights. Reading it starts no Python task."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored Parquet table in its declared column order; empty if nothing has been stored yet."""
-    if not folders.exists(spark, path):
-        return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a table in place of its previous version, and return it as stored."""
-    writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    log.info("Stored %s", path)
-    return read_stored(df.sparkSession, path, df.schema)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions for which ``df`` has rows, leaving all others as they are."""
-    writer = df.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    log.info("Replaced partitions of %s", path)
-
-
 def write_report(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store each table under its name in a report's folder, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession

@@ -6,8 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import Dataset
-from tallyhouse.sources.workspace import new_folder
 
 FILES_PER_BATCH = 1000
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.cleaning import drop_hours, null_non_finite
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import MEASUREMENTS
-from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming.inputs import replay, watch_folder
 from tallyhouse.streaming.upkeep import Upkeep, keep_current, running_metrics, start, thin_copies
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import day_of, hour_start
 from tallyhouse.plans.product import metrics
+from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.workspace import new_folder
 from tallyhouse.streaming.inputs import replay
 from tallyhouse.streaming.upkeep import Upkeep, keep_current, running_metrics, start
 

@@ -9,7 +9,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tests import made_up
 from tests.support import Tables, refusing_plans_with, settings, write_tables
 

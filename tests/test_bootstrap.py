@@ -14,7 +14,7 @@ from tallyhouse.plans.deliveries.effects import (
     delivery_ab_test,
     district_full_size_bootstrap,
 )
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
 from tests.support import TIMED_ORDERS, as_tuples, assert_rows, largest_gap
 
 ARM_TIMES = f"SELECT experiment_group, delivery_time FROM {TIMED_ORDERS}"

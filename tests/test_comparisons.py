@@ -17,7 +17,7 @@ from tallyhouse.plans.measurements.experiment import (
     equal_size_group_sample,
     measurement_split_experiment,
 )
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
 from tests.support import TIMED_ORDERS, assert_rows
 
 DISTRICT_TIMES = f"SELECT district, experiment_group, delivery_time FROM {TIMED_ORDERS} AND district IS NOT NULL"

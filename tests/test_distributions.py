@@ -13,7 +13,7 @@ from tallyhouse.operators.histograms import density_curve, histogram
 from tallyhouse.plans.cars.exploration import car_scaling_density
 from tallyhouse.plans.measurements import distribution
 from tallyhouse.plans.retail.revenue import daily_revenue_drilldown, quarterly_revenue_density
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
 from tests.support import assert_rows, sql_beside
 
 FINITE = "SELECT numeric_value FROM measurements WHERE isfinite(numeric_value)"

@@ -19,8 +19,9 @@ from tallyhouse.plans.measurements import distribution, experiment, preparation,
 from tallyhouse.plans.product import events, reports
 from tallyhouse.plans.product.metrics import REPORT_DATE, REPORT_TIME
 from tallyhouse.plans.retail import exploration, revenue, tails
+from tallyhouse.runtime.tables import literal_table
 from tallyhouse.sources.datasets import DELIVERIES, MEASUREMENTS, SchemaError, Source
-from tallyhouse.sources.writers import literal_table, write_by_day
+from tallyhouse.sources.writers import write_by_day
 from tests.support import TIMED_ORDERS, UNTRIMMED_CSV, as_tuples, assert_rows, physical_plan, sql_beside, write_tables
 
 NOON, NIGHT = datetime(2023, 5, 1, 12), datetime(2023, 5, 1, 3, 59, 59)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, broadcast_threshold
-from tallyhouse.sources.workspace import snapshot
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
+from tallyhouse.runtime.workspace import snapshot
 from tests.support import as_tuples, assert_rows, physical_plan, settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"

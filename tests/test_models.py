@@ -13,7 +13,7 @@ from tallyhouse.operators.features import FeatureEncoder
 from tallyhouse.operators.residuals import residual_diagnostics
 from tallyhouse.plans.cars import models, structure
 from tallyhouse.plans.cars.records import CATEGORIES, MEASURES, NUMBER_WORDS, NUMBERS
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
 from tests import made_up
 from tests.support import as_tuples, assert_rows, write_tables
 

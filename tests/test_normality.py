@@ -15,7 +15,7 @@ from tallyhouse.operators import normality
 from tallyhouse.operators.normality import geometric_qq, ks_normality, normal_qq, shapiro_screen
 from tallyhouse.plans.deliveries import shape
 from tallyhouse.plans.measurements.distribution import monthly_shapiro_screen
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
 from tests.support import TIMED_ORDERS, assert_rows, largest_gap
 
 ARM_TIMES = f"SELECT experiment_group, delivery_time FROM {TIMED_ORDERS}"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import ranks
 from tallyhouse.operators.ordering import number_rows, with_previous, with_range_pieces
-from tallyhouse.operators.quantiles import box_stats, describe, quantiles
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.operators.quantiles import box_stats, describe, per_mille_quantiles, quantiles
+from tallyhouse.runtime.tables import literal_table
 from tests.support import as_tuples, assert_rows
 
 GENERATOR = np.random.default_rng(1)
@@ -57,6 +57,13 @@ def test_quantiles_match_numpy(values, many_groups):
     assert_rows(quantiles(values, "x", shares, ["name"], many_groups), expected, rel=1e-13, tolerance=1e-300)
 
 
+def test_all_per_mille_quantiles_match_numpy(values):
+    shares = np.arange(1001) / 1000
+    tame = {name: x for name, x in COLUMNS.items() if name != "extreme"}
+    expected = [(name, *found, len(x)) for name, x in tame.items() for found in enumerate(np.quantile(x, shares))]
+    assert_rows(per_mille_quantiles(values.where("NOT name <=> 'extreme'"), "x", by=["name"]), expected)
+
+
 @search_settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=30))
 def test_whole_numbers_are_ranked_exactly_beyond_double_precision(spark, numbers):

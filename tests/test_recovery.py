@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import catalog
 from tallyhouse.operators.salting import with_row_salt
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
 from tests.support import assert_rows
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.timeseries import baseline_alerts, fill_gaps, resample, rolling_time_mean, trailing_mean
-from tallyhouse.sources.writers import literal_table
+from tallyhouse.runtime.tables import literal_table
 from tests.support import assert_rows, settings
 
 SERIES = "time timestamp_ntz, x double"
