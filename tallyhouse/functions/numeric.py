@@ -46,8 +46,9 @@ def sample_variance(value: Column | str) -> Column:
 
 
 def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
-    """The polynomial in ``x`` with the given coefficients, constant term first."""
-    total = F.lit(coefficients[-1])
-    for coefficient in reversed(coefficients[:-1]):
-        total = total * x + coefficient
-    return total
+    """The polynomial in ``x`` with the given coefficients, constant term first.
+
+    It is a loop because several polynomials written out make Spark's code too long for the JVM to compile.
+    """
+    highest_first = F.lit([float(coefficient) for coefficient in reversed(coefficients)])
+    return F.aggregate(highest_first, F.lit(0.0), lambda total, coefficient: total * x + coefficient)
