@@ -29,13 +29,14 @@ def quantile_replicates(
     by: Sequence[str] = (),
     probability: float = 0.9,
     replicates: int = 1000,
-    draws: int | None = 10_000,
+    draws: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Per group and ``replicate``: the ``statistic``, the quantile of ``draws`` values drawn with replacement.
 
-    ``draws=None`` redraws each group at its own size. The group's size ``n`` and its own quantile,
-    ``estimate``, repeat on its rows.
+    By default each group is redrawn at its own size. A fixed ``draws`` shows the spread that a sample of that
+    size would have, which overstates the certainty of a smaller group. The group's size ``n`` and its own
+    quantile, ``estimate``, repeat on its rows.
     """
     n = F.col("n")
     size = n if draws is None else F.lit(draws).cast("long")
@@ -74,7 +75,7 @@ def quantile_ab_test(
     by: Sequence[str] = (),
     probability: float = 0.9,
     replicates: int = 1000,
-    draws: int | None = 10_000,
+    draws: int | None = None,
     alpha: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:

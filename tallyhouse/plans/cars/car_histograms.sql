@@ -9,7 +9,7 @@ WITH observed AS (
 ), ranges AS (
     SELECT column_name, min(x) AS low, max(x) AS high FROM observed GROUP BY ALL
 ), binned AS (
-    SELECT column_name, x, if(low = high, 0, least(floor(25 * (x - low) / (high - low)), 25 - 1)) AS bin
+    SELECT column_name, x, if(low = high, 0, least(floor(25 * (x - low) / (high - low)), 24)) AS bin
     FROM observed JOIN ranges USING (column_name)
 ), every_bin AS (
     SELECT *, unnest(range(25))::INT AS bin FROM ranges

@@ -6,7 +6,7 @@ WITH observed AS (
 ), ranges AS (
     SELECT arm, district, min(x) AS low, max(x) AS high FROM observed GROUP BY ALL
 ), binned AS (
-    SELECT arm, district, x, if(low = high, 0, least(floor(10 * (x - low) / (high - low)), 10 - 1)) AS bin
+    SELECT arm, district, x, if(low = high, 0, least(floor(10 * (x - low) / (high - low)), 9)) AS bin
     FROM observed JOIN ranges USING (arm, district)
 ), every_bin AS (
     SELECT *, unnest(range(10))::INT AS bin FROM ranges

@@ -86,6 +86,6 @@ def aa_bootstrap_check(spark: SparkSession, data_dir: str, splits: int = 1000, s
     At most about 5% of them should reject; tied times make the test more cautious than that.
     """
     sides = _control_splits(spark, data_dir, splits)
-    tests = quantile_ab_test(sides, TIME, "side", 0, 1, ["split_no"], draws=None, seed=seed)
+    tests = quantile_ab_test(sides, TIME, "side", 0, 1, ["split_no"], seed=seed)
     verdicts = tests.select("split_no", "effect", "ci_low", "ci_high", F.col("has_effect").alias("reject"))
     return with_false_positive_rate(verdicts, splits)

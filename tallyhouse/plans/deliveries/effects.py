@@ -21,6 +21,9 @@ from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import DELIVERIES, Source
 from tallyhouse.sources.writers import write_report
 
+# The orders per arm that the experiment was designed for, and so the size of its resamples.
+PLANNED_ARM_SIZE = 10_000
+
 
 def run_delivery_test(
     spark: SparkSession,
@@ -28,7 +31,7 @@ def run_delivery_test(
     folder: str,
     seed: int = 0,
     replicates: int = 1000,
-    draws: int = 10_000,
+    draws: int = PLANNED_ARM_SIZE,
     alpha: float = 0.05,
 ) -> DataFrame:
     """Decide whether the test arm's 90th percentile of delivery time differs from the control arm's.
@@ -60,14 +63,14 @@ def delivery_ab_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 def bootstrap_quantile_replicates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The 90th percentile of each of 1,000 resamples of 10,000 orders from each arm."""
     orders = timed_orders(DELIVERIES.load(spark, data_dir))
-    drawn = quantile_replicates(orders, TIME, ["arm"], seed=seed)
+    drawn = quantile_replicates(orders, TIME, ["arm"], draws=PLANNED_ARM_SIZE, seed=seed)
     return drawn.select("arm", "replicate", F.col("statistic").alias("p90"))
 
 
 def district_full_size_bootstrap(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The test of the 90th percentile in each district with both arms, from resamples as large as the arms."""
     orders = district_orders(DELIVERIES.load(spark, data_dir))
-    tests = quantile_ab_test(orders, TIME, "arm", CONTROL, TEST, ["district"], draws=None, seed=seed)
+    tests = quantile_ab_test(orders, TIME, "arm", CONTROL, TEST, ["district"], seed=seed)
     return tests.where(F.isnotnull("effect")).drop("quantile_control", "quantile_test")
 
 

@@ -22,7 +22,16 @@ from tallyhouse.plans.retail import exploration, revenue, tails
 from tallyhouse.runtime.tables import literal_table
 from tallyhouse.sources.datasets import DELIVERIES, MEASUREMENTS, SchemaError, Source
 from tallyhouse.sources.writers import write_by_day
-from tests.support import TIMED_ORDERS, UNTRIMMED_CSV, as_tuples, assert_rows, physical_plan, sql_beside, write_tables
+from tests.support import (
+    TIMED_ORDERS,
+    UNTRIMMED_CSV,
+    as_tuples,
+    assert_rows,
+    physical_plan,
+    sql_beside,
+    write_rows,
+    write_tables,
+)
 
 NOON, NIGHT = datetime(2023, 5, 1, 12), datetime(2023, 5, 1, 3, 59, 59)
 
@@ -69,6 +78,13 @@ def test_the_business_report_has_a_table_per_metric_and_run_date(spark, awkward,
     assert_rows(spark.read.parquet(f"{tmp_path}/run_date=2025-03-11").select(*latest.columns), earlier)
 
 
+def test_a_half_written_business_report_is_completed_without_doubling(spark, awkward, tmp_path):
+    whole = reports.business_report(spark, awkward.folder)
+    whole.where("metric < 'p'").write.partitionBy("metric").parquet(f"{tmp_path}/run_date=2025-03-12")
+    sources = awkward.path("feed_actions"), awkward.path("message_actions")
+    assert_rows(reports.run_business_report(spark, *sources, str(tmp_path), REPORT_TIME), whole)
+
+
 def test_a_feed_stored_by_day_gives_the_same_brief_from_seven_folders(spark, awkward, tmp_path):
     events.run_feed_layout(spark, awkward.path("feed_actions"), f"{tmp_path}/feed")
     by_day = Source(f"{tmp_path}/feed/days", "daily")
@@ -109,6 +125,28 @@ def test_a_refresh_picks_up_late_rows_and_keeps_older_days(spark, tmp_path):
         assert_rows(refresh(10), [(1, 1, 5), (4, 2, 10)])
 
 
+def test_a_refresh_that_fails_midway_leaves_the_table_whole_and_can_be_retried(spark, awkward, tmp_path):
+    def refresh(now):
+        return reports.run_kpi_refresh(spark, f"{tmp_path}/feed", f"{tmp_path}/kpis", now)
+
+    rows = awkward.rows("FROM feed_actions")
+    (tmp_path / "feed").mkdir()
+    for part in (0, 1):
+        write_rows(tmp_path / f"feed/{part}.parquet", "feed_actions", rows[part::2])
+    *earlier_runs, last_run = reports.REFRESH_TIMES
+    before = [as_tuples(refresh(now)) for now in earlier_runs][-1]
+
+    # One source file is deliberately corrupted, so that the run fails while it is computing.
+    (tmp_path / "feed/1.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(Exception, match="1.parquet"):
+        refresh(last_run)
+    table = spark.read.parquet(f"{tmp_path}/kpis")
+    assert_rows(table.select("day", *table.columns[:-1]), before)
+
+    write_rows(tmp_path / "feed/1.parquet", "feed_actions", rows[1::2])
+    assert_rows(refresh(last_run), awkward.rows(sql_beside(reports.daily_kpi_refresh).read_text()))
+
+
 def test_assignment_reports_users_and_rows_per_bucket_and_arm(spark, tmp_path):
     feed = [(user, 1, "view", NOON, None, NOON) for user in (1, 1, 1, 2, 3, 4, 8, None)]
     source = write_tables(tmp_path, {"feed_actions": feed}).path("feed_actions")
