@@ -21,13 +21,13 @@ from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS
 def user_weekly_status(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Which feed users were new, retained or gone in each week: the table behind the retention chart."""
     feed = metrics.up_to(FEED_ACTIONS.load(spark, data_dir), now)
-    return metrics.weekly_status(metrics.activity(feed), now.date())
+    return metrics.weekly_status(metrics.user_weeks(metrics.activity(feed)), now.date(), keep="user_id")
 
 
 def weekly_retention(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The exact numbers of new, retained and gone feed users per week, the gone ones negated."""
     feed = metrics.up_to(FEED_ACTIONS.load(spark, data_dir), now)
-    return metrics.retention(metrics.activity(feed), now.date())
+    return metrics.retention(metrics.cohorts(metrics.activity(feed)), now.date())
 
 
 def estimate_retention(active: DataFrame, as_of: date) -> DataFrame:
@@ -45,7 +45,7 @@ def estimate_retention(active: DataFrame, as_of: date) -> DataFrame:
     parts = [trusted.select(week, "status", metrics.signed_by_status(F.col("estimate")).alias("users"))]
     if doubtful:
         around = weekly.where(week.isin([*doubtful, *[monday - timedelta(7) for monday in doubtful]]))
-        parts.append(metrics.retention(around, as_of).where(week.isin(doubtful)))
+        parts.append(metrics.retention(metrics.cohorts(around), as_of).where(week.isin(doubtful)))
     return union_all(parts).withColumnRenamed("users", "user_estimate")
 
 

@@ -82,41 +82,70 @@ def first_days(active: DataFrame) -> DataFrame:
     return active.groupBy("user_id").agg(F.min("day").alias("first_day"))
 
 
-def daily_users(active: DataFrame, as_of: date, days: int) -> DataFrame:
-    """The distinct ``users`` of each of the ``days`` days before ``as_of``."""
-    recent = active.where(in_days_before("day", as_of, days))
-    return recent.groupBy("day").agg(F.count_distinct("user_id").alias("users"))
+def user_weeks(active: DataFrame) -> DataFrame:
+    """One row per user and active week, so that the busiest user's window is no larger than the calendar.
+
+    ``weekdays`` has a bit for each active day, Monday lowest. ``is_first`` marks the user's first week,
+    ``stayed`` one that follows an active week, and ``leaves`` one that no active week follows.
+    """
+    week = F.col("week_start")
+    history = Window.partitionBy("user_id").orderBy(week)
+    previous, following = F.lag(week).over(history), F.lead(week).over(history)
+    day_bit = F.call_function("shiftleft", F.lit(1), F.weekday("day"))
+    weeks = active.groupBy("user_id", week_start("day").alias("week_start")).agg(F.bit_or(day_bit).alias("weekdays"))
+    return weeks.withColumns(
+        {
+            "is_first": previous.isNull(),
+            "stayed": previous.eqNullSafe(F.date_sub(week, 7)),
+            "leaves": ~following.eqNullSafe(F.date_add(week, 7)),
+        }
+    )
+
+
+def cohorts(active: DataFrame) -> DataFrame:
+    """The number of ``users`` who share each kind of :func:`user_weeks` row, with its active ``days`` listed.
+
+    This is under a thousand rows per week however many users there are, and every audience metric follows
+    from it exactly.
+    """
+    kinds = user_weeks(active).groupBy("week_start", "weekdays", "is_first", "stayed", "leaves")
+    whole_week = F.sequence("week_start", F.date_add("week_start", 6))
+    days = F.filter(whole_week, lambda day: F.getbit("weekdays", F.weekday(day)) == 1)
+    return kinds.agg(F.count("*").alias("users")).withColumn("days", days)
+
+
+def daily_users(cohort_sizes: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The ``users`` of each of the ``days`` days before ``as_of``."""
+    return _users_per_day(cohort_sizes.withColumn("day", F.explode("days")), as_of, days)
 
 
-def weekly_users(active: DataFrame, as_of: date, days: int) -> DataFrame:
-    """The distinct ``users`` per week within the ``days`` days before ``as_of``. The outer weeks may be partial."""
-    recent = active.where(in_days_before("day", as_of, days))
-    return recent.groupBy(week_start("day").alias("week_start")).agg(F.count_distinct("user_id").alias("users"))
+def new_users(cohort_sizes: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The ``users`` whose first day ever was each of the ``days`` days before ``as_of``."""
+    return _users_per_day(cohort_sizes.where("is_first").withColumn("day", F.array_min("days")), as_of, days)
 
 
-def new_users(firsts: DataFrame) -> DataFrame:
-    """The number of ``new_users`` of each ``day``, from the users' :func:`first_days`."""
-    return firsts.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("new_users"))
+def _users_per_day(dated: DataFrame, as_of: date, days: int) -> DataFrame:
+    return dated.where(in_days_before("day", as_of, days)).groupBy("day").agg(F.sum("users").alias("users"))
 
 
-def weekly_status(active: DataFrame, as_of: date) -> DataFrame:
-    """Each user's ``status`` in each week up to that of ``as_of``.
+def weekly_users(cohort_sizes: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The ``users`` per week within the ``days`` days before ``as_of``. The outer weeks may be partial."""
+    within = cohort_sizes.where(F.exists("days", lambda day: in_days_before(day, as_of, days)))
+    return within.groupBy("week_start").agg(F.sum("users").alias("users"))
+
+
+def weekly_status(weeks: DataFrame, as_of: date, keep: str) -> DataFrame:
+    """The ``status`` of the rows of :func:`user_weeks` or :func:`cohorts` in each week up to that of ``as_of``.
 
     A user is 'retained' if active in the week and the one before, 'new' if only in this one, which includes
-    returning users, and 'gone' if only in the one before. Activity is reduced to one row per user and week
-    first, so the busiest user's window is no larger than the calendar.
+    returning users, and 'gone' if only in the one before. The column ``keep`` is carried along.
     """
     week = F.col("week_start")
-    history = Window.partitionBy("user_id").orderBy(week)
-    stayed = F.lag(week).over(history) == F.date_sub(week, 7)
-    leaves = ~F.lead(week).over(history).eqNullSafe(F.date_add(week, 7))
     statuses = F.array(
-        F.struct(week, F.when(stayed, "retained").otherwise("new").alias("status")),
-        F.struct(F.date_add(week, 7).alias("week_start"), F.when(leaves, "gone").alias("status")),
+        F.struct(week, F.when(F.col("stayed"), "retained").otherwise("new").alias("status")),
+        F.struct(F.date_add(week, 7).alias("week_start"), F.when(F.col("leaves"), "gone").alias("status")),
     )
-    weeks = active.select("user_id", week_start("day").alias("week_start")).distinct()
-    listed = weeks.select("user_id", statuses.alias("statuses")).select("user_id", F.inline("statuses"))
-    return listed.where(F.isnotnull("status") & (week <= as_of))
+    return weeks.select(keep, F.inline(statuses)).where(F.isnotnull("status") & (week <= as_of))
 
 
 def signed_by_status(users: Column) -> Column:
@@ -124,7 +153,7 @@ def signed_by_status(users: Column) -> Column:
     return F.when(F.col("status") == "gone", -users).otherwise(users)
 
 
-def retention(active: DataFrame, as_of: date) -> DataFrame:
+def retention(cohort_sizes: DataFrame, as_of: date) -> DataFrame:
     """The exact, signed number of ``users`` per week and status."""
-    counted = weekly_status(active, as_of).groupBy("week_start", "status")
-    return counted.agg(signed_by_status(F.count("*")).alias("users"))
+    statuses = weekly_status(cohort_sizes, as_of, keep="users").groupBy("week_start", "status")
+    return statuses.agg(signed_by_status(F.sum("users")).alias("users"))

@@ -14,7 +14,7 @@ from tallyhouse.plans.product import metrics
 from tallyhouse.plans.product.metrics import REPORT_DATE, REPORT_TIME
 from tallyhouse.runtime.session import run_concurrently
 from tallyhouse.runtime.tables import read_stored, replace_partitions, replace_table
-from tallyhouse.runtime.workspace import checkpoint, new_folder, stage
+from tallyhouse.runtime.workspace import checkpoint, new_folder
 from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS, Source
 from tallyhouse.sources.writers import write_report
 
@@ -59,26 +59,27 @@ def business_metrics(feed: DataFrame, messages: DataFrame, now: datetime) -> dic
     """The twelve metrics of the business report, each with ``period_start``, ``segment`` and ``amount``.
 
     Ranges of days end yesterday, and hourly metrics run from the start of yesterday to ``now``. The feed's
-    history is read once, into one row per user and day, from which all five audience metrics follow.
+    history is read once, into a small table of cohorts, from which all five audience metrics follow.
     """
     today = now.date()
     feed, messages = metrics.up_to(feed, now), metrics.up_to(messages, now)
-    active, hourly, traffic = run_concurrently(
+    cohorts, hourly, traffic = run_concurrently(
         feed.sparkSession,
         [
-            lambda: stage(metrics.activity(feed).distinct(), "user-days"),
+            lambda: checkpoint(metrics.cohorts(metrics.activity(feed))),
             lambda: checkpoint(metrics.hourly_feed_activity(metrics.since_yesterday(feed, now))),
             lambda: checkpoint(metrics.per_day(messages, metrics.message_traffic())),
         ],
     )
     views = hourly.where(F.col("action_name") == "view")
+    last_week_messages = messages.where(in_days_before("event_time", today, days=7))
     tables = {
-        "dau": metrics.daily_users(active, today, days=30),
-        "wau": metrics.weekly_users(active, today, days=60),
-        "retention": metrics.retention(active, today),
-        "feed_users": metrics.daily_users(active, today, days=7),
-        "message_users": metrics.daily_users(metrics.activity(messages), today, days=7),
-        "new_users": metrics.new_users(metrics.first_days(active)).where(in_days_before("day", today, days=7)),
+        "dau": metrics.daily_users(cohorts, today, days=30),
+        "wau": metrics.weekly_users(cohorts, today, days=60),
+        "retention": metrics.retention(cohorts, today),
+        "feed_users": metrics.daily_users(cohorts, today, days=7),
+        "message_users": metrics.per_day(last_week_messages, {"users": F.count_distinct("user_id")}),
+        "new_users": metrics.new_users(cohorts, today, days=7),
         "views_by_os": views.groupBy("hour_start", "os").sum("user_events"),
         "post_events": hourly.groupBy("hour_start").sum("post_events"),
         "actions": hourly.groupBy("hour_start", "action_name").sum("user_events"),
