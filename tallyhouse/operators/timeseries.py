@@ -15,6 +15,7 @@ from tallyhouse.operators.ordering import with_range_pieces
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.reshaping import stack_columns
 from tallyhouse.operators.salting import with_row_salt
+from tallyhouse.runtime.session import parallelism
 from tallyhouse.runtime.workspace import snapshot
 
 
@@ -100,9 +101,11 @@ def rolling_time_mean(df: DataFrame, time: str, value: str, span: timedelta = ti
     events = with_range_pieces(events, "_at")
     arriving, expiring = F.when(~expires, F.col(value)), F.when(expires, F.col(value))
 
-    # A piece that is a single instant needs no window, so its rows may go to any task.
-    spread = F.when(F.col("_instant"), F.col("_spread"))
-    placed = attach(events, _carried_totals(events, arriving, expiring), ["_frame", "piece"])
+    pieces = snapshot(
+        _carried_totals(events, arriving, expiring),
+        busiest_instant=F.zeroifnull(F.max(F.when(F.col("_instant"), F.col("_rows"))) / F.sum("_rows")),
+    )
+    placed = _spread_instants(attach(events, pieces, ["_frame", "piece"]), pieces.figures["busiest_instant"])
     piece = Window.partitionBy("_frame", "piece", "_spread")
     up_to = piece.orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     after = piece.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1)
@@ -112,15 +115,23 @@ def rolling_time_mean(df: DataFrame, time: str, value: str, span: timedelta = ti
         return F.col(name) + F.when(F.col("_instant"), 0).otherwise(nearby)
 
     totals = {"span_count": alive("_count", F.count), "_span_sum": alive("_sum", F.sum)}
-    rolled = with_row_salt(placed, "_spread").withColumn("_spread", spread).withColumns(totals).where(~expires)
+    rolled = placed.withColumns(totals).where(~expires)
     return rolled.select(
         *df.columns, "span_count", (F.col("_span_sum") / F.col("span_count")).alias("rolling_mean")
     )
 
 
+def _spread_instants(placed: DataFrame, busiest_share: float) -> DataFrame:
+    """A piece that is a single instant needs no window, so if one is large its rows may go to any task."""
+    if busiest_share * parallelism(placed.sparkSession) < 0.25:
+        return placed.withColumn("_spread", F.lit(0))
+    return with_row_salt(placed, "_spread").withColumn("_spread", F.when(F.col("_instant"), F.col("_spread")))
+
+
 def _carried_totals(events: DataFrame, arriving: Column, expiring: Column) -> DataFrame:
     """Per piece, the count and sum of the rows that are alive throughout it."""
     pieces = events.groupBy("_frame", "piece").agg(
+        F.count("*").alias("_rows"),
         (F.min("_at") == F.max("_at")).alias("_instant"),
         F.count(arriving).alias("arriving_count"),
         F.sum(arriving).alias("arriving_sum"),
@@ -139,4 +150,4 @@ def _carried_totals(events: DataFrame, arriving: Column, expiring: Column) -> Da
         )
         return sum(map(F.zeroifnull, parts)).alias(name)
 
-    return pieces.select("_frame", "piece", "_instant", carried("_count"), carried("_sum"))
+    return pieces.select("_frame", "piece", "_rows", "_instant", carried("_count"), carried("_sum"))

@@ -10,6 +10,8 @@ from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import Dataset
 
 FILES_PER_BATCH = 1000
+# Copies are cut this fine so that each batch of a large table has files for many tasks.
+MAX_ROWS_PER_FILE = 500_000
 
 
 def watch_folder(spark: SparkSession, dataset: Dataset, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -25,7 +27,8 @@ def replay(spark: SparkSession, dataset: Dataset, path: str, batches: int = 3) -
     table = dataset.read(spark, path)
     if len(table.inputFiles()) < batches:
         path = new_folder(spark, f"{dataset.name}-replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path, mode="append")
+        rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
         table = spark.read.schema(dataset.schema).parquet(path)
     files_per_batch = max(1, round(len(table.inputFiles()) / batches))
     return watch_folder(spark, dataset, path, min(files_per_batch, FILES_PER_BATCH))
