@@ -50,7 +50,7 @@ class KeyedTable:
             return
         touched = stored.where(F.unix_date(MONTH).isin(list(placed.figures["months"])))
         merged = attach(touched, placed, self.keys, "left_anti").unionByName(placed.frame)
-        replace_table(merged.hint("rebalance", MONTH), f"{self.folder}/next")
+        replace_table(merged.repartitionByRange(MONTH, *self.keys), f"{self.folder}/next")
         folders.set_flag(spark, self._flag, True)
         self._publish(spark)
 
