@@ -6,21 +6,24 @@ open sequence that it fills best, and when too many are open the fullest is clos
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tiktoken import Encoding
 
-from tallyhouse.llm.batches import slices, text_blocks, whole_text
-from tallyhouse.llm.vocabulary import chunks
+from tallyhouse.llm.batches import SLICE_BYTES, slices, text_blocks, whole_text
+from tallyhouse.llm.vocabulary import PRE_TOKEN, chunks
 from tallyhouse.operators.salting import with_row_salt
 
-BLOCK_BYTES = 32 << 20
-ENCODE_BYTES = 1 << 16
+BLOCK_BYTES = 8 << 20
+ENCODED_CHUNKS = 512
 LANE_DOCUMENTS = 24_000
 WAVES = 3
 LANE_BITS = 36
@@ -61,20 +64,31 @@ class OpenSequences:
         return sequence, space
 
 
-def read_tokenizer(path: str) -> Tokenizer:
-    """A byte-level BPE tokenizer from its JSON file. Other kinds are refused, as they may merge across words."""
-    tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-    splitter = tokenizer.pre_tokenizer
-    splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    if tokenizer.normalizer or not splits_words or splitter.add_prefix_space:
+def read_tokenizer(path: str) -> Encoding:
+    """A byte-level BPE vocabulary from a JSON file of the tokenizers library, for the faster merges of tiktoken.
+
+    Both give the same ids if the pieces are numbered in the order of their merges and the text is split by the
+    usual pattern alone. Any other file is refused.
+    """
+    stored = json.loads(Path(path).read_text(encoding="utf-8"))
+    splitter, model = stored["pre_tokenizer"] or {}, stored["model"]
+    splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if stored["normalizer"] or not splits_words or splitter["add_prefix_space"]:
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    special = {token["content"]: token["id"] for token in stored["added_tokens"]}
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged != sorted(set(merged)) or len(chunks(pa.array([*special], pa.string())).codes) > len(special):
+        raise ValueError(f"{path} has merges out of order, or special tokens of several words")
+    # The file writes a printable byte as itself, and the others as the characters from 256 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    restore = dict(enumerate(hidden, 256))
+    pieces = {piece: rank for piece, rank in model["vocab"].items() if piece not in special}
+    ranks = {piece.translate(restore).encode("latin-1"): rank for piece, rank in pieces.items()}
+    return Encoding(Path(path).name, pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer: Encoding, capacity: int, end_id: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Each whole text's ids and ``end_id`` as pieces: ``doc_id, piece, start, length, ids``.
 
@@ -86,7 +100,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             encoded = _token_ids(block["text"], tokenizer)
-            for rows in slices(block["text"], BLOCK_BYTES // 16):
+            for rows in slices(block["text"], SLICE_BYTES):
                 pieces = [
                     (doc_id, *piece)
                     for doc_id, ids in zip(block["doc_id"][rows].to_pylist(), encoded[rows])
@@ -140,15 +154,16 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _token_ids(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+def _token_ids(texts: pa.Array, tokenizer: Encoding) -> pa.ListArray:
     """The ids of each text, encoding each distinct chunk once."""
     found = chunks(texts)
+    special = re.compile("|".join(map(re.escape, tokenizer.special_tokens_set)))
     encoded = (
-        encoding.ids
-        for rows in slices(found.distinct, ENCODE_BYTES)
-        for encoding in tokenizer.encode_batch_fast(found.distinct[rows].to_pylist(), add_special_tokens=False)
+        tokenizer.encode(chunk, allowed_special="all") if special.search(chunk) else tokenizer.encode_ordinary(chunk)
+        for chunk in found.distinct.to_numpy(zero_copy_only=False)
     )
-    return found.expand(pa.array(encoded, pa.list_(pa.uint32()), size=len(found.distinct)))
+    parts = [pa.array(some, pa.list_(pa.uint32())) for some in iter(lambda: [*islice(encoded, ENCODED_CHUNKS)], [])]
+    return found.expand(pa.chunked_array(parts, pa.list_(pa.uint32())).combine_chunks())
 
 
 def _cut(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:

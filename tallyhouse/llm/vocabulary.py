@@ -13,12 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tallyhouse.llm.batches import offsets_of
+from tallyhouse.llm.batches import lists_of, offsets_of
 from tallyhouse.llm.words import Words
 
 # Contractions; runs of letters, of digits or of other signs, each with the space before it; and white space.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 SPACE = ord(" ")
+WORD_ENDS = b"\n!#$%&*,."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,7 +38,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def chunks(texts: pa.Array) -> Words:
-    """Cut texts before spaces that follow a visible character.
+    """Cut texts before a space that follows a visible character, and where a word of ASCII letters plainly ends.
 
     No pre-token reaches across such a cut or depends on what lies beyond it, so a chunk is encoded alike
     wherever it stands. The search is on bytes, and passes over characters that might be wide white space.
@@ -44,10 +46,12 @@ def chunks(texts: pa.Array) -> Words:
     starts = offsets_of(pc.binary_length(texts).to_numpy())
     buffer = pa.concat_arrays([texts]).buffers()[2]
     data = np.frombuffer(buffer, np.uint8, starts[-1])
-    spaces = np.flatnonzero((data[1:] == SPACE) & (data[:-1] > SPACE)) + 1
-    two_back, three_back = (data.take(spaces - distance, mode="clip") for distance in (2, 3))
+    places = np.flatnonzero(data[1:] <= max(WORD_ENDS)) + 1
+    own, last, second, third = (data.take(places - distance, mode="clip") for distance in range(4))
+    after_visible = (last > SPACE) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
+    is_cut[places] = ((own == SPACE) & after_visible) | (np.isin(own, list(WORD_ENDS)) & after_letter)
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
@@ -55,10 +59,13 @@ def chunks(texts: pa.Array) -> Words:
 
 
 def pre_tokens(texts: pa.Array) -> Words:
-    """The matches of :data:`PRE_TOKEN` in each text."""
+    """The matches of :data:`PRE_TOKEN` in each text. Only chunks that are not one plain word need the pattern."""
     found = chunks(texts)
-    matches = map(PRE_TOKEN.findall, found.distinct.to_numpy(zero_copy_only=False))
-    return found.split(pa.array(matches, pa.list_(pa.string()), size=len(found.distinct)))
+    parts = lists_of(np.arange(len(found.distinct) + 1), found.distinct)
+    mixed = ~pc.match_substring_regex(found.distinct, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    matches = pa.array([*map(PRE_TOKEN.findall, found.distinct.filter(mixed).to_pylist())], parts.type)
+    chosen = np.where(mixed, len(parts) - 1 + np.cumsum(mixed), np.arange(len(parts)))
+    return found.split(pa.concat_arrays([parts, matches]).take(chosen))
 
 
 def merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

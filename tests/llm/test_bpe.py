@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, documents, library_ids, prose, ranks, r
 from tests.support import assert_rows
 
 
-@given(st.lists(st.text(" \n\t'asl1.é  \u0085あ", max_size=12), min_size=2, max_size=5))
+@given(st.lists(st.text(" \n\t'asl1.,é  \u0085あ", max_size=12), min_size=2, max_size=5))
 @settings(max_examples=300, deadline=None)
 def test_cutting_into_chunks_first_changes_no_pre_token(texts):
     words = pre_tokens(pa.array(texts)[1:])
