@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -19,6 +20,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested value as one literal. It is sent as JSON, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and infinities, null for null. Written as a range so that file scans can apply it."""
     value = as_column(value)

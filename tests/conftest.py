@@ -9,9 +9,9 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.runtime.session import build_session
+from tallyhouse.runtime.session import build_session, settings
 from tests import made_up
-from tests.support import Tables, refusing_plans_with, settings, write_tables
+from tests.support import Tables, refusing_plans_with, write_tables
 
 LOCAL = {
     "spark.sql.shuffle.partitions": "8",
