@@ -1,7 +1,7 @@
 """Loading delivered files exactly once.
 
-Files land as ``<landing>/<file id>_<any name>`` and never change afterwards. A file of zero bytes counts as
-still arriving. A load stores its records under ``records/outcome=accepted`` and
+Files land as ``<landing>/<file id>_<any name>`` and never change afterwards; one that is still arriving
+has a name that starts with a dot. A load stores its records under ``records/outcome=accepted`` and
 ``records/outcome=quarantined``, lists its files in ``ledger``, and marks itself complete last. A load that
 was cut short is therefore repeated under the same number, which replaces whatever it had written.
 """
@@ -12,7 +12,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import attach
 from tallyhouse.runtime import folders
+from tallyhouse.runtime.session import settings
 from tallyhouse.runtime.tables import literal_table, read_stored, replace_partitions, replace_table
 from tallyhouse.runtime.workspace import snapshot
 
@@ -38,21 +39,21 @@ class FileFormat:
     """How Spark's text reader cuts a file into pieces, and how those pieces become records.
 
     ``parse`` takes the columns ``file_id`` and ``content`` (a piece's bytes) and keeps ``file_id``. ``accepted``
-    is the SQL condition that separates good records from bad.
+    is the SQL condition that separates good records from bad, and ``settings`` hold while files are parsed.
     """
 
     reader_options: Mapping[str, str]
     parse: Callable[[DataFrame], DataFrame]
     accepted: str
     has_header: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
 
 def unpack_files(archive: DataFrame, landing: str) -> int:
     """Write each row of a table of ``file_id``, ``file_name`` and ``file_body`` as a file; returns how many.
 
     Spark's writers cannot name their files, so tasks write through Arrow's file systems. A file appears only
-    when it is whole, and a task that is rerun writes the same files again. An empty body becomes one line feed,
-    so that it counts as having arrived.
+    when it is whole, and a task that is rerun writes the same files again.
     """
     target = re.sub(r"^s3[an]:", "s3:", folders.create(archive.sparkSession, landing))
 
@@ -62,7 +63,7 @@ def unpack_files(archive: DataFrame, landing: str) -> int:
         for batch in batches:
             for name, body in zip(*batch.columns):
                 with file_system.open_output_stream(partial, compression=None) as stream:
-                    stream.write(body.as_py() or b"\n")
+                    stream.write(body.as_py() or b"")
                 file_system.move(partial, f"{root}/{name.as_py()}")
             yield pa.record_batch({"files": [len(batch)]})
 
@@ -94,10 +95,13 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     if new.figures["files"]:
         tasks = max(spark.sparkContext.defaultParallelism, new.figures["size"] // BYTES_PER_TASK)
         pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"]).coalesce(tasks)
-        records = file_format.parse(attach(pieces, new, ["file_id", "file_name"], "left_semi"))
+        pieces = attach(pieces, new, ["file_id", "file_name"], "left_semi").select("file_id", "content")
+        if not file_format.has_header:
+            pieces = pieces.union(new.frame.where("length = 0").select("file_id", F.lit(b"")))
         outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")
         partitions = {"outcome": outcome, "load_no": F.lit(load_no)}
-        replace_partitions(records.withColumns(partitions), f"{folder}/records", list(partitions))
+        with settings(spark, file_format.settings):
+            replace_partitions(file_format.parse(pieces).withColumns(partitions), f"{folder}/records", list(partitions))
         replace_table(new.frame, f"{ledger}/load_no={load_no}")
         folders.set_flag(spark, f"{ledger}/load_no={load_no}/_complete", True)
     return read_stored(spark, f"{folder}/records", file_format.parse(literal_table(spark, [], PIECES)).schema)
@@ -106,7 +110,12 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
 def _waiting_files(spark: SparkSession, landing: str, ledger: str, load_no: int) -> DataFrame:
     """One landed file for each id that no complete load has taken, found without opening any."""
     listed = spark.read.format("binaryFile").load(landing)
-    files = listed.select(_file_id().alias("file_id"), F.struct("_metadata.file_name", "length").alias("file"))
+    # Spark's scans pass over files of zero bytes, which only the listing itself names.
+    paths = listed.inputFiles()
+    named = literal_table(spark, [(path.rpartition("/")[2], 0) for path in paths], "file_name string, length bigint")
+    sized = named.union(listed.select("_metadata.file_name", "length"))
+    sized = sized.groupBy("file_name").agg(F.max("length").alias("length"))
+    files = sized.select(_file_id("file_name").alias("file_id"), F.struct("file_name", "length").alias("file"))
     landed = files.groupBy("file_id").agg(F.min("file").alias("file")).select("file_id", "file.*")
     taken = read_stored(spark, ledger, StructType.fromDDL("file_id bigint, load_no int"))
     return landed.join(taken.where(F.col("load_no") < load_no), "file_id", "left_anti")
@@ -126,7 +135,7 @@ def _drop_headers(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(drop, pieces.schema.simpleString())
 
 
-def _file_id() -> Column:
-    name = F.col("_metadata.file_name")
+def _file_id(file_name: str = "_metadata.file_name") -> Column:
+    name = F.col(file_name)
     misnamed = F.raise_error(F.concat(name, F.lit(" is not named <file id>_<any name>")))
     return F.coalesce(F.substring_index(name, "_", 1).try_cast("long"), misnamed)

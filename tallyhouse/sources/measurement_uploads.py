@@ -67,4 +67,10 @@ def _parse_arrays(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", F.when(complete & F.forall(records, F.isnotnull), records).alias("records"))
 
 
-MEASUREMENT_UPLOAD = FileFormat({"wholetext": "true"}, parse_bodies, accepted="status = 'ok'")
+MEASUREMENT_UPLOAD = FileFormat(
+    {"wholetext": "true"},
+    parse_bodies,
+    accepted="status = 'ok'",
+    # Otherwise a key that is repeated inside one unfit value would make the whole file unreadable.
+    settings={"spark.sql.variant.allowDuplicateKeys": "true"},
+)

@@ -13,9 +13,10 @@ import pytest
 
 from tallyhouse.plans.measurements.storage import measurement_json_ingest, run_upload_load
 from tallyhouse.plans.retail.lines import retail_csv_ingest, run_till_load
+from tallyhouse.runtime.session import settings
 from tallyhouse.sources import file_loads
 from tallyhouse.sources.till_exports import TILL_EXPORT
-from tests.support import Interrupted, assert_rows, interrupt, settings
+from tests.support import Interrupted, assert_rows, interrupt
 
 
 def checked(pattern, text):
@@ -136,11 +137,17 @@ def test_a_load_that_was_cut_short_is_completed_without_doubling(spark, tmp_path
     assert_rows(loaded.select("file_id", "status"), [(1, "ok"), (1, "bad_field"), (2, "bad_file")])
 
 
-def test_a_file_of_zero_bytes_waits_until_it_has_arrived(spark, tmp_path):
-    deliver(tmp_path / "in", 1, b"")
-    assert_rows(run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), [])
-    deliver(tmp_path / "in", 1, b"[{}]")
-    assert_rows(run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), [(1, "ok", None, None, None)])
+def test_a_file_of_zero_bytes_is_quarantined_once(spark, tmp_path):
+    deliver(tmp_path / "in", 1, b"", name="an empty 100%")
+    for _ in range(2):
+        assert_rows(run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), [(1, "bad_file", None, None, None)])
+
+
+def test_a_repeated_key_inside_an_unfit_value_spoils_only_that_field(spark, tmp_path):
+    deliver(tmp_path / "in", 1, b'[{"numeric":1,"string":"a"},{"numeric":{"a":1,"a":2},"string":"b"}]', name="a b%")
+    loaded = run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_rows(loaded, [(1, "ok", 1.0, None, "a"), (1, "bad_field", None, None, "b")])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_files_without_an_id_are_refused(spark, tmp_path):
