@@ -4,17 +4,83 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.distributions import normal_cdf, two_sided_z
 from tallyhouse.operators.covariance import Moments, measure_moments
-from tallyhouse.operators.ordering import with_previous
+from tallyhouse.operators.normality import normal_qq
+from tallyhouse.operators.ordering import ascending, number_rows, with_previous
 from tallyhouse.operators.ranks import rank_runs
-from tallyhouse.operators.regression import fit_ridge, unexplained_squares
+from tallyhouse.operators.regression import LinearModel, fit_ridge, unexplained_squares
 from tallyhouse.runtime.session import run_concurrently
+from tallyhouse.runtime.workspace import stage
+
+# A fit is perfect if its squared errors are at most this share of the squared labels.
+PERFECT = 1e-12
+SERIES_BLOCK = 4096
+
+
+@dataclass(frozen=True)
+class Residuals:
+    """The ``n`` rows of a fit with their ``fitted`` value and ``residual``. ``squares`` is null if it is perfect."""
+
+    rows: DataFrame
+    n: int
+    squares: float | None
+
+
+def least_squares_residuals(df: DataFrame, features: Sequence[str], label: str, key: str) -> Residuals:
+    """Fit ``label`` on finite double ``features`` with an intercept."""
+    model = fit_ridge(measure_moments(df, F.array(*features, label), len(features) + 1), penalty=0)
+    fitted = df.select(key, label, _fitted(features, model).alias("fitted"))
+    rows = stage(fitted.withColumn("residual", F.col(label) - F.col("fitted")), "residuals")
+    n, squares, total = rows.agg(F.count("*"), *[F.sum(F.col(name) ** 2) for name in ("residual", label)]).first()
+    return Residuals(rows, n, squares if n and squares > PERFECT * total else None)
+
+
+def autocorrelations(residuals: Residuals, key: str, lags: int) -> DataFrame:
+    """The residuals' autocorrelation in the order of ``key`` at each lag; no rows after a perfect fit.
+
+    The series is cut into blocks, each of which also gets the ``lags`` rows before it.
+    """
+    series = number_rows(residuals.rows.select(key, "residual"), ascending(key)).where(F.lit(bool(residuals.squares)))
+    position, block = F.col("position_no"), F.col("_block")
+    own_block = F.floor(position / SERIES_BLOCK)
+    copied = series.withColumn("_block", F.explode(F.sequence(own_block, F.floor((position + lags) / SERIES_BLOCK))))
+    before = F.collect_list("residual").over(Window.partitionBy(block).orderBy(position).rowsBetween(-lags, -1))
+    pairs = copied.withColumn("_before", F.reverse(before)).where(block == own_block)
+    found = F.sum(F.col("residual") * F.col("col")) / F.lit(residuals.squares)
+    threshold = F.lit(two_sided_z(0.95) / math.sqrt(max(residuals.n, 1)))
+    lagged = pairs.select("residual", F.posexplode("_before")).groupBy((F.col("pos") + 1).alias("lag_no"))
+    return lagged.agg(
+        F.count("*").alias("pair_count"),
+        found.alias("autocorrelation"),
+        threshold.alias("threshold"),
+        (F.abs(found) > threshold).alias("significant"),
+    )
+
+
+def residual_normality(residuals: Residuals, alpha: float = 0.05) -> DataFrame:
+    """One row: the Jarque-Bera test, the Kolmogorov distance and the Q-Q correlation; null after a perfect fit."""
+    n, z, rank, cdf = max(residuals.n, 1), F.col("_z"), F.col("rank_no"), F.col("_cdf")
+    points = normal_qq(residuals.rows, "residual").where(F.lit(bool(residuals.squares)))
+    scaled = points.withColumn("_z", F.col("observed") / math.sqrt((residuals.squares or 1) / n))
+    skewness, excess = F.avg(z**3), F.avg(z**4) - 3
+    statistic = n / 6 * (skewness**2 + excess**2 / 4)
+    return scaled.withColumn("_cdf", normal_cdf(z)).agg(
+        F.lit(residuals.n).cast("long").alias("n"),
+        skewness.alias("skewness"),
+        excess.alias("excess_kurtosis"),
+        statistic.alias("jarque_bera"),
+        (statistic > -2 * math.log(alpha)).alias("reject"),
+        F.max(F.greatest(rank / n - cdf, cdf - (rank - 1) / n)).alias("d_statistic"),
+        F.max("correlation").alias("qq_correlation"),
+    )
 
 
 def residual_diagnostics(df: DataFrame, features: Sequence[str], label: str, key: str, suspect: str) -> DataFrame:
@@ -33,7 +99,7 @@ def residual_diagnostics(df: DataFrame, features: Sequence[str], label: str, key
     whole = lower + upper
 
     model = fit_ridge(whole, penalty=0)
-    fitted = sum((F.col(name) * float(w) for name, w in zip(features, model.weights)), F.lit(model.intercept))
+    fitted = _fitted(features, model)
     error = F.col("_error")
     residuals = df.withColumn("_error", F.col(label) - fitted if unexplained_squares(whole) else F.lit(0.0))
     errors = measure_moments(residuals, F.array(*features, error, error * error), width + 2)
@@ -55,6 +121,10 @@ def residual_diagnostics(df: DataFrame, features: Sequence[str], label: str, key
     )
 
 
+def _fitted(features: Sequence[str], model: LinearModel) -> Column:
+    return sum((F.col(name) * float(w) for name, w in zip(features, model.weights)), F.lit(model.intercept))
+
+
 def _lower_half(df: DataFrame, value: str, key: str) -> Column:
     """True for the first floor(n / 2) rows in the order of ``value`` and then ``key``, found without a sort."""
 

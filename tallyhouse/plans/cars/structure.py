@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import drop_empty_rows, has_all
-from tallyhouse.operators.covariance import measure_moments, principal_components, variance_inflation
+from tallyhouse.operators.covariance import principal_components
 from tallyhouse.operators.features import FeatureEncoder
-from tallyhouse.operators.regression import LinearModel, fit_ridge, labelled_moments
+from tallyhouse.operators.indicators import LevelMoments, project, variance_inflation
+from tallyhouse.operators.regression import LinearModel, fit_ridge_with_levels
 from tallyhouse.operators.residuals import residual_diagnostics
 from tallyhouse.plans.cars.records import KEY, MEASURES, NUMBERS, PRICE, decode, fit_encoder, usable
 from tallyhouse.runtime.tables import literal_table
-from tallyhouse.runtime.workspace import new_folder
+from tallyhouse.runtime.workspace import new_folder, stage
 from tallyhouse.sources.datasets import CARS, Source
 from tallyhouse.sources.writers import write_report
 
@@ -25,14 +26,14 @@ HIGH_INFLATION = 5
 def _encode(cars: DataFrame) -> tuple[FeatureEncoder, DataFrame]:
     used = usable(cars)
     encoder = fit_encoder(used)
-    return encoder, used.select(KEY, encoder.features().alias("features"), PRICE)
+    return encoder, stage(encoder.encode(used, [KEY, PRICE]), "encoded-cars")
 
 
 def car_feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance inflation factor of every feature. The levels of a complete category are all infinite."""
     encoder, cars = _encode(CARS.load(spark, data_dir))
-    moments = measure_moments(cars, F.col("features"), len(encoder.names))
-    factors = zip(encoder.names, variance_inflation(moments).tolist()) if moments.n else ()
+    moments = LevelMoments.measure(cars, "features", encoder.layout)
+    factors = zip(encoder.names, variance_inflation(moments).tolist()) if moments.dense.n else ()
     rows = [(name, None if math.isinf(vif) else vif, math.isinf(vif), vif > HIGH_INFLATION) for name, vif in factors]
     return literal_table(spark, rows, "feature string, vif double, is_infinite boolean, is_high boolean")
 
@@ -44,23 +45,20 @@ def run_principal_components(spark: SparkSession, source: Source | str, folder:
     components.
     """
     encoder, cars = _encode(CARS.read(spark, source))
-    moments = measure_moments(cars, F.col("features"), len(encoder.names))
+    moments = LevelMoments.measure(cars, "features", encoder.layout).full(encoder.layout.dense)
     projection, variances = principal_components(moments, keep)
     shares = variances * (moments.n - 1) / np.trace(moments.scatter)
     components = [
         (number, *figures, len(encoder.names))
         for number, figures in enumerate(zip(variances, shares, np.cumsum(shares)), start=1)
     ]
-    weights = [
-        (number, name, weight)
-        for number, axis in enumerate(projection.axes.T, start=1)
-        for name, weight in zip(encoder.names, axis)
-    ]
+    axes = literal_table(spark, zip(encoder.names, projection.axes), "feature string, weights array<double>")
+    weights = axes.select("feature", F.posexplode("weights"))
     columns = "component int, variance double, variance_share double, cumulative_share double, feature_count int"
     tables = {
         "components": literal_table(spark, components, columns),
-        "weights": literal_table(spark, weights, "component int, feature string, weight double"),
-        "scores": cars.select(KEY, projection.apply("features").alias("scores")),
+        "weights": weights.select((F.col("pos") + 1).alias("component"), "feature", F.col("col").alias("weight")),
+        "scores": cars.select(KEY, project(projection, "features", encoder.layout)["dense"].alias("scores")),
     }
     return write_report(folder, tables)["components"]
 
@@ -72,9 +70,10 @@ def run_price_factors(spark: SparkSession, source: Source | str, folder: str, pe
     ``coefficients`` are all that :func:`price_cars` needs.
     """
     encoder, cars = _encode(CARS.read(spark, source))
-    moments = labelled_moments(cars, "features", PRICE, len(encoder.names))
-    model = fit_ridge(moments, penalty)
-    terms = [("intercept", model.intercept), *zip(encoder.names, model.weights)] if moments.n else []
+    moments = LevelMoments.measure(cars, "features", encoder.layout, PRICE)
+    model = fit_ridge_with_levels(moments, penalty)
+    weights = zip(encoder.names, [*model.weights, *model.level_weights])
+    terms = [("intercept", model.intercept), *weights] if moments.dense.n else []
     tables = {
         "coefficients": literal_table(spark, terms, "term string, coefficient double"),
         "encoder": encoder.to_table(spark),
@@ -89,8 +88,8 @@ def price_cars(cars: DataFrame, model_folder: str) -> DataFrame:
     terms = dict(spark.read.parquet(f"{model_folder}/coefficients").collect())
     if not terms:
         return literal_table(spark, [], f"{KEY} bigint, estimated_price double")
-    model = LinearModel(terms["intercept"], np.array([terms[name] for name in encoder.names]))
-    encoded = drop_empty_rows(decode(cars), NUMBERS).select(KEY, encoder.features().alias("features"))
+    model = LinearModel(terms["intercept"], *np.split([terms[name] for name in encoder.names], [encoder.layout.dense]))
+    encoded = encoder.encode(drop_empty_rows(decode(cars), NUMBERS), [KEY])
     return model.predict(encoded, output="estimated_price").drop("features")
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import features
 from tallyhouse.operators.covariance import measure_moments
 from tallyhouse.operators.features import FeatureEncoder
 from tallyhouse.operators.residuals import residual_diagnostics
 from tallyhouse.plans.cars import models, structure
+from tallyhouse.plans.cars import residuals as checks
 from tallyhouse.plans.cars.records import CATEGORIES, MEASURES, NUMBER_WORDS, NUMBERS
 from tallyhouse.runtime.tables import literal_table
 from tests import made_up
@@ -99,10 +101,41 @@ def test_an_encoder_ignores_levels_it_has_not_seen(spark):
     assert as_tuples(fresh.select(encoder.features())) == [(row,) for row in expected]
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    rows = spark.range(features.MAX_LEVELS + 1).select(F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="levels"):
-        FeatureEncoder.fit(rows, [], ["id"], scale=False)
+def test_five_thousand_makers_are_modelled(spark, sample, tmp_path):
+    known = sample.query("FROM cars ORDER BY car_id").to_pylist()
+    rows = [(known[n % len(known)] | {"car_id": n, "carname": f"m{n % 5_200} x"}).values() for n in range(21_000)]
+    tables = write_tables(tmp_path, {"cars": rows})
+    cars = usable_cars(tables)
+    terms = pd.Series(dict(structure.car_price_ridge_factors(spark, tables.folder).collect()))
+    x, makers = encode(cars, cars.assign(maker=None)), "maker_" + cars.maker
+    errors = cars.price - terms["intercept"] - x @ terms[x.columns] - terms[makers].to_numpy()
+    # At the optimum each weight's penalty balances the errors of its rows.
+    pulls = pd.concat([errors @ x, errors.groupby(makers).sum()])
+    assert makers.nunique() > 5_000 and np.allclose(pulls, 0.9 * terms[pulls.index], atol=1e-3)
+    assert structure.car_feature_vif(spark, tables.folder).count() == len(pulls)
+
+
+def test_residual_bands_autocorrelation_and_normality(spark, awkward):
+    cars = decoded_cars(awkward).dropna(subset=[*MEASURES, "price"])
+    e, n, normal = residuals(cars[MEASURES], cars.price), len(cars), NormalDist()
+    bound, lagged = normal.inv_cdf(0.975) / n**0.5, {lag: e[lag:] @ e[:-lag] / (e @ e) for lag in range(1, 41)}
+    expected = [(lag, n - lag, found, bound, bool(abs(found) > bound)) for lag, found in lagged.items()]
+    assert_rows(checks.car_residual_autocorrelation(spark, awkward.folder), expected, tolerance=1e-7)
+
+    z, ranks = np.sort(e) / e.std(), np.arange(1, n + 1)
+    skew, excess, cdf = np.mean(z**3), np.mean(z**4) - 3, np.vectorize(normal.cdf)(z)
+    positions = [1 - 0.5 ** (1 / n), *((ranks - 0.3175) / (n + 0.365))[1:-1], 0.5 ** (1 / n)]
+    statistic, distance = n / 6 * (skew**2 + excess**2 / 4), np.maximum(ranks / n - cdf, cdf - (ranks - 1) / n).max()
+    line = np.corrcoef(z, np.vectorize(normal.inv_cdf)(positions))[0, 1]
+    expected = [(n, skew, excess, statistic, bool(statistic > 5.9915), distance, line)]
+    assert_rows(checks.car_residual_normality(spark, awkward.folder), expected, rel=1e-6)
+
+    ordered = cars.assign(e=e, fitted=(cars.price - e).round(6)).sort_values("fitted", kind="stable")
+    expected = [
+        (int(band), len(own), *own.fitted.agg(["min", "max", "mean"]), own.price.mean(), own.e.mean(), np.std(own.e))
+        for band, own in ordered.groupby(20 * (ranks - 1) // n)
+    ]
+    assert_rows(checks.car_residuals_by_prediction(spark, awkward.folder), expected, tolerance=1e-4)
 
 
 def test_car_feature_vif(spark, filled):
@@ -214,6 +247,8 @@ MODEL_ANALYSES = [
     structure.car_principal_components,
     structure.car_price_ridge_factors,
     structure.unpriced_car_estimates,
+    checks.car_residual_autocorrelation,
+    checks.car_residuals_by_prediction,
     models.car_price_huber,
     models.car_price_forest,
     models.car_price_model_comparison,
@@ -227,6 +262,7 @@ def test_without_cars_there_are_no_rows(spark, empty, analysis):
 
 def test_without_cars_there_are_no_diagnostics(spark, empty):
     assert_rows(structure.car_residual_diagnostics(spark, empty.folder), [(0, *[None] * 8)])
+    assert_rows(checks.car_residual_normality(spark, empty.folder), [(0, *[None] * 6)])
 
 
 @pytest.mark.parametrize("prices", [[9000.0], [9000.0] * 30, [9000.0, 11_000.0] * 15], ids=["one", "equal", "unequal"])
