@@ -1,183 +1,206 @@
 """Finding which of ten common families of distributions describes a column best.
 
-Each family has a free location and scale, and some a shape. Spark condenses the column into several hundred
-weighted points, searches each family's parameters on them in a task of its own, and then scores all the
-fitted laws against every row in one more pass.
+Each family has a free location and scale, and some a shape. All are fitted by maximum likelihood on every row. Three
+have closed forms, and five more have one once their location is given. What remains is found by a few Newton steps,
+in each of which one Spark aggregate serves all families.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Generator, Sequence
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import is_finite
-from tallyhouse.operators.histograms import bin_index
-from tallyhouse.operators.joins import attach
-from tallyhouse.operators.ordering import with_range_pieces
-from tallyhouse.runtime.workspace import snapshot
-
-# Tasks receive this module's helpers with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_PIECES = 256
-POPULATION, GENERATIONS = 40, 400
-# A support ends at least this share of the data's spread beyond the data, which bounds the likelihood.
-SUPPORT_MARGIN = 1e-9
+from tallyhouse.functions.distributions import log_gamma
+from tallyhouse.functions.numeric import constant, is_finite
+from tallyhouse.operators.fitting import DIGAMMA_GAP, RECURRENCE_STEPS, SHAPE_ITERATIONS
+from tallyhouse.operators.histograms import histogram
+from tallyhouse.runtime.workspace import stage
+
+MAX_PASSES = 40
+# The search ends when a step promises less than this in total log-likelihood, or than rounding allows per row.
+TOTAL_GAIN, ROW_GAIN = 1e-3, 1e-9
+PROBE = 1e-3
+# How many deviations below the least value a support may begin. Beyond them likelihoods are unbounded or flat.
+LOG_GAPS = (math.log(1e-9), math.log(1e3))
 LOG_ROOT_2PI = math.log(2 * math.pi) / 2
-FIT_SCHEMA = "family string, location double, scale double, shape double, squared_error double"
-
-
-@dataclass(frozen=True)
-class Family:
-    """A law in standard form: its log density in ``z`` and ``shape``, and which ends its support has.
-
-    A family with a shape also tells roughly where the ``bulk`` of the law then lies, as a centre and a width.
-    """
-
-    standard: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    bulk: Callable[[np.ndarray], tuple] | None = None
-    starts_at_zero: bool = True
-    ends_at_one: bool = False
-
-    def log_density(self, x: np.ndarray, location, scale, shape) -> np.ndarray:
-        """The log density at ``x``; minus infinity outside the support."""
-        z = (x - location) / scale
-        outside = (self.starts_at_zero & (z <= 0)) | (self.ends_at_one & (z > 1))
-        with np.errstate(all="ignore"):
-            return np.where(outside, -np.inf, self.standard(z, shape) - np.log(scale))
-
-
-def _gamma(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    """Written around the mean, so that it stays exact for the huge shapes that nearly normal data calls for."""
-    ratio = z / shape
-    stirling = np.log(shape) / 2 - LOG_ROOT_2PI - 1 / (12 * shape)
-    peak = np.where(shape > 1000, stirling, shape * (np.log(shape) - 1) - np.vectorize(math.lgamma)(shape))
-    return peak + shape * (np.log(ratio) - (ratio - 1)) - np.log(z)
-
+LAW = "family string, location double, scale double, shape double"
 
-def _exponential_power(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    return np.log(shape) + (shape - 1) * np.log(z) + z**shape - np.expm1(z**shape)
 
+class Law(NamedTuple):
+    """A member of a family, and the mean log density of the rows under it."""
 
-def _lognormal(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    return -((np.log(z) / shape) ** 2) / 2 - np.log(shape * z) - LOG_ROOT_2PI
+    family: str
+    location: float
+    scale: float
+    shape: float | None = None
+    fit: float = math.nan
 
 
-def _power_law(z: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    return np.log(shape) + (shape - 1) * np.log(z)
+def search_families(df: DataFrame, value: str, bins: int = 100) -> DataFrame:
+    """One row per family, ranked by ``aic``, with whether its search ``converged``.
 
-
-FAMILIES = {
-    "cauchy": Family(lambda z, _: -np.log(np.pi * (1 + z * z)), starts_at_zero=False),
-    "chi_squared": Family(lambda z, k: _gamma(z / 2, k / 2) - math.log(2), lambda k: (k, np.sqrt(2 * k))),
-    "exponential": Family(lambda z, _: -z),
-    "exponential_power": Family(_exponential_power, lambda k: (0.5 ** (1 / k), 1 / (1 + k))),
-    "gamma": Family(_gamma, lambda k: (k, np.sqrt(k))),
-    "lognormal": Family(_lognormal, lambda k: (1, k)),
-    "normal": Family(lambda z, _: -z * z / 2 - LOG_ROOT_2PI, starts_at_zero=False),
-    "power_law": Family(_power_law, lambda k: (1, 1), ends_at_one=True),
-    "rayleigh": Family(lambda z, _: np.log(z) - z * z / 2),
-    "uniform": Family(lambda z, _: np.zeros_like(z), ends_at_one=True),
-}
-
-
-def search_families(df: DataFrame, value: str, bins: int = 100, seed: int = 0) -> DataFrame:
-    """One row per family, fitted by maximum likelihood and ranked by ``squared_error`` from the histogram.
-
-    ``log_likelihood``, ``aic`` and ``bic`` are taken over all ``n`` finite values. With fewer than two
-    different values there are no rows.
+    ``log_likelihood``, ``aic`` and ``bic`` are taken over all ``n`` finite values, and ``squared_error`` against
+    their histogram. With fewer than two different values there are no rows.
     """
-    x = F.col("x")
-    values = df.where(is_finite(value)).select(F.col(value).cast("double").alias("x"))
-    n, low, high = values.agg(F.count(x), F.zeroifnull(F.min(x)), F.zeroifnull(F.max(x))).first()
-    values = values.where(F.lit(low < high))
-    # The few values nearest to either end decide where a support may end, so points get finer towards them.
-    nearness = F.floor(F.log2(F.least(x - low, high - x))).alias("nearness")
-    points = (
-        with_range_pieces(values, "x", SUMMARY_PIECES)
-        .groupBy("piece", bin_index(x, F.lit(low), F.lit(high), bins).alias("bin"), nearness)
-        .agg(F.count(x).alias("weight"), F.avg(x).alias("x"))
+    values = stage(df.where(is_finite(value)).select(F.col(value).cast("double").alias("x")), "values")
+    data = values.selectExpr("count(x) n", "min(x) low", "max(x) high", "avg(x) mean", "stddev_pop(x) spread").first()
+    fits = _fit_all(values, data) if data.n and data.low < data.high else []
+    laws = [{**law._asdict(), "converged": converged} for law, converged in fits]
+    bars = histogram(values, "x", bins).select(
+        F.inline(constant(laws, f"array<struct<{LAW}, fit double, converged boolean>>")),
+        ((F.col("bin_low") + F.col("bin_high")) / 2).alias("x"),
+        F.try_divide("count", (F.col("bin_high") - F.col("bin_low")) * data.n).alias("observed"),
     )
-
-    def fit(summary: pd.DataFrame) -> pd.DataFrame:
-        return _fit_summary(summary.sort_values("x"), low, high, bins, seed)
-
-    searches = points.withColumn("family", F.explode(F.lit(list(FAMILIES)))).repartition(len(FAMILIES), "family")
-    fits = snapshot(searches.groupBy("family").applyInPandas(fit, FIT_SCHEMA))
-    laws = {row.family: (row.location, row.scale, row.shape) for row in fits.frame.collect()}
-
-    parameters = 2 + F.col("shape").isNotNull().cast("int")
-    return attach(_log_likelihoods(values, laws), fits, ["family"]).select(
-        F.row_number().over(Window.orderBy("squared_error", "family")).alias("rank_no"),
-        *fits.frame.columns,
-        "log_likelihood",
-        (2 * parameters - 2 * F.col("log_likelihood")).alias("aic"),
-        (F.log(F.lit(n)) * parameters - 2 * F.col("log_likelihood")).alias("bic"),
-        F.lit(n).cast("long").alias("n"),
+    errors = bars.withColumn("error", F.col("observed") - F.exp(_log_density(FAMILIES)))
+    law = ["family", "location", "scale", "shape"]
+    scored = errors.groupBy(*law, "fit", "converged").agg(F.sum(F.col("error") ** 2).alias("squared_error"))
+    parameters, likelihood = 2 + F.col("shape").isNotNull().cast("int"), F.col("fit") * data.n
+    aic = 2 * parameters - 2 * likelihood
+    return scored.select(
+        F.row_number().over(Window.orderBy(aic, "family")).alias("rank_no"),
+        *law,
+        "squared_error",
+        likelihood.alias("log_likelihood"),
+        aic.alias("aic"),
+        (F.log(F.lit(data.n)) * parameters - 2 * likelihood).alias("bic"),
+        F.lit(data.n).cast("long").alias("n"),
+        "converged",
     )
 
 
-def _log_likelihoods(values: DataFrame, laws: dict[str, tuple]) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch["x"].to_numpy()
-            sums = [FAMILIES[name].log_density(x, *law).sum() for name, law in laws.items()]
-            yield pa.record_batch({"family": list(laws), "log_likelihood": sums})
-
-    scored = values.mapInArrow(score, "family string, log_likelihood double")
-    return scored.groupBy("family").agg(F.sum("log_likelihood").alias("log_likelihood"))
-
-
-def _fit_summary(summary: pd.DataFrame, low: float, high: float, bins: int, seed: int) -> pd.DataFrame:
-    name, span = summary["family"].iloc[0], high - low
-    family = FAMILIES[name]
-    x = summary["x"].to_numpy().clip(low, high)
-    shares = (summary["weight"] / summary["weight"].sum()).to_numpy()
-    median = x[np.searchsorted(shares.cumsum(), 0.5)]
-    unit = np.abs(x - median) @ shares
-    margin = max(SUPPORT_MARGIN * unit, 4 * math.ulp(max(-low, high)))
-
-    def law(candidates: np.ndarray) -> tuple:
-        """The search moves the bulk's centre and width, which unlike location and scale barely interact."""
-        shift, log_width, log_shape = candidates.T[..., None]
-        shape = np.exp(log_shape)
-        centre, width = family.bulk(shape) if family.bulk else (0, 1)
-        scale = unit * np.exp(log_width) / width
-        location = median + unit * shift - scale * centre
-        if family.starts_at_zero:
-            location = low - margin - np.abs(low - location)
-        return location, high + margin - location if family.ends_at_one else scale, shape
-
-    best = _maximise(lambda candidates: family.log_density(x, *law(candidates)) @ shares, seed)
-    location, scale, shape = (parameter.item() for parameter in law(best))
-    observed = np.bincount(summary["bin"], shares, bins) * bins / span
-    fitted = np.exp(family.log_density(low + span * (np.arange(bins) + 0.5) / bins, location, scale, shape))
-    error = np.sum((observed - fitted) ** 2)
-    return pd.DataFrame([(name, location, scale, shape if family.bulk else None, error)])
-
-
-def _maximise(objective: Callable[[np.ndarray], np.ndarray], seed: int) -> np.ndarray:
-    """Differential evolution over three coordinates, which needs neither gradients nor a first guess."""
-    generator = np.random.default_rng(seed)
-    population = generator.uniform(-3, 3, (POPULATION, 3))
-    scores = np.nan_to_num(objective(population), nan=-1e300, neginf=-1e300)
-    for _ in range(GENERATIONS):
-        base, ahead, behind = (population[generator.permutation(POPULATION)] for _ in range(3))
-        # Rare jumps of every size keep a coordinate moving after the population has settled on it.
-        jumps = generator.normal(size=base.shape) * 10 ** generator.uniform(-20, 0, base.shape)
-        trials = np.clip(base + generator.uniform(0.4, 0.9, (POPULATION, 1)) * (ahead - behind) + jumps, -24, 24)
-        trial_scores = objective(trials)
-        improved = trial_scores > scores
-        population[improved], scores[improved] = trials[improved], trial_scores[improved]
-        if np.ptp(scores) < 1e-9:
+def _gamma(z: Column, shape: Column) -> Column:
+    return (shape - 1) * F.log(z) - z - log_gamma(shape)
+
+
+# Each family's log density in standard form, inside its support.
+FAMILIES: dict[str, Callable[[Column, Column], Column]] = {
+    "cauchy": lambda z, _: -F.log(math.pi * (1 + z * z)),
+    "chi_squared": lambda z, k: _gamma(z / 2, k / 2) - math.log(2),
+    "exponential": lambda z, _: -z,
+    "exponential_power": lambda z, k: F.log(k) + (k - 1) * F.log(z) + z**k - F.expm1(z**k),
+    "gamma": _gamma,
+    "lognormal": lambda z, k: -((F.log(z) / k) ** 2) / 2 - F.log(k * z) - LOG_ROOT_2PI,
+    "normal": lambda z, _: -z * z / 2 - LOG_ROOT_2PI,
+    "power_law": lambda z, k: F.log(k) + (k - 1) * F.log(z),
+    "rayleigh": lambda z, _: F.log(z) - z * z / 2,
+    "uniform": lambda z, _: F.lit(0.0),
+}
+# The number of coordinates that each family's search moves. With one, the other parameters follow from sums of logs.
+SEARCHED = {"gamma": 1, "lognormal": 1, "power_law": 1, "rayleigh": 1, "cauchy": 2, "exponential_power": 3}
+
+
+def _log_density(families: Sequence[str]) -> Column:
+    z = (F.col("x") - F.col("location")) / F.col("scale")
+    cases = [F.when(F.col("family") == name, FAMILIES[name](z, F.col("shape"))) for name in families]
+    return F.coalesce(*cases) - F.log("scale")
+
+
+def _fit_all(values: DataFrame, data: Row) -> list[tuple[Law, bool]]:
+    """Each family's best law, and whether its search converged."""
+    tolerance = max(TOTAL_GAIN / data.n, ROW_GAIN)
+    climbs = {name: _climb(size, tolerance) for name, size in SEARCHED.items()}
+    asked = {name: next(climb) for name, climb in climbs.items()}
+    best = {}
+    for _ in range(MAX_PASSES):
+        trials = [_trial(name, point, data) for name, points in asked.items() for point in points]
+        laws = [_completed(trial, *sums, data) for trial, sums in zip(trials, _measure(values, trials))]
+        for name in list(asked):
+            own = [law for law in laws if law.family == name]
+            best[name] = max(best.get(name, own[0]), own[0], key=lambda law: law.fit)
+            asked[name] = climbs[name].send([law.fit for law in own])
+        if not (asked := {name: points for name, points in asked.items() if points}):
             break
-    return population[scores.argmax()]
+
+    above, span, gamma = data.mean - data.low, data.high - data.low, best["gamma"]
+    closed = [
+        Law("normal", data.mean, data.spread, fit=-math.log(data.spread) - LOG_ROOT_2PI - 0.5),
+        Law("exponential", data.low, above, fit=-math.log(above) - 1),
+        Law("uniform", data.low, span, fit=-math.log(span)),
+    ]
+    chi_squared = gamma._replace(family="chi_squared", scale=gamma.scale / 2, shape=2 * gamma.shape)
+    searched = [(law, name not in asked) for name, law in [*best.items(), ("gamma", chi_squared)]]
+    return [(law, True) for law in closed] + searched
+
+
+def _measure(values: DataFrame, trials: Sequence[Law]) -> list[tuple[float, float]]:
+    """For each trial, the mean and variance of its log density, or where that is not needed of ``log(z)``."""
+    direct = [name for name, size in SEARCHED.items() if size > 1]
+    log_z = F.log((F.col("x") - F.col("location")) / F.col("scale"))
+    term = F.when(F.col("family").isin(direct), _log_density(direct)).otherwise(log_z)
+    numbered = [{**trial._asdict(), "fit": None, "number": number} for number, trial in enumerate(trials)]
+    terms = values.select("x", F.inline(constant(numbered, f"array<struct<{LAW}, number int>>")))
+    sums = terms.select("number", term.alias("term")).groupBy("number").agg(F.avg("term"), F.var_pop("term"))
+    return [row[1:] for row in sorted(sums.collect())]
+
+
+def _trial(family: str, point: np.ndarray, data: Row) -> Law:
+    """The law at a point of a search. The coordinates are chosen to interact little and to keep all rows inside."""
+    if family == "cauchy":
+        return Law(family, data.mean + data.spread * math.exp(point[0]) * point[1], data.spread * math.exp(point[0]))
+    location = data.low - max(data.spread * math.exp(point[0]), 4 * math.ulp(data.low))
+    if family != "exponential_power":
+        return Law(family, location, data.mean - location)
+    shape = math.exp(point[1]) / math.log((data.high - location) / (data.mean - location))
+    return Law(family, location, (data.high - location) * math.exp(np.clip(-point[2] / shape, -300, 300)), shape)
+
+
+def _completed(trial: Law, mean: float, variance: float, data: Row) -> Law:
+    """The best law with a trial's location, from the moments that were measured for it."""
+    family, location, unit = trial[:3]
+    mean_log = math.log(unit) + mean
+    if family == "lognormal":
+        shape = math.sqrt(variance)
+        return Law(family, location, math.exp(mean_log), shape, -mean_log - math.log(shape) - LOG_ROOT_2PI - 0.5)
+    if family == "rayleigh":
+        scale = math.hypot(unit, data.spread) / math.sqrt(2)
+        return Law(family, location, scale, None, mean_log - 2 * math.log(scale) - 1)
+    if family == "power_law":
+        shape = 1 / (math.log((data.high - location) / unit) - mean)
+        return Law(family, location, data.high - location, shape, math.log(shape) - 1 - mean_log)
+    if family == "gamma":
+        shape = _gamma_shape(-mean)
+        stirling = math.log(shape) / 2 - LOG_ROOT_2PI - 1 / (12 * shape)
+        peak = stirling if shape > 1000 else shape * (math.log(shape) - 1) - math.lgamma(shape)
+        return Law(family, location, unit / shape, shape, peak + shape * mean - mean_log)
+    return trial._replace(fit=mean)
+
+
+def _gamma_shape(gap: float) -> float:
+    """The shape a with log(a) - digamma(a) = ``gap``."""
+    shape = 0.5 / gap
+    for _ in range(SHAPE_ITERATIONS):
+        series = np.polynomial.polynomial.polyval(1 / (shape + RECURRENCE_STEPS), DIGAMMA_GAP)
+        steps = sum(1 / (shape + step) for step in range(RECURRENCE_STEPS))
+        shape *= (series + steps - math.log1p(RECURRENCE_STEPS / shape)) / gap
+    return float(shape)
+
+
+def _climb(size: int, tolerance: float) -> Generator[list[np.ndarray], list[float], None]:
+    """Damped Newton steps. Yields the points whose likelihoods it needs next, and no points once it has converged."""
+    axes, pairs = PROBE * np.eye(size), list(combinations(range(size), 2))
+    probes = [np.zeros(size), *axes, *-axes, *[sign * (axes[a] + axes[b]) for a, b in pairs for sign in (1, -1)]]
+    proposal, height, reach = np.zeros(size), -math.inf, 0.5
+    while True:
+        seen = np.array((yield [proposal + probe for probe in probes]))
+        if np.isfinite(seen).all() and seen[0] > height:
+            point, height, reach = proposal, seen[0], min(2 * reach, 8)
+            ahead, behind, across = np.split(seen[1:] - height, [size, 2 * size])
+            slope, bend = (ahead - behind) / (2 * PROBE), np.diag(ahead + behind)
+            for (a, b), both in zip(pairs, across.reshape(-1, 2).sum(axis=1)):
+                bend[a, b] = bend[b, a] = (both - bend[a, a] - bend[b, b]) / 2
+            if point[0] == LOG_GAPS[int(slope[0] > 0)]:
+                slope[0] = bend[0, 1:] = bend[1:, 0] = 0
+        else:
+            reach = np.linalg.norm(proposal - point) / 4
+        curvatures, directions = np.linalg.eigh(bend / PROBE**2)
+        step = directions @ np.clip(slope @ directions / (np.abs(curvatures) + 1e-12), -reach, reach)
+        proposal = point + step
+        proposal[0] = np.clip(proposal[0], *LOG_GAPS)
+        if slope @ step < tolerance:
+            yield []

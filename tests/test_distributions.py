@@ -120,6 +120,29 @@ def test_standard_laws_are_fitted_per_group(spark):
     assert_rows(rank_standard_laws(rows, "x", ["g"]), expected, rel=1e-6, tolerance=0)
 
 
+def log_density(family, x, location, scale, k):
+    z = (x - location) / scale
+    standard = {
+        "cauchy": lambda: -np.log(np.pi) - np.log1p(z * z),
+        "chi_squared": lambda: (k / 2 - 1) * np.log(z) - z / 2 - k / 2 * math.log(2) - math.lgamma(k / 2),
+        "exponential": lambda: -z,
+        "exponential_power": lambda: np.log(k * z ** (k - 1)) + 1 + z**k - np.exp(z**k),
+        "gamma": lambda: (k - 1) * np.log(z) - z - math.lgamma(k),
+        "lognormal": lambda: -np.log(z) ** 2 / (2 * k * k) - np.log(k * z * math.sqrt(2 * math.pi)),
+        "normal": lambda: -(z * z + math.log(2 * math.pi)) / 2,
+        "power_law": lambda: np.log(k * z ** (k - 1)),
+        "rayleigh": lambda: np.log(z) - z * z / 2,
+        "uniform": lambda: 0 * z,
+    }
+    return standard[family]() - math.log(scale)
+
+
+def test_a_long_tail_is_recognised_as_log_normal(spark):
+    values = np.random.default_rng(5).lognormal(0, 2, 20_000)
+    winner = search_families(literal_table(spark, zip(values), "x double"), "x").where("rank_no = 1").first()
+    assert (winner.family, winner.converged, winner.shape) == ("lognormal", True, pytest.approx(2, rel=0.02))
+
+
 @pytest.mark.parametrize("name", FAMILIES)
 def test_the_search_fits_a_sample_at_least_as_well_as_the_law_it_came_from(spark, name):
     generator, n, shape = np.random.default_rng(4), 5000, 0.6 if name == "lognormal" else 3.0
@@ -138,25 +161,26 @@ def test_the_search_fits_a_sample_at_least_as_well_as_the_law_it_came_from(spark
     values = -40 + 7 * standard
     fits = {row.family: row for row in search_families(literal_table(spark, zip(values), "x double"), "x").collect()}
     fit = fits[name]
-    assert fit.log_likelihood > FAMILIES[name].log_density(values, -40, 7, shape).sum() - 0.5
+    assert fit.log_likelihood > log_density(name, values, -40, 7, shape).sum() - 0.5
     assert fit.log_likelihood > max(row.log_likelihood for row in fits.values()) - 5
     assert (fit.location, fit.scale) == pytest.approx((-40, 7), abs=0.7)
-    assert fit.shape == (pytest.approx(shape, rel=0.1) if FAMILIES[name].bulk else None)
+    shaped = name in ("chi_squared", "exponential_power", "gamma", "lognormal", "power_law")
+    assert fit.converged and fit.shape == (pytest.approx(shape, rel=0.1) if shaped else None)
 
 
 def test_common_distribution_search(spark, tables):
     values = tables.values(FINITE)
     rows = sorted(distribution.common_distribution_search(spark, tables.folder).collect())
     assert sorted(row.family for row in rows) == (sorted(FAMILIES) if len(values) else [])
-    assert [row.squared_error for row in rows] == sorted(row.squared_error for row in rows)
+    assert [row.aic for row in rows] == sorted(row.aic for row in rows)
     for row in rows:
         observed, edges = np.histogram(values, 100, density=True)
-        family, law = FAMILIES[row.family], (row.location, row.scale, row.shape)
-        fitted = np.exp(family.log_density((edges[1:] + edges[:-1]) / 2, *law))
+        law = row.location, row.scale, row.shape
+        fitted = np.exp(log_density(row.family, (edges[1:] + edges[:-1]) / 2, *law))
         assert row.squared_error == pytest.approx(np.sum((observed - fitted) ** 2))
-        assert row.log_likelihood == pytest.approx(family.log_density(values, *law).sum())
+        assert row.log_likelihood == pytest.approx(log_density(row.family, values, *law).sum())
     fits = {row.family: row for row in rows}
     if fits:
-        assert (fits["normal"].location, fits["normal"].scale) == pytest.approx((values.mean(), values.std()), 1e-3)
+        assert (fits["normal"].location, fits["normal"].scale) == pytest.approx((values.mean(), values.std()), 1e-12)
         # With a free scale these two are the same family, so their separate searches must end level.
         assert fits["gamma"].log_likelihood == pytest.approx(fits["chi_squared"].log_likelihood, abs=0.05)
