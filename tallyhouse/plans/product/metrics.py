@@ -77,11 +77,6 @@ def activity(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("user_id")).select("user_id", day_of("event_time").alias("day"))
 
 
-def first_days(active: DataFrame) -> DataFrame:
-    """Each user's ``first_day`` of activity."""
-    return active.groupBy("user_id").agg(F.min("day").alias("first_day"))
-
-
 def user_weeks(active: DataFrame) -> DataFrame:
     """One row per user and active week, so that the busiest user's window is no larger than the calendar.
 

@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tallyhouse.functions.times import month_start
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators.joins import attach, join_on
 from tallyhouse.runtime import folders
 from tallyhouse.runtime.tables import read_stored, replace_partitions, replace_table
 from tallyhouse.runtime.workspace import snapshot
 
-MONTH = "stored_month"
+PERIOD = "stored_period"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key and a single writer, stored under ``<folder>/rows``.
 
-    A row lives in the partition of the month that its non-null ``dated_by`` column had when it was first
-    stored, and an upsert rewrites only the months it touches. Those months are written aside in full before
+    A row lives in the partition of the ``period`` that its non-null ``dated_by`` column had when it was first
+    stored, and an upsert rewrites only the periods it touches. Those periods are written aside in full before
     they replace the stored ones, so an upsert that is cut short loses nothing: the next one completes it.
+    Periods are days, unless a table has so few rows per day that months make better files.
     """
 
     folder: str
     schema: StructType
     keys: Sequence[str]
     dated_by: str
+    period: Callable[[str], Column] = day_of
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
-        return self._read(spark, "rows").drop(MONTH)
+        return self._read(spark, "rows").drop(PERIOD)
 
     def upsert(self, changes: DataFrame, keep_earliest: bool = False) -> None:
         """Insert or replace rows by key. Repeating an upsert changes nothing.
@@ -45,12 +47,12 @@ class KeyedTable:
         if folders.flag_is_raised(spark, self._flag):
             self._publish(spark)
         stored = self._read(spark, "rows")
-        placed = snapshot(self._place(changes, stored, keep_earliest), months=F.collect_set(F.unix_date(MONTH)))
-        if not placed.figures["months"]:
+        placed = snapshot(self._place(changes, stored, keep_earliest), periods=F.collect_set(F.unix_date(PERIOD)))
+        if not placed.figures["periods"]:
             return
-        touched = stored.where(F.unix_date(MONTH).isin(list(placed.figures["months"])))
+        touched = stored.where(F.unix_date(PERIOD).isin(list(placed.figures["periods"])))
         merged = attach(touched, placed, self.keys, "left_anti").unionByName(placed.frame)
-        replace_table(merged.repartitionByRange(MONTH, *self.keys), f"{self.folder}/next")
+        replace_table(merged.repartitionByRange(PERIOD, *self.keys), f"{self.folder}/next")
         folders.set_flag(spark, self._flag, True)
         self._publish(spark)
 
@@ -59,18 +61,18 @@ class KeyedTable:
         return f"{self.folder}/publishing"
 
     def _read(self, spark: SparkSession, part: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(MONTH, DateType())])
+        schema = StructType([*self.schema, StructField(PERIOD, DateType())])
         return read_stored(spark, f"{self.folder}/{part}", schema)
 
     def _place(self, changes: DataFrame, stored: DataFrame, keep_earliest: bool) -> DataFrame:
         if self.dated_by in self.keys:
-            return changes.withColumn(MONTH, month_start(self.dated_by))
-        homes = stored.select(*self.keys, F.col(self.dated_by).alias("_stored"), MONTH)
+            return changes.withColumn(PERIOD, self.period(self.dated_by))
+        homes = stored.select(*self.keys, F.col(self.dated_by).alias("_stored"), PERIOD)
         known = join_on(changes, homes, self.keys, "left")
         if keep_earliest:
             known = known.where(F.isnull("_stored") | (F.col(self.dated_by) < F.col("_stored")))
-        return known.withColumn(MONTH, F.coalesce(MONTH, month_start(self.dated_by))).drop("_stored")
+        return known.withColumn(PERIOD, F.coalesce(PERIOD, self.period(self.dated_by))).drop("_stored")
 
     def _publish(self, spark: SparkSession) -> None:
-        replace_partitions(self._read(spark, "next"), f"{self.folder}/rows", [MONTH])
+        replace_partitions(self._read(spark, "next"), f"{self.folder}/rows", [PERIOD])
         folders.set_flag(spark, self._flag, False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, month_start
 from tallyhouse.operators.cleaning import drop_hours, null_non_finite
 from tallyhouse.runtime.workspace import new_folder
 from tallyhouse.sources.datasets import MEASUREMENTS
@@ -24,7 +24,7 @@ def start_measurement_metrics(measurements: DataFrame, folder: str, every: str |
     # The state compares bytes; adding zero turns minus zero into zero.
     cleaned = thin_copies(timed.withColumn("numeric_value", F.col("numeric_value") + 0.0)).dropDuplicates()
     writer = cleaned.writeStream.format("parquet").option("path", f"{folder}/cleaned")
-    cleaning = start(writer, f"{folder}/cleaning-checkpoint", every)
+    cleaning = start(measurements.sparkSession, writer, f"{folder}/cleaning-checkpoint", every)
     if every is None:
         cleaning.awaitTermination()
 
@@ -35,7 +35,8 @@ def start_measurement_metrics(measurements: DataFrame, folder: str, every: str |
         {"row_count": F.count("measured_at"), "mean_value": F.avg("numeric_value")},
         {"distinct_strings": "string_value"},
     )
-    upkeep = keep_current(daily.select("day", "row_count", "distinct_strings", "mean_value"), ["day"], folder, every)
+    figures = daily.select("day", "row_count", "distinct_strings", "mean_value")
+    upkeep = keep_current(figures, ["day"], folder, every, month_start)
     return Upkeep([cleaning, *upkeep.queries], upkeep.table)
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of, hour_start
+from tallyhouse.functions.times import day_of, hour_start, month_start
 from tallyhouse.plans.product import metrics
-from tallyhouse.runtime.workspace import new_folder
+from tallyhouse.runtime.workspace import checkpoint, new_folder
 from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.streaming.inputs import replay
@@ -31,7 +31,7 @@ def start_daily_kpis(feed: DataFrame, folder: str, every: str | None = None, lat
     """Keep each day's views, likes, exact active users and click-through rate."""
     dated = feed.withColumn("day", day_of("event_time"))
     kpis = running_metrics(dated, ["day"], metrics.engagement(), {"dau": "user_id"}, lateness)
-    return keep_current(kpis.withColumn("ctr", metrics.click_through_rate()), ["day"], folder, every)
+    return keep_current(kpis.withColumn("ctr", metrics.click_through_rate()), ["day"], folder, every, month_start)
 
 
 def start_hourly_senders(
@@ -47,17 +47,23 @@ def start_hourly_senders(
 def start_first_days(feed: DataFrame, folder: str, every: str | None = None) -> Upkeep:
     """Keep each user's ``first_day``. A late row with an earlier date moves the user to that date.
 
-    The stored table is the only state: a batch is compared with it, never with earlier events.
+    Spark's state holds each user's earliest day so far, and only the users whose day a batch lowers are upserted.
+    A batch of known users therefore does not read the stored table.
     """
-
-    def first_days(events: DataFrame) -> DataFrame:
-        return metrics.first_days(metrics.activity(events))
-
-    table = KeyedTable(f"{folder}/table", first_days(feed).schema, ["user_id"], dated_by="first_day")
-    writer = feed.select("user_id", "event_time").writeStream.foreachBatch(
-        lambda batch, _: table.upsert(first_days(batch), keep_earliest=True)
-    )
-    return Upkeep([start(writer, f"{folder}/checkpoint", every)], table)
+    # A batch's timestamp, which a replay repeats, tells the days that it has just set from those set before.
+    seen = metrics.activity(feed).withColumn("batch", F.unix_micros(F.current_timestamp()))
+    earliest = F.min(F.struct("day", "batch"))
+    is_changed = earliest["batch"] == F.max("batch")
+    users = seen.groupBy("user_id").agg(earliest["day"].alias("first_day"), is_changed.alias("changed"))
+    table = KeyedTable(f"{folder}/table", users.drop("changed").schema, ["user_id"], "first_day", month_start)
+
+    def store(touched: DataFrame, _: int) -> None:
+        changed = checkpoint(touched.where("changed").drop("changed"))
+        if not changed.isEmpty():
+            table.upsert(changed, keep_earliest=True)
+
+    writer = users.writeStream.outputMode("update").foreachBatch(store)
+    return Upkeep([start(feed.sparkSession, writer, f"{folder}/checkpoint", every)], table)
 
 
 def stream_hourly_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:

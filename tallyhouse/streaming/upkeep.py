@@ -6,19 +6,28 @@ one entry per period and distinct member for good. A ``lateness`` bounds the sta
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.numeric import named
-from tallyhouse.functions.times import epoch_micros
+from tallyhouse.functions.times import day_of, epoch_micros
 from tallyhouse.operators.joins import union_all
+from tallyhouse.runtime.session import settings
 from tallyhouse.sources.keyed_table import KeyedTable
 
+# Exact distinct counts keep one state entry per member, which should not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Upkeep:
@@ -42,10 +51,11 @@ class Upkeep:
             query.stop()
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Run a batch ``every`` interval, such as ``"5 minutes"``; without one, work off the backlog and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with settings(spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:
@@ -92,11 +102,13 @@ def running_metrics(
     return marked.groupBy(*keys, "_clock").agg(*named(measures), *counts).drop("_clock")
 
 
-def keep_current(metrics: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> Upkeep:
+def keep_current(
+    metrics: DataFrame, keys: Sequence[str], folder: str, every: str | None, period: Callable[[str], Column] = day_of
+) -> Upkeep:
     """Upsert the rows that each batch changes. The first key is the period that a row belongs to.
 
     The rows carry totals rather than increments, so a batch that is repeated after a stop changes nothing.
     """
-    table = KeyedTable(f"{folder}/table", metrics.schema, keys, dated_by=keys[0])
+    table = KeyedTable(f"{folder}/table", metrics.schema, keys, keys[0], period)
     writer = metrics.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return Upkeep([start(writer, f"{folder}/checkpoint", every)], table)
+    return Upkeep([start(metrics.sparkSession, writer, f"{folder}/checkpoint", every)], table)

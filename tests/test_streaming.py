@@ -81,3 +81,16 @@ def test_a_lateness_closes_old_days_and_frees_their_state(spark, tmp_path):
     upkeep = deliver_and_run(1, (3, 1), (1, 8), (3, 8))
     assert_rows(upkeep.table.read(spark).selectExpr("day(day)", "views", "dau"), [(1, 2, 2), (8, 3, 2), (10, 1, 1)])
     assert sorted(state.numRowsTotal for state in upkeep.queries[0].lastProgress.stateOperators) == [2, 3]
+
+
+def test_only_users_whose_first_day_changes_reach_the_stored_table(spark, tmp_path, monkeypatch):
+    upserts, events = [], tmp_path / "events"
+    events.mkdir()
+    monkeypatch.setattr(keyed_table.KeyedTable, "upsert", lambda _, rows, **__: upserts.append(sorted(rows.collect())))
+    for number, visits in enumerate([[(1, 5), (2, 5)], [(1, 5), (2, 9)], [(1, 6), (2, 3), (3, 7)]]):
+        times = [(user, datetime(2025, 3, day)) for user, day in visits]
+        write_rows(events / f"{number}.parquet", "feed_actions", [(u, 1, "view", t, None, t) for u, t in times])
+        upkeep = product.start_first_days(watch_folder(spark, FEED_ACTIONS, str(events)), f"{tmp_path}/job")
+        upkeep.wait()
+    assert [[(user, day.day) for user, day in rows] for rows in upserts] == [[(1, 5), (2, 5)], [(2, 3), (3, 7)]]
+    assert any("rocksdb" in name for name in upkeep.queries[0].lastProgress.stateOperators[0].customMetrics)
