@@ -1,23 +1,21 @@
-"""Estimates from mergeable sketches: one scan, and a shuffle that does not grow with the rows."""
+"""Counts and quantiles from mergeable sketches and bitmaps: one scan, and a shuffle of summaries only."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import is_finite
+from tallyhouse.functions.numeric import constant, is_finite, named
+from tallyhouse.operators.ranks import with_rank_ranges
 from tallyhouse.operators.reshaping import stack_columns
-from tallyhouse.runtime.session import parallelism
 
 # 2**15 registers give a standard error of 0.6%.
 HLL_BITS = 15
-# Members are dealt into shards whose estimates add up, so that no period's sketches all merge in one task.
-THETA_SHARDS = 8
-THETA_BITS = 15
-# An estimate that rests on this many sampled members has a standard error of 1%.
-RELIABLE_SAMPLE = 10_000
+# Each group's quantile sketches are merged in this many tasks before their results meet.
+QUANTILE_SHARDS = 32
 
 
 def rolling_distinct(df: DataFrame, member: str, day: str, windows: dict[str, int]) -> DataFrame:
@@ -38,40 +36,20 @@ def rolling_distinct(df: DataFrame, member: str, day: str, windows: dict[str, in
 
 
 def weekly_turnover(df: DataFrame, member: str, week: str) -> DataFrame:
-    """Per week and ``status``, an ``estimate`` of the members that are 'new', 'retained' or 'gone'.
+    """Per week and ``status``, the number of integer ``members`` that are 'new', 'retained' or 'gone'.
 
-    A sketch samples both weeks at one rate, so a status that is tiny beside its weeks rests on few members,
-    or on none. ``reliable`` is true where the estimate is exact or has a standard error of at most 1%.
+    A week's members are a bitmap, of which each row holds 64 bits. Unlike a sample, that keeps a status of three
+    members right beside one of millions. Dense ids shuffle up to 64 times less than the members themselves.
     """
-    shard = F.pmod(F.xxhash64(member), F.lit(THETA_SHARDS)).alias("_shard")
-    weekly = (
-        df.where(F.col(member).isNotNull())
-        .groupBy(week, shard)
-        .agg(F.theta_sketch_agg(member, THETA_BITS).alias("_members"))
-    )
-    paired = (
-        weekly.withColumn("_lag", F.explode(F.lit([0, 7])))
-        .groupBy(F.date_add(week, "_lag").alias(week), "_shard")
-        .agg(
-            F.first(F.when(F.col("_lag") == 0, F.col("_members")), ignorenulls=True).alias("_now"),
-            F.first(F.when(F.col("_lag") == 7, F.col("_members")), ignorenulls=True).alias("_before"),
-        )
-    )
-    now, before = F.col("_now"), F.col("_before")
-    statuses = {
-        "new": F.coalesce(F.theta_difference(now, before), now),
-        "retained": F.theta_intersection(now, before),
-        "gone": F.coalesce(F.theta_difference(before, now), before),
-    }
-    larger_week = F.greatest(F.theta_sketch_estimate(now), F.theta_sketch_estimate(before))
-    rated = paired.withColumn("_rate", F.least((2**THETA_BITS - 1) / larger_week, F.lit(1.0)))
-    size = F.theta_sketch_estimate("_members")
-    reliable = (F.min("_rate") == 1) | (F.sum(size * F.col("_rate")) >= RELIABLE_SAMPLE)
-    return (
-        stack_columns(rated, statuses, "status", "_members", [week, "_rate"])
-        .groupBy(week, "status")
-        .agg(F.sum(size).alias("estimate"), reliable.alias("reliable"))
-    )
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(member).bitwiseAND(63).cast("int"))
+    words = df.where(F.col(member).isNotNull()).groupBy(week, F.shiftright(member, 6).alias("_word"))
+    lagged = words.agg(F.bit_or(bit).alias("_bits")).withColumn("_lag", F.explode(F.lit([0, 7])))
+    now, before = (F.zeroifnull(F.bit_or(F.when(F.col("_lag") == lag, F.col("_bits")))) for lag in (0, 7))
+    both = now.bitwiseAND(before)
+    statuses = {"new": now.bitwiseXOR(both), "retained": both, "gone": before.bitwiseXOR(both)}
+    paired = lagged.groupBy(F.date_add(week, "_lag").alias(week), "_word").agg(*named(statuses))
+    counted = stack_columns(paired, list(statuses), "status", "_bits", [week]).groupBy(week, "status")
+    return counted.agg(F.sum(F.bit_count("_bits")).alias("members")).where("members > 0")
 
 
 def approx_percentiles(
@@ -79,11 +57,17 @@ def approx_percentiles(
 ) -> DataFrame:
     """Per group and ``percent``: the exact ``n``, and an ``estimate`` within ``rank_error * n`` ranks.
 
-    A group's sketches merge in one task, so the scan is folded into one wave of tasks to keep them few.
+    Sketches merge in two tiers. Each shard of the scan's tasks gives evenly spaced quantiles, which then stand
+    for its rows. The sketches use a quarter of the allowed error, and the spacing half of it.
     """
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(F.col(value).cast("double"), fractions, round(4 / rank_error))
-    values = df.where(is_finite(value)).coalesce(parallelism(df.sparkSession))
-    sketched = values.groupBy(*by).agg(F.count("*").alias("n"), estimates.alias("estimate"))
-    paired = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "estimate"))
-    return sketched.select(*by, "n", paired).select(*by, "percent", "n", "estimate")
+    steps, x = math.ceil(2 / rank_error), F.col(value).cast("double")
+    fractions = constant([(step + 1) / steps for step in range(steps)], "array<double>")
+    shards = df.where(is_finite(value)).withColumn("_shard", F.spark_partition_id() % QUANTILE_SHARDS)
+    marks = F.percentile_approx(x, fractions, round(4 / rank_error)).alias("_marks")
+    sketched = shards.groupBy(*by, "_shard").agg(F.count("*").alias("_rows"), marks)
+    weighted = sketched.withColumn("estimate", F.explode("_marks")).groupBy(*by, "estimate")
+    # Every mark counts as all the rows of its shard, so these ranks are `steps` times too large.
+    runs = with_rank_ranges(weighted.agg(F.sum("_rows").alias("count")), by, ["estimate"])
+    asked = runs.withColumn("percent", F.explode(F.lit(list(percents))))
+    found = asked.where("greatest((percent * n + 99) div 100, 1) BETWEEN first_rank AND last_rank")
+    return found.select(*by, "percent", F.expr(f"n div {steps} AS n"), "estimate")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from tallyhouse.operators.sketches import rolling_distinct, weekly_turnover
 from tallyhouse.operators.timeseries import baseline_alerts
 from tallyhouse.plans.product import metrics
 from tallyhouse.plans.product.metrics import REPORT_DATE, REPORT_TIME
-from tallyhouse.runtime.workspace import snapshot
 from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS
 
 
@@ -31,22 +30,10 @@ def weekly_retention(spark: SparkSession, data_dir: str, now: datetime = REPORT_
 
 
 def estimate_retention(active: DataFrame, as_of: date) -> DataFrame:
-    """:func:`~tallyhouse.plans.product.metrics.retention` from sketches, without a shuffle by user.
-
-    Only the weeks in which a status is too small for its sketch are counted exactly, so every estimate has a
-    standard error of at most 1% and a status appears exactly when it has users.
-    """
-    week = F.col("week_start")
-    weekly = active.withColumn("week_start", week_start("day"))
-    turnover = weekly_turnover(weekly, "user_id", "week_start").where(week <= as_of)
-    estimated = snapshot(turnover, doubtful=F.collect_set(F.when(~F.col("reliable"), week.cast("string"))))
-    doubtful = [date.fromisoformat(monday) for monday in estimated.figures["doubtful"]]
-    trusted = estimated.frame.where(~week.isin(doubtful) & (F.col("estimate") > 0))
-    parts = [trusted.select(week, "status", metrics.signed_by_status(F.col("estimate")).alias("users"))]
-    if doubtful:
-        around = weekly.where(week.isin([*doubtful, *[monday - timedelta(7) for monday in doubtful]]))
-        parts.append(metrics.retention(metrics.cohorts(around), as_of).where(week.isin(doubtful)))
-    return union_all(parts).withColumnRenamed("users", "user_estimate")
+    """:func:`~tallyhouse.plans.product.metrics.retention` from weekly bitmaps, without a sort by user."""
+    turnover = weekly_turnover(active.withColumn("week_start", week_start("day")), "user_id", "week_start")
+    users = metrics.signed_by_status(F.col("members")).alias("user_estimate")
+    return turnover.where(F.col("week_start") <= as_of).select("week_start", "status", users)
 
 
 def approx_weekly_retention(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:

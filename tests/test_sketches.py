@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.sketches import rolling_distinct, weekly_turnover
+from tallyhouse.operators.sketches import approx_percentiles, rolling_distinct
 from tallyhouse.plans.product import audience
 from tallyhouse.plans.retail.tails import approx_retail_quantiles
-from tests.support import as_tuples, assert_rows, sql_beside
+from tests.support import as_tuples, assert_rows, physical_plan, sql_beside
 
 
 def assert_estimates(actual, exact, keys):
@@ -44,19 +44,21 @@ def test_approx_weekly_retention(spark, tables):
     assert_estimates(audience.approx_weekly_retention(spark, tables.folder), exact, keys=2)
 
 
-def test_a_status_too_small_for_its_sketch_is_counted_exactly(spark):
+def test_a_tiny_status_is_right_beside_a_huge_one(spark):
     first, second, third = (date(2025, 1, day) for day in (6, 13, 20))
     spans = {first: (0, 700_000), second: (200_000, 900_000), third: (200_000, 900_003)}
     weeks = [spark.range(*span).toDF("user_id").withColumn("day", F.lit(day)) for day, span in spans.items()]
     active = union_all(weeks)
 
-    doubtful = weekly_turnover(active, "user_id", "day").where(~F.col("reliable")).select("day", "status")
-    assert_rows(doubtful, [(third, "new"), (third, "gone")])
     exact = [(first, "new", 700_000), (third, "new", 3), (third, "retained", 700_000)]
     exact += [(second, "new", 200_000), (second, "retained", 500_000), (second, "gone", -200_000)]
-    estimated = as_tuples(audience.estimate_retention(active, third))
-    assert_estimates(estimated, exact, keys=2)
-    assert (third, "new", 3) in estimated
+    assert_rows(audience.estimate_retention(active, third), exact)
+
+
+def test_percentiles_of_uneven_shards_keep_their_error_and_the_whole_scan(spark):
+    found = approx_percentiles(spark.range(0, 900_000, 1, 9).union(spark.range(900_000, 1_000_000)), "id", [1, 50, 95])
+    assert "Coalesce" not in physical_plan(found)
+    assert_rows(found, [(percent, 1_000_000, percent * 10_000.0) for percent in (1, 50, 95)], tolerance=1_000)
 
 
 def test_approx_retail_quantiles(spark, tables):
