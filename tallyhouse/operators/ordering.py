@@ -63,11 +63,6 @@ def slice_rows(numbered: DataFrame, offset: int = 0, length: int | None = None)
     return rest if length is None else rest.where(position <= offset + length).orderBy(position)
 
 
-def tail_rows(numbered: DataFrame, n: int) -> DataFrame:
-    """The last ``n`` rows of a numbered table."""
-    return slice_rows(numbered, numbered.count() - n, n)
-
-
 def with_range_pieces(df: DataFrame, key: str, pieces: int | None = None) -> DataFrame:
     """Add ``piece``, which cuts a finite numeric key into ordered ranges of about equally many rows.
 

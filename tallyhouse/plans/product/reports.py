@@ -1,4 +1,7 @@
-"""The scheduled reports. A scheduler calls a ``run_*`` function once per run, and may safely retry it."""
+"""The scheduled reports. A scheduler calls a ``run_*`` function once per run, and may safely retry it.
+
+Without a date or time, a report describes the present moment in the session's time zone.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +15,10 @@ from tallyhouse.functions.times import in_days_before, time_literal
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.product import metrics
 from tallyhouse.plans.product.metrics import REPORT_DATE, REPORT_TIME
-from tallyhouse.runtime.session import run_concurrently
+from tallyhouse.runtime.session import clock, run_concurrently
 from tallyhouse.runtime.tables import read_stored, replace_partitions, replace_table
 from tallyhouse.runtime.workspace import checkpoint, new_folder
-from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS, Source
+from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS, DaysReader, Source
 from tallyhouse.sources.writers import write_report
 
 # The brief's text, in the Markdown of a chat message: the date, views, likes, active users and their ratio.
@@ -42,12 +45,13 @@ def read_last_week(spark: SparkSession, source: Source | str, as_of: date) -> Da
     return feed.where(in_days_before("event_time", as_of, TREND_DAYS))
 
 
-def run_daily_brief(spark: SparkSession, source: Source | str, folder: str, as_of: date) -> DataFrame:
+def run_daily_brief(spark: SparkSession, source: Source | str, folder: str, as_of: date | None = None) -> DataFrame:
     """Store the KPIs of the seven days before ``as_of``, and yesterday's as a message.
 
     The tables ``trend`` and ``message`` go to ``<folder>/as_of=<date>``, so a rerun replaces only that date's
     brief. Returns the trend, with the message on yesterday's row.
     """
+    as_of = as_of or clock(spark).date()
     trend = checkpoint(metrics.daily_kpis(read_last_week(spark, source, as_of)))
     brief = trend.withColumn("message", F.when(F.col("day") == as_of - timedelta(1), brief_message()))
     message = brief.where(F.isnotnull("message")).select("day", "message")
@@ -55,24 +59,26 @@ def run_daily_brief(spark: SparkSession, source: Source | str, folder: str, as_o
     return brief
 
 
-def business_metrics(feed: DataFrame, messages: DataFrame, now: datetime) -> dict[str, DataFrame]:
+def business_metrics(feed: DaysReader, messages: DaysReader, now: datetime) -> dict[str, DataFrame]:
     """The twelve metrics of the business report, each with ``period_start``, ``segment`` and ``amount``.
 
     Ranges of days end yesterday, and hourly metrics run from the start of yesterday to ``now``. The feed's
-    history is read once, into a small table of cohorts, from which all five audience metrics follow.
+    history is read once, into a small table of cohorts, from which all five audience metrics follow. The
+    metrics of recent days ask their sources for those days only.
     """
     today = now.date()
-    feed, messages = metrics.up_to(feed, now), metrics.up_to(messages, now)
+    so_far, two_days = F.col("day") <= today, F.col("day").between(today - timedelta(1), today)
+    history = metrics.up_to(feed(so_far), now)
     cohorts, hourly, traffic = run_concurrently(
-        feed.sparkSession,
+        history.sparkSession,
         [
-            lambda: checkpoint(metrics.cohorts(metrics.activity(feed))),
-            lambda: checkpoint(metrics.hourly_feed_activity(metrics.since_yesterday(feed, now))),
-            lambda: checkpoint(metrics.per_day(messages, metrics.message_traffic())),
+            lambda: checkpoint(metrics.cohorts(metrics.activity(history))),
+            lambda: checkpoint(metrics.hourly_feed_activity(metrics.since_yesterday(feed(two_days), now))),
+            lambda: checkpoint(metrics.per_day(metrics.up_to(messages(so_far), now), metrics.message_traffic())),
         ],
     )
     views = hourly.where(F.col("action_name") == "view")
-    last_week_messages = messages.where(in_days_before("event_time", today, days=7))
+    last_week_messages = messages(in_days_before("day", today, 7)).where(in_days_before("event_time", today, 7))
     tables = {
         "dau": metrics.daily_users(cohorts, today, days=30),
         "wau": metrics.weekly_users(cohorts, today, days=60),
@@ -83,7 +89,7 @@ def business_metrics(feed: DataFrame, messages: DataFrame, now: datetime) -> dic
         "views_by_os": views.groupBy("hour_start", "os").sum("user_events"),
         "post_events": hourly.groupBy("hour_start").sum("post_events"),
         "actions": hourly.groupBy("hour_start", "action_name").sum("user_events"),
-        "senders_by_os": metrics.hourly_senders(metrics.since_yesterday(messages, now)),
+        "senders_by_os": metrics.hourly_senders(metrics.since_yesterday(messages(two_days), now)),
         "sent": traffic.select("day", "sent"),
         "received": traffic.select("day", "received"),
     }
@@ -101,24 +107,26 @@ def _as_metric(table: DataFrame) -> DataFrame:
 
 
 def run_business_report(
-    spark: SparkSession, feed: Source | str, messages: Source | str, folder: str, now: datetime
+    spark: SparkSession, feed: Source | str, messages: Source | str, folder: str, now: datetime | None = None
 ) -> DataFrame:
     """Store each of the :func:`business_metrics` as ``<folder>/run_date=<date>/metric=<name>``.
 
     One write commits all metrics, so a rerun or a restart replaces that date's report as a whole and leaves
     other dates alone. Returns all metrics in one table.
     """
-    tables = business_metrics(FEED_ACTIONS.read(spark, feed), MESSAGE_ACTIONS.read(spark, messages), now)
+    now = now or clock(spark)
+    tables = business_metrics(FEED_ACTIONS.reader(spark, feed), MESSAGE_ACTIONS.reader(spark, messages), now)
     report = union_all(table.select(F.lit(name).alias("metric"), "*") for name, table in tables.items())
     return replace_table(report, f"{folder}/run_date={now.date()}", ["metric"])
 
 
-def run_kpi_refresh(spark: SparkSession, source: Source | str, folder: str, now: datetime) -> DataFrame:
+def run_kpi_refresh(spark: SparkSession, source: Source | str, folder: str, now: datetime | None = None) -> DataFrame:
     """Restate the past seven days of the KPI table in ``folder`` from the rows that were loaded by ``now``.
 
     Late rows are picked up for a week, and older days stay as they are. Each day is a partition computed
     from the source alone, so a run can be repeated or retried. Returns the whole table.
     """
+    now = now or clock(spark)
     visible = read_last_week(spark, source, now.date()).where(F.col("loaded_at") <= time_literal(now))
     restated = metrics.daily_kpis(visible).withColumn("refreshed_on", F.lit(now.date()))
     replace_partitions(restated, folder, ["day"])

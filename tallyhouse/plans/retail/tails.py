@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.histograms import histogram
 from tallyhouse.operators.joins import attach, side_by_side, union_all
-from tallyhouse.operators.ordering import ascending, extreme_rows, number_rows, slice_rows, tail_rows
+from tallyhouse.operators.ordering import ascending, extreme_rows, number_rows, slice_rows, top_rows
 from tallyhouse.operators.profiling import most_frequent
 from tallyhouse.operators.quantiles import box_stats, quantiles
 from tallyhouse.operators.reshaping import stack_columns
@@ -84,6 +84,13 @@ def tail_only_product_prices(
     )
 
 
+def product_price_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price that each product was sold at and how often, as rows, so that no product is too large."""
+    lines = RETAIL_LINES.load(spark, data_dir).dropna(subset=["stock_code", "unit_price"])
+    priced = checkpoint(lines.groupBy("stock_code", "unit_price").agg(F.count("*").alias("line_count")))
+    return attach(priced, priced.groupBy("stock_code").agg(F.count("*").alias("distinct_prices")), ["stock_code"])
+
+
 def extreme_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lines with the five lowest quantities, the highest quantity and the ten highest prices."""
     lines = RETAIL_LINES.load(spark, data_dir).select(*LISTED)
@@ -104,8 +111,14 @@ def retail_sorted_listing(
     """
     lines = RETAIL_LINES.load(spark, data_dir).select(*LISTED)
     ties = [column for column in LISTED if column != "quantity"]
-    listing = number_rows(lines, [F.desc_nulls_last("quantity"), *ascending(*ties)])
-    return slice_rows(listing, offset, length) if last is None else tail_rows(listing, last)
+    order = [F.desc_nulls_last("quantity"), *ascending(*ties)]
+    if last is not None:
+        ending = top_rows(lines, [F.asc_nulls_first("quantity"), *map(F.desc_nulls_first, ties)], last)
+        position = lines.count() + 1 - F.col("rank_no").cast("long")
+        return ending.select(position.alias("position_no"), *LISTED).orderBy("position_no")
+    if length is not None and offset == 0:
+        return top_rows(lines, order, length).select(F.col("rank_no").cast("long").alias("position_no"), *LISTED)
+    return slice_rows(number_rows(lines, order), offset, length)
 
 
 def retail_long_tail_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

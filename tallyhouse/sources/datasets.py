@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.runtime.workspace import stage
 from tallyhouse.sources.writers import JSON_TIME_FORMAT
 
 TEXT_FORMATS = ("csv", "json", "jsonl")
 FORMATS = ("parquet", "daily", "table", *TEXT_FORMATS)
+# Takes a condition on ``day``, and returns at least the rows of those days.
+DaysReader = Callable[[Column], DataFrame]
 
 
 class SchemaError(ValueError):
@@ -83,12 +86,17 @@ class Dataset:
         Text files are parsed once, into Parquet, because most jobs make several narrow passes. ``days`` is a
         condition on ``day`` that lets a ``daily`` source skip the folders of all other days.
         """
+        return self.reader(spark, source)(F.lit(True) if days is None else days)
+
+    def reader(self, spark: SparkSession, source: Source | str) -> DaysReader:
+        """Open a source once, for a job that will :meth:`read` different days of it."""
         source = Source.of(source)
         if source.format in TEXT_FORMATS:
             fields = [f"`{self.names_in_files.get(name, name)}` {kind}" for name, kind in self.columns.items()]
-            return stage(source.read(spark, ", ".join(fields), self.encoding).toDF(*self.columns), self.name)
-        table = source.read(spark)
-        return self.conform(table.where(days) if source.format == "daily" and days is not None else table)
+            table = stage(source.read(spark, ", ".join(fields), self.encoding).toDF(*self.columns), self.name)
+        else:
+            table = source.read(spark)
+        return lambda days: self.conform(table.where(days) if source.format == "daily" else table)
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The declared columns of a table, found under names in any case, after checking their types."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 
 from tallyhouse import catalog
-from tests.support import physical_plan
+from tallyhouse.plans.product import reports
+from tallyhouse.sources.datasets import FEED_ACTIONS, MESSAGE_ACTIONS, Source
+from tests.support import physical_plan, write_rows
 
 
 @pytest.mark.parametrize(
@@ -29,3 +32,30 @@ def test_scans_are_narrow_and_filtered(spark, sample, name, columns, pushed):
     plan = physical_plan(catalog.analyses()[name](spark, sample.folder))
     assert set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan)))) == columns
     assert pushed in " ".join(re.findall(r"PushedFilters: (.*)", plan))
+
+
+def test_the_business_report_reads_only_the_recent_folders_for_recent_metrics(spark, tmp_path, monkeypatch):
+    times = [datetime(2025, 3, day, 9) for day in range(1, 14)]
+    sources = []
+    for dataset, middle in ((FEED_ACTIONS, (1, "view")), (MESSAGE_ACTIONS, (2,))):
+        for time in times:
+            folder = tmp_path / dataset.name / f"day={time.date()}"
+            folder.mkdir(parents=True)
+            write_rows(folder / "rows.parquet", dataset.name, [(1, *middle, time, "ios", time)])
+        sources.append(dataset.reader(spark, Source(str(tmp_path / dataset.name), "daily")))
+    monkeypatch.setattr(reports, "checkpoint", lambda table: table)
+    tables = reports.business_metrics(*sources, datetime(2025, 3, 12, 11))
+    for name, first in {"actions": "2025-03-11", "senders_by_os": "2025-03-11", "message_users": "2025-03-05"}.items():
+        assert first in re.search(r"PartitionFilters: (.*)", physical_plan(tables[name]))[1]
+
+
+def test_a_report_without_a_date_is_for_today(spark, empty, tmp_path):
+    days = {datetime.now(UTC).date()}
+    reports.run_daily_brief(spark, empty.path("feed_actions"), str(tmp_path))
+    assert any((tmp_path / f"as_of={day}").exists() for day in days | {datetime.now(UTC).date()})
+
+
+@pytest.mark.parametrize("page", [{"length": 5}, {"last": 5}])
+def test_the_ends_of_a_listing_need_no_full_sort(spark, sample, page):
+    listing = catalog.analyses()["retail_sorted_listing"](spark, sample.folder, **page)
+    assert "TakeOrderedAndProject" in physical_plan(listing)
