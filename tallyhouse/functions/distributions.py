@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -42,6 +43,16 @@ FAR_TAIL = (
      7.868691311456132591e-4, 1.8463183175100546818e-5, 1.4215117583164458887e-7, 2.04426310338993978564e-15),
 )
 
+# Hart's (1968) ratio of polynomials for the normal tail over exp(-z²/2), constant term first. Further out,
+# Laplace's continued fraction of this many terms takes over.
+NEAR_TAIL = (
+    (220.2068679123761, 221.2135961699311, 112.0792914978709, 33.91286607838300,
+     6.373962203531650, 0.7003830644436881, 0.03526249659989109),
+    (440.4137358247522, 793.8265125199484, 637.3336333788311, 296.5642487796737,
+     86.78073220294608, 16.06417757920695, 1.755667163182642, 0.08838834764831844),
+)
+FRACTION_TERMS = 50
+
 # Beyond this many degrees of freedom the F law equals its limit to nine digits, and the beta function
 # would only lose precision.
 LIMITING_DEGREES = 1e9
@@ -65,8 +76,12 @@ def log_gamma(x: Column) -> Column:
 
 
 def normal_cdf(z: Column) -> Column:
-    """The standard normal distribution function."""
-    return _special("Erf.erfc", -z / math.sqrt(2)) / 2
+    """The standard normal distribution function, to about twelve digits even in the far tails."""
+    x = F.abs(z)
+    above, below = (reduce(lambda total, term: total * x + term, reversed(terms)) for terms in NEAR_TAIL)
+    fraction = F.aggregate(F.sequence(F.lit(FRACTION_TERMS), F.lit(1)), x.cast("double"), lambda rest, k: x + k / rest)
+    tail = F.exp(-x * x / 2) * F.when(x < 3, above / below).otherwise(1 / (fraction * math.sqrt(2 * math.pi)))
+    return F.abs((z > 0).cast("double") - tail)
 
 
 def normal_density(z: Column) -> Column:

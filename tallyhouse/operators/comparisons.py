@@ -18,16 +18,15 @@ from tallyhouse.functions.distributions import (
     studentized_range_tail,
     two_sided_z,
 )
-from tallyhouse.functions.numeric import is_finite, mean, population_variance
+from tallyhouse.functions.numeric import constant, is_finite, mean, population_variance
 from tallyhouse.functions.randomness import md5_bucket
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.quantiles import quantiles
 from tallyhouse.operators.reshaping import stack_columns
 from tallyhouse.runtime.workspace import Snapshot, checkpoint, snapshot
 
-# Tukey's test reports every pair of groups. More groups than this mean that a wrong column was chosen.
-MAX_COMPARED_GROUPS = 10_000
 PAIRS_PER_TASK = 100_000
+POSTERIOR_STEPS = 2000
 # About ten minutes of MD5 on one core.
 HASHES_PER_TASK = 2_000_000_000
 
@@ -84,8 +83,6 @@ def tukey_pairs(moments: DataFrame, group: str, alpha: float = 0.05) -> DataFram
     n = F.col("n")
     summary = snapshot(moments, groups=F.count("*"), degrees=F.sum(n - 1), squares=F.sum(n * F.col("variance")))
     groups, degrees, squares = (summary.figures[name] for name in ("groups", "degrees", "squares"))
-    if groups > MAX_COMPARED_GROUPS:
-        raise ValueError(f"{group} has {groups:,} groups, too many to compare pairwise")
 
     difference = F.col("mean_b") - F.col("mean_a")
     std_error = p_adjusted = reach = F.lit(None).cast("double")
@@ -163,6 +160,40 @@ def posterior_uplift(differences: DataFrame, level: float = 0.95) -> DataFrame:
     )
 
 
+def arm_posteriors(moments: DataFrame, arm: str, control: str | int, level: float = 0.95) -> DataFrame:
+    """The normal posterior of each varying arm's mean, the probability that it is the largest, and its uplift.
+
+    The columns that compare an arm with the control are null for the control itself, and without one.
+    """
+    arms, centre, deviation = Window.partitionBy(), F.col("posterior_mean"), F.col("posterior_sd")
+    posteriors = moments.where("variance > 0").selectExpr(
+        arm, "n", "mean AS posterior_mean", "sqrt(variance / (n - 1)) AS posterior_sd"
+    )
+    rivals = posteriors.withColumn("_all", F.collect_list(F.struct(arm, centre, deviation)).over(arms))
+    rivals = rivals.withColumn("_rival", F.explode("_all"))
+    # The chance of beating all rivals is averaged over equally likely values of the arm's own mean.
+    scores = [NormalDist().inv_cdf((step + 0.5) / POSTERIOR_STEPS) for step in range(POSTERIOR_STEPS)]
+    lead = centre + F.col("_z") * deviation - F.col("_rival.posterior_mean")
+    leads = rivals.withColumn("_z", F.explode(constant(scores, "array<double>")))
+    leads = leads.withColumn("_lead", lead / F.col("_rival.posterior_sd"))
+    beats = F.when(F.col("_rival")[arm] == F.col(arm), 1.0).otherwise(normal_cdf(F.col("_lead")))
+    wins = leads.groupBy(*posteriors.columns, "_z").agg(F.product(beats).alias("_wins"))
+
+    def of_control(figure: Column) -> Column:
+        return F.when(F.col(arm) != control, F.max(F.when(F.col(arm) == control, figure)).over(arms))
+
+    best = wins.groupBy(*posteriors.columns).agg(F.avg("_wins").alias("prob_best"))
+    difference, error = centre - F.col("_base"), F.col("_error")
+    return best.withColumns({"_base": of_control(centre), "_error": F.hypot(deviation, of_control(deviation))}).select(
+        *best.columns,
+        difference.alias("mean_diff"),
+        F.try_divide(difference, "_base").alias("uplift"),
+        (difference - two_sided_z(level) * error).alias("credible_low"),
+        (difference + two_sided_z(level) * error).alias("credible_high"),
+        normal_cdf(difference / error).alias("prob_higher"),
+    )
+
+
 def sample_size_for_mean(variance: Column, effect: float = 1.5, alpha: float = 0.05, power: float = 0.8) -> Column:
     """The rows per arm needed to detect a change of ``effect`` in the mean, rounded down."""
     z = two_sided_z(1 - alpha) + NormalDist().inv_cdf(power)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.features import with_scalings
 from tallyhouse.operators.histograms import density_curve, grid_counts, histogram
-from tallyhouse.operators.quantiles import box_stats
+from tallyhouse.operators.joins import attach
+from tallyhouse.operators.quantiles import QUARTILES, box_stats, quantiles
 from tallyhouse.operators.reshaping import columns_of_type, stack_columns
-from tallyhouse.plans.cars.records import KEY, MEASURES, PRICE
+from tallyhouse.plans.cars.records import KEY, MEASURES, NUMBERS, PRICE, decode
 from tallyhouse.sources.datasets import CARS
 
 
@@ -41,3 +43,22 @@ def car_scaling_density(spark: SparkSession, data_dir: str, measure: str = "engi
     """The density curve of one measure before and after each scaling, to choose between them."""
     scaled = with_scalings(CARS.load(spark, data_dir).select(measure).toDF("raw_value"), "raw_value")
     return density_curve(stack_columns(scaled, scaled.columns, "scaling"), "value", by=["scaling"])
+
+
+def car_robust_feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density curves of all sixteen numbers after robust scaling, to compare their shapes on one axis.
+
+    A curve scales with its values, so it is estimated from the raw ones and scaled afterwards.
+    """
+    numbers = {name: F.col(name).cast("double") for name in NUMBERS}
+    values = stack_columns(decode(CARS.load(spark, data_dir)), numbers, "feature")
+    curves = density_curve(values, "value", by=["feature"])
+    spread = F.coalesce(F.nullifzero(F.col("q3") - F.col("q1")), F.lit(1.0))
+    return attach(curves, quantiles(values, "value", QUARTILES, ["feature"]), ["feature"]).select(
+        "feature",
+        "point_no",
+        "n",
+        ((F.col("x") - F.col("median")) / spread).alias("x"),
+        (F.col("bandwidth") / spread).alias("bandwidth"),
+        (F.col("density") * spread).alias("density"),
+    )

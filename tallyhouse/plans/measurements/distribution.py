@@ -12,10 +12,10 @@ from tallyhouse.functions.times import month_start
 from tallyhouse.operators.family_search import search_families
 from tallyhouse.operators.fitting import rank_standard_laws
 from tallyhouse.operators.histograms import density_curve, histogram
-from tallyhouse.operators.joins import attach
-from tallyhouse.operators.normality import shapiro_screen
+from tallyhouse.operators.joins import attach, side_by_side
+from tallyhouse.operators.normality import SHAPIRO_SIZES, shapiro_screen
 from tallyhouse.operators.profiling import character_counts
-from tallyhouse.operators.quantiles import central_ranges, per_mille_quantiles
+from tallyhouse.operators.quantiles import box_stats, central_ranges, per_mille_quantiles
 from tallyhouse.operators.ranks import rank_runs
 from tallyhouse.operators.sampling import sample_rows
 from tallyhouse.plans.measurements.preparation import distinct_daytime_rows
@@ -73,12 +73,12 @@ def measurement_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distribution_fit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normal, log-normal and gamma laws fitted to the positive measurements, the closest first."""
+    """The normal, log-normal and gamma laws fitted to the positive measurements, the likeliest first."""
     return rank_standard_laws(MEASUREMENTS.load(spark, data_dir), VALUE)
 
 
 def common_distribution_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten families with free location, scale and shape fitted to the measurements, the closest first."""
+    """Ten families with free location, scale and shape fitted to the measurements, the likeliest first."""
     return search_families(MEASUREMENTS.load(spark, data_dir), VALUE)
 
 
@@ -89,6 +89,16 @@ def monthly_shapiro_screen(spark: SparkSession, data_dir: str, seed: int = 17) -
     return shapiro_screen(monthly, VALUE, ["month_start"], seed=seed)
 
 
+def measurement_normality_check(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    """The box plot of all cleaned measurements and a Shapiro-Wilk test on 1,000 of them, in one row."""
+    values = stage(distinct_daytime_rows(MEASUREMENTS.load(spark, data_dir)).select(VALUE), "cleaned-values")
+    both = side_by_side(box_stats(values, VALUE), shapiro_screen(values, VALUE, seed=seed).drop("row_count"))
+    # Values too few for the test are listed all the same.
+    few = values.where(is_finite(VALUE)).limit(SHAPIRO_SIZES.start).agg(F.sort_array(F.collect_list(VALUE))).first()[0]
+    listed = F.coalesce("sample_values", F.lit(few).cast("array<double>"))
+    return both.withColumns({"sample_values": listed, "n": F.zeroifnull("n"), "outliers": F.zeroifnull("outliers")})
+
+
 def measurement_random_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 17) -> DataFrame:
     """A repeatable uniform sample of exactly ``size`` rows."""
     return sample_rows(MEASUREMENTS.load(spark, data_dir), size, seed=seed)

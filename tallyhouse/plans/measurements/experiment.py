@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import is_finite
-from tallyhouse.operators.comparisons import group_moments, levene_and_anova, sample_size_for_mean, tukey_pairs
+from tallyhouse.operators.comparisons import (
+    arm_posteriors,
+    group_moments,
+    levene_and_anova,
+    sample_size_for_mean,
+    tukey_pairs,
+)
 from tallyhouse.operators.joins import attach, side_by_side
 from tallyhouse.operators.sampling import DEFAULT_SALT, assign_arms, sample_rows
 from tallyhouse.plans.measurements.preparation import distinct_daytime_rows
@@ -92,3 +98,43 @@ def equal_size_group_sample(spark: SparkSession, data_dir: str, size: int = 1500
 def equal_size_arm_pairs(spark: SparkSession, data_dir: str, size: int = 1500, seed: int = 17) -> DataFrame:
     """Tukey's test on equal samples of the untreated arms, which should differ by chance alone."""
     return _arm_pairs(group_moments(equal_size_group_sample(spark, data_dir, size, seed), VALUE, ["arm"]))
+
+
+def run_sample_test(
+    spark: SparkSession,
+    source: Source | str,
+    folder: str,
+    salt: str = DEFAULT_SALT,
+    effect: float = 2.0,
+    size: int = 1500,
+    seed: int = 17,
+) -> DataFrame:
+    """Plant ``effect``, draw ``size`` rows of each arm, and store these ``samples`` and Tukey's ``pairs``."""
+    outcomes = planted_outcomes(MEASUREMENTS.read(spark, source), salt, effect).select("arm", "outcome")
+    drawn = checkpoint(sample_rows(outcomes, size, ["arm"], seed))
+    pairs = tukey_pairs(group_moments(drawn, "outcome", ["arm"]), "arm", ALPHA)
+    samples = drawn.groupBy("arm").agg(F.sort_array(F.collect_list("outcome")))
+    for side in "ab":
+        pairs = pairs.withColumnRenamed(f"group_{side}", f"arm_{side}")
+        pairs = attach(pairs, samples.toDF(f"arm_{side}", f"sample_{side}"), [f"arm_{side}"])
+    sides = [f"{name}_{side}" for name in ("arm", "n", "sample") for side in "ab"]
+    pairs = pairs.select(*sides, "mean_diff", "p_adjusted", "ci_low", "ci_high", "reject")
+    return write_report(folder, {"samples": drawn, "pairs": pairs})["pairs"]
+
+
+def planted_effect_sample_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether Tukey's test finds the arm with a planted effect of 2 from 1,500 measurements of each arm."""
+    return run_sample_test(spark, MEASUREMENTS.path(data_dir), new_folder(spark, "sample-test"))
+
+
+def run_bayesian_experiment(
+    spark: SparkSession, source: Source | str, folder: str, salt: str = DEFAULT_SALT, effect: float = 2.0
+) -> DataFrame:
+    """Plant ``effect``, and store and return each arm's posterior and its comparison with arm 0."""
+    moments = group_moments(planted_outcomes(MEASUREMENTS.read(spark, source), salt, effect), "outcome", ["arm"])
+    return write_report(folder, {"posteriors": arm_posteriors(moments, "arm", control=0)})["posteriors"]
+
+
+def measurement_bayesian_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arm's uplift, credible interval and probability of being the best, with an effect of 2 planted."""
+    return run_bayesian_experiment(spark, MEASUREMENTS.path(data_dir), new_folder(spark, "bayesian-experiment"))

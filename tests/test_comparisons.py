@@ -93,10 +93,10 @@ def test_a_single_group_cannot_be_compared(spark):
     assert_rows(tukey_pairs(group_moments(rows, "x", ["g"]), "g"), [])
 
 
-def test_an_identifier_is_refused_as_a_group(spark):
-    rows = spark.range(comparisons.MAX_COMPARED_GROUPS + 1).selectExpr("id", "id AS x")
-    with pytest.raises(ValueError, match="too many"):
-        tukey_pairs(group_moments(rows, "x", ["id"]), "id")
+def test_any_number_of_groups_can_be_compared(spark):
+    moments = spark.range(10_050).selectExpr("id", "2L AS n", "double(id) AS mean", "1D AS variance")
+    pairs = comparisons.tukey_pairs(moments, "id").where("group_a = 10047").select("group_b", "mean_diff")
+    assert_rows(pairs, [(10_048, 1.0), (10_049, 2.0)])
 
 
 def test_delivery_levene_and_anova(spark, tables):

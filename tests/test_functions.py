@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import distributions, times
 from tallyhouse.functions.numeric import mean, population_variance, sample_variance
 from tallyhouse.functions.randomness import md5_bucket, uniform
+from tallyhouse.runtime.session import settings
 from tallyhouse.runtime.tables import literal_table
-from tests.support import as_tuples, settings
+from tests.support import as_tuples
 
 
 def evaluate(spark, kind, values, expression):

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, broadcast_threshold
+from tallyhouse.runtime.session import settings
 from tallyhouse.runtime.tables import literal_table
 from tallyhouse.runtime.workspace import snapshot
-from tests.support import as_tuples, assert_rows, physical_plan, settings
+from tests.support import as_tuples, assert_rows, physical_plan
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 

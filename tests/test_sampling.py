@@ -13,8 +13,9 @@ from tallyhouse.plans.cars.records import car_train_test_split
 from tallyhouse.plans.deliveries.shape import delivery_jitter
 from tallyhouse.plans.measurements.distribution import measurement_random_sample
 from tallyhouse.plans.measurements.experiment import equal_size_group_sample
+from tallyhouse.runtime.session import settings
 from tallyhouse.sources.datasets import MEASUREMENTS
-from tests.support import as_tuples, assert_rows, largest_gap, settings
+from tests.support import as_tuples, assert_rows, largest_gap
 
 ARMS = """
     SELECT coalesce(nullif(('0x' || right(md5(user_id || '-exp_mess_1'), 1))::INT % 4, 1), 0), *
