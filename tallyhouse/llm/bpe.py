@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import constant
 from tallyhouse.llm.batches import lists_of, text_blocks, whole_text
-from tallyhouse.llm.literals import LiteralMap, constant, let
+from tallyhouse.llm.literals import LiteralMap, let
 from tallyhouse.llm.vocabulary import merge_long_word, pre_tokens
 from tallyhouse.runtime.session import parallelism
 from tallyhouse.runtime.workspace import stage

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
@@ -11,10 +10,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def constant(value: Any, data_type: str) -> Column:
-    """A nested value as one literal. It is sent as JSON, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+from tallyhouse.functions.numeric import constant
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import constant
 from tallyhouse.llm.batches import lists_of, offsets_of
 from tallyhouse.llm.kmeans_tree import KMeansTree
-from tallyhouse.llm.literals import constant
 from tallyhouse.llm.selection import sample_rows
 from tallyhouse.llm.vectors import BLOCK_ROWS, Vectors, as_matrix, block_count, dealt, ranked, search_blocks
 from tallyhouse.runtime.workspace import stage

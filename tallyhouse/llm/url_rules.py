@@ -12,8 +12,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numeric import constant
 from tallyhouse.llm.batches import whole_text, with_fields
-from tallyhouse.llm.literals import LiteralMap, constant, let
+from tallyhouse.llm.literals import LiteralMap, let
 from tallyhouse.runtime.session import parallelism
 from tallyhouse.runtime.workspace import stage
 

@@ -40,7 +40,8 @@ def test_unseen_and_odd_texts_are_judged_by_their_words_alone(spark):
     asked = literal_table(spark, asked, DOCUMENTS).selectExpr("*", "'x' AS score", "'x' AS flagged")
     scored = sorted(score_toxicity(asked, model).collect())
     assert [row.flagged for row in scored] == [False] * len(clean) + [True] * len(toxic)
-    assert all(0 <= row.score <= 1 and row.threshold == model.thresholds.get(row.lang, model.fallback) for row in scored)
+    assert all(0 <= row.score <= 1 for row in scored)
+    assert all(row.threshold == model.thresholds.get(row.lang, model.fallback) for row in scored)
     assert scored[0].score == scored[1].score and scored[-1].score == scored[-2].score
 
 
