@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.scratch import Store
 from tallyhouse.runtime.workspace import stage
 
 CONTRACTED_BATCHES = 100
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = stage) -> DataFrame:
     """The ``root``, the least node of its component, of each ``node`` but the roots, from two columns of longs.
 
     Each pass moves both ends of every edge to their least neighbours, which about halves the length of all paths.
@@ -23,10 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("first", "second")
     while True:
-        edges = stage(pairs.distinct().mapInArrow(_contract, "node long, root long"), "edges")
-        parents = stage(edges.groupBy("node").agg(F.min("root")), "parents")
+        edges = store(pairs.distinct().mapInArrow(_contract, "node long, root long"), "edges")
+        parents = store(edges.groupBy("node").agg(F.min("root")), "parents")
         both = edges.join(parents.toDF("node", "of_node"), "node").join(parents.toDF("root", "of_root"), "root", "left")
-        moved = stage(both.withColumn("of_root", F.coalesce("of_root", "root")), "moved-edges")
+        moved = store(both.withColumn("of_root", F.coalesce("of_root", "root")), "moved-edges")
         if moved.where("of_node != root OR of_root != root").isEmpty():
             return edges
         higher = F.explode(F.array("node", F.greatest("of_node", "of_root")))

@@ -21,6 +21,7 @@ from tallyhouse.functions.numeric import named
 from tallyhouse.llm.batches import lists_of, whole_text, with_computed
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.minhash import Banding, joining_links, shingle_sets
+from tallyhouse.llm.scratch import Store, store_for
 from tallyhouse.llm.selection import listed_rows
 from tallyhouse.operators.joins import join_on, union_all
 from tallyhouse.runtime.session import parallelism
@@ -72,7 +73,7 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, key, text, similarity, banding, TILE_SHINGLES)
     counted = groups.groupBy("doc_id", "text_hash").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("rows"))
-    listed = stage(counted.where("NOT stays OR rows > 1"), "duplicates")
+    listed = store(counted.where("NOT stays OR rows > 1"), "duplicates")
     identity = _identity(docs, key, text)
     repeated = listed_rows(docs, identity, listed.where("stays")).dropDuplicates([key, text])
     return listed_rows(docs, identity, listed, "anti").unionByName(repeated)
@@ -89,18 +90,20 @@ def _groups(
     """Each row's identity, ``n_shingles`` and ``component_id``, and whether it ``stays`` to stand for its group."""
     rows = docs.select(*named(_identity(docs, key, text)), whole_text(text).alias("text"))
     sketches = stage(_sketch(rows, similarity, banding), "sketches")
+    store = store_for(docs.sparkSession, sketches.count())
     sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
     nodes = sets.agg(*_first_row(), *[F.first(name).alias(name) for name in ("n_shingles", "halves")])
-    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    members = _bucket_members(_table_keys(nodes))
+    members = _bucket_members(_table_keys(nodes, store), store)
     leaders = members.groupBy("node").agg(F.max_by("pivot", "centrality").alias("leader"))
-    followers = stage(leaders.join(nodes.drop("fingerprint", "halves"), "node"), "followers")
-    tiles = _Tiles(_texts_of(followers, rows), similarity, tile_shingles)
+    followers = store(leaders.join(nodes.drop("fingerprint", "halves"), "node"), "followers")
+    tiles = _Tiles(store(_texts_of(followers, rows), "candidate-texts"), similarity, tile_shingles, store)
     star_links = tiles.links(_against_leaders(followers))
-    links = star_links.union(tiles.links(_still_open(followers, members, star_links)))
+    links = star_links.union(tiles.links(_still_open(followers, members, star_links, store)))
 
-    labelled = sketches.join(_first_of_components(nodes, connected_components(links)), "fingerprint", "left")
+    firsts = _first_of_components(nodes, connected_components(links, store), store)
+    labelled = sketches.join(firsts, "fingerprint", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return labelled.withColumn("stays", F.expr("doc_id <=> component_id AND text_hash = nvl(first_hash, text_hash)"))
 
@@ -121,13 +124,13 @@ def _sketch(rows: DataFrame, similarity: Similarity, banding: Banding) -> DataFr
     return with_computed(rows, sketch, "n_shingles long, fingerprint binary, halves array<long>", "text").drop("text")
 
 
-def _table_keys(nodes: DataFrame) -> DataFrame:
+def _table_keys(nodes: DataFrame, store: Store) -> DataFrame:
     """Each node's table keys and its centrality, which is greater the more common its half keys are.
 
     A half key that no other node has cannot be part of a shared table key, so only the others are combined.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = stage(halves.groupBy("half").count().where("count > 1"), "shared-halves")
+    shared = store(halves.groupBy("half").count().where("count > 1"), "shared-halves")
     in_first = F.col("half").bitwiseAND(1) == 0
     centrality = F.shiftleft(F.sum("count"), TIE_BITS) + F.pmod(F.xxhash64("node"), F.lit(1 << TIE_BITS))
     collections = halves.join(shared, "half").groupBy("node")
@@ -136,12 +139,12 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
         F.collect_list(F.when(in_first, F.col("half"))).alias("first"),
         F.collect_list(F.when(~in_first, F.col("half"))).alias("second"),
     )
-    collections = stage(collections.where((F.size("first") > 0) & (F.size("second") > 0)), "collections")
+    collections = store(collections.where((F.size("first") > 0) & (F.size("second") > 0)), "collections")
     pairs = collections.withColumn("first", F.explode("first")).withColumn("second", F.explode("second"))
     return pairs.select(F.xxhash64("first", "second").alias("key"), "node", "centrality")
 
 
-def _bucket_members(keys: DataFrame) -> DataFrame:
+def _bucket_members(keys: DataFrame, store: Store) -> DataFrame:
     """The nodes of each shared key, with the most central of them as ``pivot``. Equal buckets count once."""
     buckets = keys.groupBy("key").agg(
         F.count("*").alias("size"),
@@ -150,14 +153,14 @@ def _bucket_members(keys: DataFrame) -> DataFrame:
         F.max("centrality").alias("centrality"),
     )
     distinct = buckets.where("size > 1").groupBy("membership", "pivot", "centrality").agg(F.min("key").alias("key"))
-    return stage(keys.drop("centrality").join(stage(distinct.drop("membership"), "buckets"), "key"), "members")
+    return store(keys.drop("centrality").join(store(distinct.drop("membership"), "buckets"), "key"), "members")
 
 
 def _texts_of(followers: DataFrame, rows: DataFrame) -> DataFrame:
     """One text for each node that has candidates."""
     found = listed_rows(rows, {"doc_id": rows["doc_id"]}, followers)
     found = join_on(found, followers, ["doc_id", "text_hash"])
-    return stage(found.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    return found.select("node", "text").dropDuplicates(["node"])
 
 
 def _side(nodes: DataFrame, first: Column | str, second: Column | str, is_right: Column | bool) -> DataFrame:
@@ -172,12 +175,12 @@ def _against_leaders(followers: DataFrame) -> DataFrame:
     return _side(leaders, "leader", "leader", False).union(_side(others, "leader", "leader", True))
 
 
-def _still_open(followers: DataFrame, members: DataFrame, star_links: DataFrame) -> DataFrame:
+def _still_open(followers: DataFrame, members: DataFrame, star_links: DataFrame, store: Store) -> DataFrame:
     """Matches that cover every pair of candidates which the links to leaders have not joined."""
     placed = followers.join(star_links.toDF("cell", "node"), "node", "left")
-    placed = stage(placed.select("node", "leader", F.coalesce("cell", "node").alias("cell"), "n_shingles"), "cells")
-    seated = stage(members.select("key", "node").join(placed, "node"), "seats")
-    present = stage(seated.select("key", F.col("leader").alias("other")).distinct(), "bucket-leaders")
+    placed = store(placed.select("node", "leader", F.coalesce("cell", "node").alias("cell"), "n_shingles"), "cells")
+    seated = store(members.select("key", "node").join(placed, "node"), "seats")
+    present = store(seated.select("key", F.col("leader").alias("other")).distinct(), "bucket-leaders")
     contacts = seated.join(present, "key").where("leader != other").drop("key").distinct()
     first, second = F.least("leader", "other"), F.greatest("leader", "other")
     return union_all(
@@ -196,27 +199,28 @@ class _Tiles:
     texts: DataFrame
     similarity: Similarity
     tile_shingles: int
+    store: Store
 
     def links(self, sides: DataFrame) -> DataFrame:
-        similarity, is_right = self.similarity, F.col("is_right")
+        similarity, store, is_right = self.similarity, self.store, F.col("is_right")
 
         def blocks(side: Column) -> Column:
             weight = F.least(F.col("n_shingles") + DOCUMENT_SHINGLES, F.lit(self.tile_shingles))
             return F.ceil(F.sum(F.when(side, weight)) / self.tile_shingles)
 
-        sides = stage(sides, "sides")
+        sides = store(sides, "sides")
         shapes = sides.groupBy("match").agg(
             blocks(~is_right).alias("rows"), blocks(is_right).alias("columns"), F.min("cell"), F.max("cell")
         )
         shapes = shapes.where(F.col("min(cell)") != F.col("max(cell)")).select("match", "rows", "columns").dropna()
         own, opposite = (F.when(side, F.col("columns")).otherwise(F.col("rows")) for side in (is_right, ~is_right))
-        dealt = sides.join(stage(shapes, "match-shapes"), "match").join(self.texts, "node")
+        dealt = sides.join(store(shapes, "match-shapes"), "match").join(self.texts, "node")
         dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), own))
         dealt = dealt.withColumn("opposite", F.explode(F.sequence(F.lit(0), opposite - 1)))
         tile = F.when(is_right, F.array("opposite", "own")).otherwise(F.array("own", "opposite"))
         dealt = dealt.select(F.concat("match", tile).alias("tile"), "is_right", "node", "cell", "text")
         grouped = dealt.repartition(parallelism(sides.sparkSession), "tile").groupBy("tile")
-        return stage(grouped.applyInArrow(lambda rows: _confirm(rows, similarity), "left long, right long"), "links")
+        return store(grouped.applyInArrow(lambda rows: _confirm(rows, similarity), "left long, right long"), "links")
 
 
 def _confirm(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -228,9 +232,9 @@ def _confirm(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"left": ends[:, 0], "right": ends[:, 1]})
 
 
-def _first_of_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def _first_of_components(nodes: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     """For each fingerprint, the identity of its component's first row, as ``component_id`` and ``first_hash``."""
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = stage(rooted.select("fingerprint", "doc_id", "text_hash", "root"), "rooted")
-    firsts = stage(rooted.groupBy("root").agg(*_first_row()).toDF("root", "component_id", "first_hash"), "firsts")
+    rooted = store(rooted.select("fingerprint", "doc_id", "text_hash", "root"), "rooted")
+    firsts = store(rooted.groupBy("root").agg(*_first_row()).toDF("root", "component_id", "first_hash"), "firsts")
     return rooted.join(firsts, "root").select("fingerprint", "component_id", "first_hash")
