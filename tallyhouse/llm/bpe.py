@@ -130,33 +130,36 @@ def _fold(word: Column, ranks: LiteralMap) -> Column:
     least cell is the next merge. That closes the cells inside the new piece and renews the two at its ends.
     """
 
-    def cell(start: Column, end: Column) -> Column:
-        rank = F.coalesce(ranks.get(F.substring(word, start, end - start)), F.lit(NO_MERGE))
+    def look_up(start: Column, length: Column) -> Column:
+        return let(F.substring(word, start, length), ranks.get)
+
+    def cell(start: Column, end: Column, length: Column) -> Column:
+        rank = F.coalesce(look_up(start, length), F.lit(NO_MERGE))
         return rank.bitwiseOR(F.shiftleft(start, PLACE_BITS).bitwiseOR(end))
 
     def merge(cells: Column, start: Column, end: Column) -> Column:
         return F.concat(
             F.slice(cells, 1, start - 1),
-            F.transform(F.array(_start(cells[start - 1])), lambda before: cell(before, end)),
+            F.array(let(_start(cells[start - 1]), lambda before: cell(before, end, end - before))),
             F.array_repeat(F.lit(CLOSED), end - start - 1),
-            F.transform(F.array(_end(cells[end - 1])), lambda beyond: cell(start, beyond)),
+            F.array(let(_end(cells[end - 1]), lambda beyond: cell(start, beyond, beyond - start))),
             F.slice(cells, end + 1, 1 << PLACE_BITS),
         )
 
     def step(cells: Column, _: Column) -> Column:
         def apply(best: Column) -> Column:
-            merged = F.zip_with(F.array(_start(best)), F.array(_end(best)), lambda start, end: merge(cells, start, end))
-            return F.when(best < NO_MERGE, merged[0]).otherwise(cells)
+            merged = let(_start(best), lambda start: let(_end(best), lambda end: merge(cells, start, end)))
+            return F.when(best < NO_MERGE, merged).otherwise(cells)
 
         return let(F.array_min(cells), apply)
 
     def ids(cells: Column) -> Column:
         def piece(one: Column, place: Column) -> Column:
-            return F.when(one != CLOSED, _rank(ranks.get(F.substring(word, place + 1, _end(one) - place - 1))))
+            return F.when(one != CLOSED, _rank(look_up(place + 1, _end(one) - place - 1)))
 
         return F.array_compact(F.transform(cells, piece))
 
-    single_bytes = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda start: cell(start, start + 2))
+    single_bytes = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda at: cell(at, at + 2, F.lit(2)))
     cells = F.concat(F.array(F.lit(CLOSED)), single_bytes)
     return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 4), cells, step, ids)
 

@@ -14,8 +14,11 @@ from tallyhouse.functions.numeric import constant
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside lambdas.
+
+    A fold over nothing hands its starting value straight to its last step, and allocates no array on the way.
+    """
+    return F.aggregate(F.array().cast("array<int>"), value, lambda same, _: same, lambda bound: body(bound))
 
 
 @dataclass(frozen=True)
