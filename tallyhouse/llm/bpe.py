@@ -24,7 +24,7 @@ from tallyhouse.runtime.session import parallelism
 from tallyhouse.runtime.workspace import stage
 
 BLOCK_BYTES = 8 << 20
-SHARED_WORDS = 1_500_000
+SHARED_WORDS = 500_000
 LONGEST_SHARED = 32
 ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
 # It stands for no byte and so merges with nothing, but gives a word's first and last piece a neighbour.
@@ -53,9 +53,10 @@ def encode(
     shifted = {piece.decode(ONE_CHARACTER_PER_BYTE): rank << 2 * PLACE_BITS for piece, rank in ranks.items()}
     rank_map = LiteralMap.of(shifted, "long")
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text(text).alias("text"))
-    known = _fold_shared_words(rows.select("text"), rank_map, block_bytes, shared_words)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    known = broadcast(_fold_shared_words(rows.select("text"), rank_map, block_bytes, shared_words))
     blocks = rows.mapInArrow(
-        lambda batches: (_list_words(block, known, ranks) for block in text_blocks(batches, block_bytes)),
+        lambda batches: (_list_words(block, known.value, ranks) for block in text_blocks(batches, block_bytes)),
         "words array<struct<bytes: binary, ids: array<int>>>, "
         f"docs array<struct<kept: struct<{rows.schema['kept'].dataType.toDDL()}>, words: array<int>>>",
     )
