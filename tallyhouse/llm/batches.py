@@ -62,6 +62,12 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def sliced(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+    """The texts a bounded number of bytes at a time, without ever copying all of them."""
+    chunked = texts if isinstance(texts, pa.ChunkedArray) else pa.chunked_array([texts])
+    return (chunked[rows].combine_chunks() for rows in slices(chunked, SLICE_BYTES))
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A task's rows regrouped into batches of about ``size`` bytes of their column ``text``."""
     held, held_bytes = [], 0

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import SLICE_BYTES, lists_of, slices, whole_text, with_computed
+from tallyhouse.llm.batches import lists_of, sliced, whole_text, with_computed
 from tallyhouse.llm.labellers import LABELLERS, LabelModel, Measures
 from tallyhouse.llm.learning import Adam, sigmoid
 from tallyhouse.llm.selection import sample_texts
@@ -88,7 +88,7 @@ def fit_quality(
     patterns = sorted(with_computed(rows, vote, "votes array<tinyint>", "text").groupBy("votes").count().collect())
     counts = np.array([count for _, count in patterns], np.float64)
     labels = LabelModel.estimate(np.reshape([votes for votes, _ in patterns], (-1, len(LABELLERS))), counts)
-    sample = sample_texts(rows, sample_documents, sample_bytes, int(counts.sum()))["text"].combine_chunks()
+    sample = sample_texts(rows, sample_documents, sample_bytes, int(counts.sum()))["text"]
     return QualityModel(labels, _train(sample, labels))
 
 
@@ -109,8 +109,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", thre
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
-def _train(texts: pa.Array, labels: LabelModel) -> np.ndarray:
-    measured = (Measures.of(texts[part]) for part in slices(texts, SLICE_BYTES))
+def _train(texts: pa.ChunkedArray, labels: LabelModel) -> np.ndarray:
+    measured = map(Measures.of, sliced(texts))
     batches = [(Features.of(measures), labels.posterior(measures.votes)) for measures in measured]
     weights = np.zeros(FEATURE_SLOTS + 1)
     weights[-1] = np.log(labels.shares[0] / labels.shares[1:].sum())

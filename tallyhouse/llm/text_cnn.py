@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.batches import SLICE_BYTES, slices
+from tallyhouse.llm.batches import sliced
 from tallyhouse.llm.learning import Adam, sigmoid
 from tallyhouse.llm.words import Words, combine, hash_strings
 
@@ -83,7 +83,7 @@ class TextCnn:
         return best, starts
 
 
-def train(texts: pa.Array, labels: np.ndarray, share: float, plan: Training = Training()) -> TextCnn:
+def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, share: float, plan: Training = Training()) -> TextCnn:
     """Fit a network by backpropagation. Its scores assume that class 1 makes up ``share`` of all texts.
 
     Unless both classes are present nothing can be learned, and every text scores ``share``.
@@ -116,7 +116,7 @@ def _hashed_words(texts: pa.Array, table_rows: int) -> tuple[Words, np.ndarray]:
 
 
 def _examples(texts: pa.Array, table_rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    hashed = (_hashed_words(texts[part], table_rows) for part in slices(texts, SLICE_BYTES))
+    hashed = (_hashed_words(part, table_rows) for part in sliced(texts))
     return [(rows, words.codes[start:end]) for words, rows in hashed for start, end in pairwise(words.offsets)]
 
 

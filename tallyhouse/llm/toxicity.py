@@ -55,15 +55,14 @@ def fit_toxicity(
     calibrates = F.pmod(F.hash("id"), F.lit(CALIBRATION_FOLDS)) == 0
     sizes = {False: 0, True: 0, **dict(known.groupBy("toxic").count().collect())}
 
-    def drawn(toxic: bool) -> pa.Array:
+    def drawn(toxic: bool) -> pa.Table:
         ids = known.where(~calibrates & (F.col("toxic") == toxic)).select("id")
         chosen = rows.join(F.broadcast(sample_rows(ids, class_documents, sizes[toxic])), "id", "semi")
-        sample = sample_texts(chosen.select("text"), class_documents, class_bytes, total=class_documents)
-        return sample["text"].combine_chunks()
+        return sample_texts(chosen.select("text"), class_documents, class_bytes, total=class_documents)
 
     clean, toxic = drawn(False), drawn(True)
     share = sizes[True] / sum(sizes.values()) if len(clean) and len(toxic) else 1 / SCORE_STEPS
-    network = train(pa.concat_arrays([clean, toxic]), np.repeat([0, 1], [len(clean), len(toxic)]), share, plan)
+    network = train(pa.concat_tables([clean, toxic])["text"], np.repeat([0, 1], [len(clean), len(toxic)]), share, plan)
 
     unseen = _with_score(listed_rows(rows, {"id": rows["id"]}, known.where(calibrates)), network, "text")
     counts = stage(_count_by_step(unseen.drop("text").join(known, "id")), "score-counts")
