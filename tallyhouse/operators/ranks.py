@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import is_finite
-from tallyhouse.operators.joins import attach, union_all
+from tallyhouse.operators.joins import attach, broadcast_threshold, join_on, union_all
 from tallyhouse.runtime.session import parallelism
 from tallyhouse.runtime.workspace import Snapshot, snapshot
 
@@ -65,11 +65,11 @@ def rank_runs(
             )
         )
         nearby = values.where(x.between(kept.figures["low"], kept.figures["high"]))
-        inside = attach(nearby.withColumn("_parent", _cell(x, bits)), parents, [*by, "_parent"])
+        nearby = nearby.withColumn("_parent", _cell(x, bits))
         if finer_bits is None or kept.figures["largest"] <= SORTED_CELL_ROWS:
-            settled.append(_split_cells(inside, by, x).where(wanted))
+            settled.append(_split_cells(nearby, parents, by, x).where(wanted))
             break
-        cells = _split_cells(inside, by, _cell(x, finer_bits)).where(wanted)
+        cells = _split_cells(nearby, parents, by, _cell(x, finer_bits)).where(wanted)
     unsigned_zero = F.when(x == 0, F.abs(x)).otherwise(x).alias("value")
     return union_all(part.select(*by, unsigned_zero, "first_rank", "last_rank", "n") for part in settled)
 
@@ -89,8 +89,12 @@ def index_runs(runs: DataFrame) -> Snapshot:
 
 
 def look_up_ranks(requests: DataFrame, rank: str, index: Snapshot, by: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of the run that holds each requested rank. Requests carry their group's ``n``."""
-    candidates = attach(requests.withColumn("_block", _block(F.col(rank))), index, [*by, "n", "_block"])
+    """Add the columns of the run that holds each requested rank.
+
+    Requests carry their group's ``n``. Each group makes a bounded number of them, so no block needs salting.
+    """
+    placed, keys = requests.withColumn("_block", _block(F.col(rank))), [*by, "n", "_block"]
+    candidates = attach(placed, index, keys) if _is_small(index) else join_on(placed, index.frame.hint("merge"), keys)
     return candidates.where(F.col(rank).between(F.col("first_rank"), F.col("last_rank"))).drop("_block")
 
 
@@ -116,10 +120,22 @@ def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFr
     return values.groupBy(*keys, cell.alias("_cell")).agg(*figures)
 
 
-def _split_cells(inside: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
+def _is_small(table: Snapshot) -> bool:
+    return table.size_bytes <= broadcast_threshold(table.frame.sparkSession)
+
+
+def _split_cells(values: DataFrame, parents: Snapshot, by: Sequence[str], cell: Column) -> DataFrame:
+    """Rank the finer cells inside ``parents``. Only counts are shuffled, never the rows themselves.
+
+    Few parents pick their rows where these are read. Many are joined to the counts, of which each has a bounded number.
+    """
+    keys = [*by, "_parent"]
+    if _is_small(parents):
+        counted = _count_cells(attach(values, parents, keys), [*by, "n", "_below"], cell)
+    else:
+        counted = join_on(_count_cells(values, keys, cell), parents.frame.hint("merge"), keys).drop("_parent")
     siblings = Window.partitionBy(*by, "_below").orderBy("_cell")
     so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = _count_cells(inside, [*by, "n", "_below"], cell)
     ranked = counted.withColumn("last_rank", F.col("_below") + F.sum("count").over(so_far))
     return ranked.withColumn("first_rank", F.col("last_rank") - F.col("count") + 1)
 

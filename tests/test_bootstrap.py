@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
 
+from tallyhouse.operators import ranks
 from tallyhouse.operators.bootstrap import quantile_ab_test, quantile_replicates
 from tallyhouse.plans.deliveries.design import aa_bootstrap_check
 from tallyhouse.plans.deliveries.effects import (
@@ -14,8 +16,10 @@ from tallyhouse.plans.deliveries.effects import (
     delivery_ab_test,
     district_full_size_bootstrap,
 )
+from tallyhouse.runtime.session import settings
 from tallyhouse.runtime.tables import literal_table
-from tests.support import TIMED_ORDERS, as_tuples, assert_rows, largest_gap
+from tallyhouse.runtime.workspace import snapshot
+from tests.support import TIMED_ORDERS, as_tuples, assert_rows, largest_gap, physical_plan, write_tables
 
 ARM_TIMES = f"SELECT experiment_group, delivery_time FROM {TIMED_ORDERS}"
 
@@ -113,3 +117,25 @@ def test_aa_bootstrap_check(spark, tables):
         for order_id, time in orders:
             sides[hashlib.md5(f"{order_id}-{row.split_no}".encode()).digest()[-1] % 2].append(time)
         assert_interval(row, row.reject, *sides, None)
+
+
+def test_splits_of_fractional_times_are_counted_before_any_shuffle(spark, tmp_path, monkeypatch):
+    times = np.random.default_rng(0).lognormal(3.5, 0.02, 2000)
+    orders = [(order_id, time, "north", "control") for order_id, time in enumerate(times)]
+    plans = []
+
+    def recorded(df, **figures):
+        plans.append(re.findall(r"(?m)^\(\d+\) (\w+)", physical_plan(df)))
+        return snapshot(df, **figures)
+
+    monkeypatch.setattr(ranks, "snapshot", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = aa_bootstrap_check(spark, write_tables(tmp_path, {"deliveries": orders}).folder, splits=10).collect()
+
+    # A pass over the orders deals them out, sorts them and then multiplies them by the splits.
+    passes = re.findall(r"Exchange Sort Generate (?:Project |Filter )*(\w+)", " ".join(map(" ".join, plans)))
+    assert passes == ["HashAggregate", "HashAggregate"]
+    for row in rows:
+        sides = np.array([hashlib.md5(f"{order[0]}-{row.split_no}".encode()).digest()[-1] % 2 for order in orders])
+        exact = np.quantile(times[sides == 1], 0.9) - np.quantile(times[sides == 0], 0.9)
+        assert row.effect == pytest.approx(exact, abs=1e-9)
