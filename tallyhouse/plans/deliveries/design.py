@@ -17,9 +17,12 @@ from tallyhouse.operators.comparisons import (
     sample_size_for_share,
     with_false_positive_rate,
 )
-from tallyhouse.plans.deliveries.orders import CONTROL, TIME, district_orders, timed_orders, with_arms
+from tallyhouse.operators.power import quantile_power_curve
+from tallyhouse.plans.deliveries.orders import CONTROL, TEST, TIME, district_orders, timed_orders, with_arms
 from tallyhouse.sources.datasets import DELIVERIES
 
+TRIAL_SIZES = (100, 200, 500, 1000, 10_000)
+
 
 def arm_summary(deliveries: DataFrame, *by: str) -> DataFrame:
     """Per arm: its orders, those with a finite time, and their mean and population deviation."""
@@ -61,6 +64,16 @@ def proportion_sample_size(spark: SparkSession, data_dir: str, slow_after: float
     return needed.withColumn("enough", F.col("n") >= F.col("needed_n"))
 
 
+def delivery_power_curve(
+    spark: SparkSession, data_dir: str, power: float = 0.8, trials: int = 1000, seed: int = 0
+) -> DataFrame:
+    """The power and interval width of the 90th-percentile test by sample size, and the least size that suffices."""
+    orders = timed_orders(DELIVERIES.load(spark, data_dir))
+    curve = quantile_power_curve(orders, TIME, "arm", TRIAL_SIZES, CONTROL, TEST, trials=trials, seed=seed)
+    sufficient = F.when(F.col("power") >= power, F.col("sample_size"))
+    return curve.withColumn("needed_n", F.min(sufficient).over(Window.partitionBy()))
+
+
 def _control_splits(spark: SparkSession, data_dir: str, splits: int) -> DataFrame:
     orders = timed_orders(DELIVERIES.load(spark, data_dir))
     return repeated_splits(orders.where(F.col("arm") == CONTROL), "order_id", TIME, splits)
