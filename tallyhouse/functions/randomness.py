@@ -80,21 +80,3 @@ def adjacent_uniform_order_statistics(k: Column, size: Column, replicates: int,
         return pa.ListArray.from_arrays(np.arange(len(ks) + 1, dtype=np.int32) * replicates, pairs)
 
     return draw(k, size, seed)
-
-
-def uniform_order_statistics(first: Column, last: Column, size: Column, seed: Column) -> Column:
-    """The ``first``-th to the ``last``-th smallest of ``size`` uniform draws, without making the other draws.
-
-    The gaps between sorted uniform draws are exponential variables scaled to sum to one, and the gaps on either
-    side of the stretch add up to one gamma variable each.
-    """
-
-    @F.arrow_udf("array<double>")
-    def draw(firsts: pa.Array, lasts: pa.Array, sizes: pa.Array, seeds: pa.Array) -> pa.Array:
-        stretches = []
-        for low, high, count, state in zip(*[column.to_pylist() for column in (firsts, lasts, sizes, seeds)]):
-            ends = np.random.default_rng(state).gamma([low, *[1] * (high - low), count - high + 1]).cumsum()
-            stretches.append(ends[:-1] / ends[-1])
-        return pa.array(stretches, pa.list_(pa.float64()))
-
-    return draw(first, last, size, seed)

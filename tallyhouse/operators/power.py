@@ -6,12 +6,14 @@ law of consecutive order statistics, and looked up by rank, so neither samples n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.randomness import adjacent_uniform_order_statistics, keyed_seed, uniform_order_statistics
+from tallyhouse.functions.randomness import keyed_seed
 from tallyhouse.operators.quantiles import Position
 from tallyhouse.operators.ranks import index_runs, look_up_ranks, rank_runs
 from tallyhouse.runtime.session import parallelism
@@ -34,7 +36,7 @@ def quantile_power_curve(
 
     A trial draws that many finite values from each arm with replacement. There are no rows if an arm is empty.
     """
-    arms = df.where(F.col(arm).isin(control, test))
+    arms = df.where(F.col(arm).isin(control, test)).select(arm, F.col(value).cast("double"))
     samples = _trial_replicates(arms, value, arm, sizes, probability, trials, replicates, seed)
     sides = [F.first(F.when(F.col(arm) == name, F.col("statistics")), ignorenulls=True) for name in (test, control)]
     ordered = F.sort_array(F.zip_with(*sides, lambda treated, untreated: treated - untreated))
@@ -65,7 +67,7 @@ def _trial_replicates(
 ) -> DataFrame:
     """Per ``sample_size``, ``trial`` and arm: the quantiles of that sample's resamples, as ``statistics``."""
     index = index_runs(rank_runs(df, value, [arm]))
-    keys, size, first = ["sample_size", "trial", arm], F.col("sample_size").cast("long"), F.col("_first")
+    keys, size = ["sample_size", "trial", arm], F.col("sample_size").cast("long")
     samples = (
         index.frame.select(arm, "n")
         .distinct()
@@ -74,24 +76,46 @@ def _trial_replicates(
         .repartition(parallelism(df.sparkSession), "trial")
     )
     position = Position.at(probability, size)
-    # The resamples depend only on the keys, so they are drawn twice rather than carried through the look-up.
-    resamples = adjacent_uniform_order_statistics(position.lower_rank, size, replicates, keyed_seed(*keys, seed=seed))
-    stretches = samples.withColumn("_shares", resamples).select(
-        *samples.columns,
-        _rank_at(F.array_min("_shares.lower"), size).alias("_first"),
-        _rank_at(F.array_max("_shares.upper"), size).alias("_last"),
-    )
-    shares = uniform_order_statistics(first, F.col("_last"), size, keyed_seed(*keys, F.lit("sample"), seed=seed))
-    drawn = stretches.withColumn("_share", F.explode(shares)).withColumn("_rank", _rank_at(F.col("_share"), F.col("n")))
-    found = look_up_ranks(drawn, "_rank", index, [arm]).groupBy(*keys, "_first")
-    found = found.agg(F.sort_array(F.collect_list("value")).alias("_values")).withColumn("_shares", resamples)
-
-    def statistic(pair: Column) -> Column:
-        places = [_rank_at(pair[side], size) - first for side in ("lower", "upper")]
-        return position.interpolate(*[F.col("_values")[place] for place in places])
-
-    return found.select(*keys, F.transform("_shares", statistic).alias("statistics"))
-
-
-def _rank_at(share: Column, count: Column) -> Column:
-    return F.greatest(F.ceil(share * count), F.lit(1))
+    # A trial depends only on its keys, so its resamples are drawn twice rather than carried through the look-up.
+    trial = F.array(position.lower_rank, size, keyed_seed(*keys, seed=seed))
+    draw_stretch, resample = _trial_draws(replicates)
+    drawn = samples.withColumn("_share", F.explode(draw_stretch(trial)))
+    requests = drawn.withColumn("_rank", F.greatest(F.ceil(F.col("_share") * F.col("n")), F.lit(1)))
+    found = look_up_ranks(requests, "_rank", index, [arm])
+    stretches = found.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("_stretch"))
+    weight = position.interpolate(F.lit(0), F.lit(1))
+    spread = stretches.repartition(parallelism(df.sparkSession), "sample_size", "trial")
+    return spread.select(*keys, resample(trial, "_stretch", weight).alias("statistics"))
+
+
+def _trial_draws(replicates: int) -> tuple[Callable[..., Column], Callable[..., Column]]:
+    """The two random steps of a trial, which is given as its quantile's lower rank, its size and its seed."""
+
+    def places(rank: int, size: int, seed: int) -> np.ndarray:
+        """Where in the sorted sample each resample finds the two neighbours of its quantile."""
+        generator = np.random.default_rng([seed, 0])
+        lower = generator.beta(rank, size - rank + 1, replicates)
+        gap = generator.beta(1, size - rank, replicates) if rank < size else 0
+        return np.ceil(np.array([lower, lower + (1 - lower) * gap]) * size).clip(1, size).astype(np.int64)
+
+    @F.arrow_udf("array<double>")
+    def draw_stretch(trials: pa.Array) -> pa.Array:
+        """The sorted uniform draws over those places. Their gaps are gamma variables, scaled to sum to one."""
+        stretches = []
+        for rank, size, seed in trials.to_pylist():
+            read = places(rank, size, seed)
+            shapes = [read.min(), *[1] * np.ptp(read), size - read.max() + 1]
+            ends = np.random.default_rng([seed, 1]).gamma(shapes).cumsum()
+            stretches.append(ends[:-1] / ends[-1])
+        return pa.array(stretches, pa.list_(pa.float64()))
+
+    @F.arrow_udf("array<double>")
+    def resample(trials: pa.Array, stretches: pa.Array, weights: pa.Array) -> pa.Array:
+        statistics = []
+        for trial, stretch, weight in zip(trials.to_pylist(), stretches, weights.to_pylist()):
+            read = places(*trial)
+            lower, upper = stretch.values.to_numpy()[read - read.min()]
+            statistics.append(lower + (upper - lower) * weight)
+        return pa.array(statistics, pa.list_(pa.float64()))
+
+    return draw_stretch, resample
