@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numeric import polynomial
-
 # Tasks receive this module's helpers with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -78,7 +77,7 @@ def log_gamma(x: Column) -> Column:
 def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function, to about twelve digits even in the far tails."""
     x = F.abs(z)
-    above, below = (reduce(lambda total, term: total * x + term, reversed(terms)) for terms in NEAR_TAIL)
+    above, below = (_horner(x, terms) for terms in NEAR_TAIL)
     fraction = F.aggregate(F.sequence(F.lit(FRACTION_TERMS), F.lit(1)), x.cast("double"), lambda rest, k: x + k / rest)
     tail = F.exp(-x * x / 2) * F.when(x < 3, above / below).otherwise(1 / (fraction * math.sqrt(2 * math.pi)))
     return F.abs((z > 0).cast("double") - tail)
@@ -89,17 +88,31 @@ def normal_density(z: Column) -> Column:
     return F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
 
 
-def normal_quantile(p: Column) -> Column:
-    """The standard normal quantile of ``p`` in (0, 1), to about 16 digits."""
+def with_normal_quantile(df: DataFrame, name: str, p: Column) -> DataFrame:
+    """Add the standard normal quantile of ``p`` in (0, 1) as the column ``name``, to about 16 digits.
+
+    One projection picks the argument and the coefficients of the region that ``p`` lies in. The next then needs
+    only one ratio of polynomials, which is short enough for the JVM to compile.
+    """
+
+    def region(argument: Column, factor: Column, coefficients: tuple) -> Column:
+        terms = F.lit([*coefficients[0], *coefficients[1]])
+        return F.struct(argument.alias("x"), factor.alias("factor"), terms.alias("terms"))
+
+    offset, depth = p - 0.5, F.sqrt(-F.log(F.least(p, 1 - p)))
+    chosen = (
+        F.when(F.abs(offset) <= 0.425, region(0.425**2 - offset * offset, offset, CENTRE))
+        .when(depth <= 5, region(depth - 1.6, F.signum(offset), TAIL))
+        .otherwise(region(depth - 5, F.signum(offset), FAR_TAIL))
+    )
+    held, count = F.col(name), len(CENTRE[0])
+    terms = [F.get(held["terms"], place) for place in range(2 * count)]
+    above, below = (_horner(held["x"], half) for half in (terms[:count], terms[count:]))
+    return df.withColumn(name, chosen).withColumn(name, held["factor"] * (above / below))
 
-    def ratio(x: Column, coefficients: tuple) -> Column:
-        return polynomial(x, coefficients[0]) / polynomial(x, coefficients[1])
 
-    offset = p - 0.5
-    depth = F.sqrt(-F.log(F.least(p, 1 - p)))
-    tail = F.when(depth <= 5, ratio(depth - 1.6, TAIL)).otherwise(ratio(depth - 5, FAR_TAIL))
-    centre = offset * ratio(0.425**2 - offset * offset, CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+def _horner(x: Column, terms: Sequence) -> Column:
+    return reduce(lambda total, term: total * x + term, reversed(terms))
 
 
 def f_tail(statistic: Column, df_between: Column, df_within: Column) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.distributions import kolmogorov_tail, normal_cdf, normal_quantile
+from tallyhouse.functions.distributions import kolmogorov_tail, normal_cdf, with_normal_quantile
 from tallyhouse.functions.numeric import is_finite, mean, polynomial, population_variance
 from tallyhouse.operators.comparisons import group_moments
 from tallyhouse.operators.joins import attach
@@ -35,12 +35,8 @@ def normal_qq(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     top = F.pow(0.5, 1 / n)
     position = F.when(rank == n, top).when(rank == 1, 1 - top).otherwise((rank - 0.3175) / (n + 0.365))
     ranked = expand_runs(rank_runs(df, value, by)).withColumn("_position", position)
-    points = ranked.select(
-        *by,
-        rank,
-        F.col("value").cast("double").alias("observed"),
-        normal_quantile(F.col("_position")).alias("theoretical"),
-    )
+    scored = with_normal_quantile(ranked, "theoretical", F.col("_position"))
+    points = scored.select(*by, rank, F.col("value").cast("double").alias("observed"), "theoretical")
     covariance = F.when(F.min(y) == F.max(y), 0.0).otherwise(F.covar_pop(x, y))
     slope = F.try_divide(covariance, population_variance(x))
     lines = points.groupBy(*by).agg(
@@ -123,7 +119,7 @@ def _shapiro_w(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     placed = (
         samples.select(*keys, F.size("_sample").alias("_n"), F.posexplode("_sample").alias("_index", "_x"))
         .withColumn("_position", (index + 0.625) / (n + 0.25))
-        .withColumn("_score", normal_quantile(F.col("_position")))
+        .transform(with_normal_quantile, "_score", F.col("_position"))
     )
     depth = F.least(index, n - 1 - index)
     sums = placed.groupBy(*keys, n).agg(

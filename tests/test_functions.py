@@ -82,7 +82,8 @@ def test_an_unknown_grain_is_refused():
 def test_normal_law(spark):
     shares = [1e-300, 1e-13, 1e-5, 0.07, 0.075, 0.3, 0.5, 0.975, 1 - 1e-12]
     scores = [NormalDist().inv_cdf(share) for share in shares]
-    assert evaluate(spark, "double", shares, distributions.normal_quantile(F.col("x"))) == pytest.approx(scores, 1e-13)
+    found = distributions.with_normal_quantile(literal_table(spark, zip(shares), "x double"), "z", F.col("x"))
+    assert [row.z for row in found.collect()] == pytest.approx(scores, 1e-13)
     back = evaluate(spark, "double", scores, distributions.normal_cdf(F.col("x")))
     assert back == pytest.approx(shares, rel=1e-9, abs=0)
 
