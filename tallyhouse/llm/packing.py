@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from tallyhouse.llm.batches import SLICE_BYTES, slices, text_blocks, whole_text
+from tallyhouse.llm.batches import SLICE_BYTES, slices, whole_text, with_fields
 from tallyhouse.llm.vocabulary import PRE_TOKEN, chunks
 from tallyhouse.operators.salting import with_row_salt
 
-BLOCK_BYTES = 8 << 20
 ENCODED_CHUNKS = 512
 LANE_DOCUMENTS = 24_000
 WAVES = 3
@@ -98,15 +97,15 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            encoded = _token_ids(block["text"], tokenizer)
-            for rows in slices(block["text"], SLICE_BYTES):
-                pieces = [
-                    (doc_id, *piece)
-                    for doc_id, ids in zip(block["doc_id"][rows].to_pylist(), encoded[rows])
-                    for piece in _cut(np.append(ids.values.to_numpy(), end_id).astype("<u4"), capacity)
-                ]
-                yield pa.record_batch(list(zip(*pieces)), schema=PIECE)
+        for block in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
+            pieces = [
+                (doc_id, *piece)
+                for doc_id, ids in zip(block["doc_id"].to_pylist(), _token_ids(block["text"], tokenizer))
+                for piece in _cut(np.append(ids.values.to_numpy(), end_id).astype("<u4"), capacity)
+            ]
+            yield pa.record_batch(list(zip(*pieces)), schema=PIECE)
+            # Arrow's allocator would keep the freed pages, in a worker that outlives the task.
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -122,27 +121,29 @@ def place_pieces(pieces: DataFrame, capacity: int, lanes: int, open_sequences: i
 
     Sequences are gapless from offset 0. A lane's pieces arrive in a few waves from long to short, so that short
     ones find gaps to fill. A rerun task repeats that order, and repeated rows are spread over the lanes like any
-    others. Columns of the two names are replaced.
+    others. Columns of the two names are replaced. Only lanes and lengths travel to Python, however wide the rows.
     """
     own = pieces.drop("sequence_id", "offset")
     # Until they are filled in, the two new columns hold each piece's lane and its turn in a wave.
     lane, turn = "sequence_id", "offset"
     dealt = with_row_salt(own, lane).withColumn(turn, F.xxhash64(lane)).withColumn(lane, F.pmod(turn, F.lit(lanes)))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, sequences = None, None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for row, (number, length) in enumerate(zip(batch[lane].to_pylist(), batch["length"].to_pylist())):
+        for numbers, lengths in batches:
+            places = np.empty((2, len(lengths)), np.int64)
+            for row, (number, length) in enumerate(zip(numbers.to_pylist(), lengths.to_pylist())):
                 if number != current:
                     current, sequences = number, OpenSequences(capacity, open_sequences)
                 sequence, places[1, row] = sequences.place(length)
                 places[0, row] = number << LANE_BITS | sequence
-            yield pa.record_batch([*batch.columns[:-2], *places], schema=batch.schema)
+            yield pa.StructArray.from_arrays(list(places), [lane, turn])
 
+    # A place depends on the pieces before it. The mark keeps the sort, and keeps later filters from running first.
+    place = F.arrow_udf(pack, "sequence_id long, offset long").asNondeterministic()
     streams = dealt.repartitionById(lanes, F.col(lane).cast("int"))
     arriving = streams.sortWithinPartitions(lane, F.pmod(F.hash(turn), F.lit(WAVES)), F.desc("length"), turn)
-    return arriving.mapInArrow(pack, dealt.schema)
+    return with_fields(arriving, place(lane, "length"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import packing, queries
 from tallyhouse.llm.vocabulary import tokenizer_file
+from tallyhouse.runtime.session import settings
 from tallyhouse.runtime.workspace import stage
 from tests.llm.support import ODD_TEXTS, documents, prose, read
 from tests.support import assert_rows
@@ -60,6 +61,15 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed.collect())
 
 
+def test_places_depend_neither_on_batches_nor_on_later_filters(spark):
+    pieces = stage(spark.range(600).selectExpr("id AS doc_id", "1 + id * id % 64 AS length"), "pieces")
+    placed = packing.place_pieces(pieces, 64, 2)
+    expected = placed.collect()
+    assert max(gapless_fills(expected)) == 64
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_rows(placed.where("doc_id >= 300").orderBy("doc_id"), [row for row in expected if row.doc_id >= 300])
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         packing.read_tokenizer(tokenizer_file("word_bpe_49k.json"))
