@@ -6,7 +6,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from tallyhouse.runtime.workspace import stage
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 HOST, PATH, QUERY = 1, 2, 3
+# FP-growth lists every subset of a frequent basket. Beyond this length, the same rules are found level by level.
+SHORT_BASKET = 10
 
 
 @dataclass(frozen=True)
@@ -58,14 +60,13 @@ def mine_rules(
     min_count: int = 8,
     min_confidence: float = 0.8,
     max_tokens: int = 3,
-    basket_tokens: int = 10,
 ) -> list[TokenRule]:
     """The smallest combinations of up to ``max_tokens`` tokens that mark bad URLs, the most confident first.
 
-    FP-growth proposes the combinations found in ``min_support`` of the bad URLs and in ``min_count`` at least.
-    It lists every subset of a frequent basket, so a basket holds its URL's ``basket_tokens`` most confident
-    tokens; this bounds the proposals by a basket's subsets over ``min_support``. Support and confidence are
-    then counted over all tokens of all rows. Repeated rows count each time and rows with a null label not at all.
+    A rule occurs in ``min_support`` of the bad URLs and in ``min_count`` at least, and every token of every URL
+    counts. Tokens that are rules alone are part of no longer rule, and tokens that occur in the same URLs are mined
+    as one item, which shortens the baskets and loses no rule. Repeated rows count each time and rows with a null
+    label not at all.
     """
     rows = labelled.select(url_tokens(url).alias("tokens"), F.col(bad).cast("boolean").alias("bad"))
     rows = stage(rows.where(F.col("bad").isNotNull()), "url-tokens")
@@ -74,14 +75,21 @@ def mine_rules(
     if n_bad < needed:
         return []
 
-    frequent = _tally(rows, F.col("tokens")).where(F.col("support") >= needed)
-    proposals = _propose(rows.where("bad"), frequent, needed / n_bad, max_tokens, basket_tokens)
-    counted = _tally(rows, _matching(F.col("tokens"), proposals)).where(F.col("confidence") >= min_confidence)
-    passed = {proposals[number]: figures for number, *figures in counted.where(F.col("support") >= needed).collect()}
-    rules = [
-        TokenRule(tokens, *figures)
-        for tokens, figures in passed.items()
-        if not any(part in passed for size in range(1, len(tokens)) for part in combinations(tokens, size))
+    frequent = F.col("support") >= needed
+    confident = F.col("confidence") >= min_confidence
+    groups = stage(_token_groups(rows, frequent), "url-items")
+    rules = [TokenRule((one,), *figures) for tokens, *figures in groups.where(confident).collect() for one in tokens]
+    weak = sorted(row["tokens"] for row in groups.where(~confident).collect())
+
+    proposals = _propose(rows, [tokens[0] for tokens in weak], needed, min_confidence, max_tokens)
+    matches = _matching(F.col("tokens"), [[weak[item][0] for item in items] for items in proposals])
+    counted = _tally(rows, matches).where(frequent & confident)
+    passed = {proposals[number]: figures for number, *figures in counted.collect()}
+    rules += [
+        TokenRule(tuple(sorted(tokens)), *figures)
+        for items, figures in passed.items()
+        if not any(part in passed for size in range(2, len(items)) for part in combinations(items, size))
+        for tokens in product(*[weak[item] for item in items])
     ]
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
@@ -108,26 +116,64 @@ def _part(url: Column | str, part: int) -> Column:
     return F.regexp_extract(whole_text(url), URL_PARTS, part)
 
 
-def _tally(rows: DataFrame, items: Column) -> DataFrame:
-    """For each item, the number and the share of its rows that are bad."""
-    grouped = rows.select(F.explode(items).alias("item"), "bad").groupBy("item")
-    return grouped.agg(F.count_if("bad").alias("support"), F.avg(F.col("bad").cast("int")).alias("confidence"))
+def _tally(rows: DataFrame, items: Column, *others: Column) -> DataFrame:
+    """For each item, the number and the share of its rows that are bad, and any other aggregates."""
+    confidence = F.avg(F.col("bad").cast("int")).alias("confidence")
+    grouped = rows.withColumn("item", F.explode(items)).groupBy("item")
+    return grouped.agg(F.count_if("bad").alias("support"), confidence, *others)
+
+
+def _token_groups(rows: DataFrame, frequent: Column) -> DataFrame:
+    """The frequent ``tokens`` that occur in the same URLs, told by two sums of those URLs' 64-bit hashes."""
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), "tokens").cast("decimal(20, 0)") for seed in range(2)}
+    counted = _tally(rows.withColumns(hashes), F.col("tokens"), *[F.sum(name).alias(name) for name in hashes])
+    groups = counted.where(frequent).groupBy("support", "confidence", *hashes)
+    return groups.agg(F.sort_array(F.collect_list("item")).alias("tokens")).select("tokens", "support", "confidence")
 
 
 def _propose(
-    bad_rows: DataFrame, frequent: DataFrame, min_support: float, max_tokens: int, basket_tokens: int
-) -> list[tuple[str, ...]]:
-    """The frequent token combinations of the bad URLs' baskets."""
-    numbered = stage(bad_rows.select(F.monotonically_increasing_id().alias("row"), "tokens"), "bad-urls")
-    items = numbered.select("row", F.explode("tokens").alias("item")).join(stage(frequent, "url-items"), "item")
-    best_first = F.sort_array(F.collect_list(F.struct("confidence", "item")), asc=False)
-    baskets = items.groupBy("row").agg(F.slice(best_first["item"], 1, basket_tokens).alias("items"))
-    miner = FPGrowth(minSupport=min_support * (1 - 1e-9), numPartitions=parallelism(bad_rows.sparkSession))
-    # Baskets without a frequent token still count towards the support.
-    every_basket = numbered.select("row").join(baskets, "row", "left")
-    every_basket = every_basket.select(F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    itemsets = miner.fit(every_basket).freqItemsets.where(F.size("items") <= max_tokens)
-    return sorted(tuple(sorted(row["items"])) for row in itemsets.collect())
+    rows: DataFrame, tokens: Sequence[str], needed: float, min_confidence: float, max_tokens: int
+) -> list[tuple[int, ...]]:
+    """Combinations of two or more of the ``tokens``, by number, among which are all the smallest rules."""
+    if min(len(tokens), max_tokens) < 2:
+        return []
+    numbers = LiteralMap.of({token: number for number, token in enumerate(tokens)}, "int")
+    basket = F.sort_array(F.array_compact(F.transform("tokens", lambda token: numbers.get(token))))
+    baskets = stage(rows.select(basket.alias("basket"), "bad"), "url-baskets")
+    n_bad, longest = baskets.where("bad").agg(F.count("*"), F.max(F.size("basket"))).first()
+    if longest > SHORT_BASKET:
+        return _mine_by_level(baskets, needed, min_confidence, max_tokens)
+    share = needed / n_bad * (1 - 1e-9)
+    miner = FPGrowth(itemsCol="basket", minSupport=share, numPartitions=parallelism(rows.sparkSession))
+    itemsets = miner.fit(baskets.where("bad")).freqItemsets.where(F.size("items").between(2, max_tokens))
+    return [tuple(sorted(row["items"])) for row in itemsets.collect()]
+
+
+def _mine_by_level(baskets: DataFrame, needed: float, min_confidence: float, max_tokens: int) -> list[tuple[int, ...]]:
+    """The smallest confident combinations. Only those that are frequent but not yet confident grow by an item.
+
+    Equal baskets are handled once, and all but the rules stays in Spark tables.
+    """
+    distinct = baskets.groupBy("basket").agg(F.count_if("bad").alias("support"), F.count("*").alias("urls"))
+    distinct = stage(distinct, "url-basket-counts").repartition(parallelism(baskets.sparkSession))
+    held = distinct.withColumn("last", F.explode("basket")).withColumn("items", F.array("last"))
+    items, confident = F.col("items"), F.col("support") / F.col("urls") >= min_confidence
+    found, growing = [], None
+    for size in range(2, max_tokens + 1):
+        held = held.withColumn("last", F.explode("basket")).where(F.col("last") > items[size - 2])
+        held = held.withColumn("items", F.array_append(items, F.col("last")))
+        counted = held.groupBy("items").agg(F.sum("support").alias("support"), F.sum("urls").alias("urls"))
+        counted = counted.where(F.col("support") >= needed)
+        if growing is not None:
+            for place in range(size - 1):
+                counted = counted.join(growing, F.array_remove(items, items[place]) == F.col("part"), "semi")
+        counted = stage(counted, "url-combinations")
+        found += [tuple(row["items"]) for row in counted.where(confident).collect()]
+        growing = counted.where(~confident).select(items.alias("part"))
+        if growing.isEmpty():
+            break
+        held = held.join(growing, items == F.col("part"), "semi")
+    return found
 
 
 def _matching(tokens: Column, token_sets: Sequence[Sequence[str]]) -> Column:

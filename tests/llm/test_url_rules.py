@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations
+
+import pytest
+
 from tallyhouse.llm import queries
 from tallyhouse.llm.url_rules import SiteRule, TokenRule, judge_urls, mine_rules
 from tallyhouse.runtime.tables import literal_table
@@ -57,6 +63,40 @@ def test_mining_finds_the_smallest_confident_combinations(spark):
     ]
 
 
+@pytest.mark.parametrize("words", [10, 300])
+def test_shared_tracking_words_hide_no_rule(spark, words):
+    tracking = "&".join(f"t{number}" for number in range(words))
+    rows = [
+        *[(f"http://cheap.test/pills?{tracking}", True)] * 20,
+        *[(f"http://cheap.test/flights?{tracking}", False), (f"http://clinic.test/pills?{tracking}", False)] * 10,
+        *[("http://cheap.test/flights", False), ("http://clinic.test/pills", False)] * 20,
+    ]
+    pages = literal_table(spark, rows, LABELLED)
+    rules = mine_rules(pages)
+    assert rules == [TokenRule(("host:cheap", "path:pills"), 20, 1.0)]
+    assert all(row.bad == (row.verdict == "block") for row in judge_urls(pages, [], rules).collect())
+
+
+@pytest.mark.parametrize("words", [7, 18])
+def test_the_rules_are_those_of_trying_every_combination(spark, words):
+    chance, rows, urls, support = random.Random(words), [], Counter(), Counter()
+    for _ in range(400):
+        path = {f"w{number}" for number in range(words) if chance.random() < 0.55}
+        path |= {"twin"} if "w0" in path else set()
+        path |= {"casino"} if chance.random() < 0.05 else set()
+        bad = "casino" in path or {"w0", "w1"} <= path or {"w2", "w3", "w4"} <= path
+        rows.append(("http://test/" + "/".join(sorted(path)), bad))
+        tokens = sorted(["host:test", *[f"path:{word}" for word in path]])
+        held = [one for size in (1, 2, 3) for one in combinations(tokens, size)]
+        urls.update(held)
+        support.update(held if bad else [])
+    passed = {one for one, count in support.items() if count >= 8 and count / urls[one] >= 0.8}
+    smallest = [one for one in passed if not any(set(combinations(one, size)) & passed for size in range(len(one)))]
+    assert set(map(len, smallest)) == {1, 2, 3}
+    expected = [TokenRule(one, support[one], support[one] / urls[one]) for one in smallest]
+    assert Counter(mine_rules(literal_table(spark, rows, LABELLED))) == Counter(expected)
+
+
 def test_a_long_repeated_url_does_not_make_mining_exponential(spark):
     url = "http://spam/" + "/".join(f"w{number}" for number in range(60))
     rules = mine_rules(literal_table(spark, [(url, True)] * 50, LABELLED))
