@@ -35,7 +35,7 @@ OPEN, CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 # Every identifier, plain or disguised, holds a match of this.
 CLUE = (
-    rf"[0-9@]|{UNUSUAL}|(?i:{OPEN}(?:{AT_NAMES}){CLOSE}"
+    rf"[0-9@]|{UNUSUAL}|(?i:{OPEN}(?:{AT_NAMES}|\.){CLOSE}"
     rf"|\b(?:{DOT_NAMES}|{'|'.join(name for name in DIGITS if name != ARTICLE)})\b)"
 )
 
