@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,28 +13,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import whole_text, with_computed
-from tallyhouse.llm.literals import LiteralMap
 from tallyhouse.llm.selection import listed_rows, sample_rows, sample_texts
 from tallyhouse.llm.text_cnn import TextCnn, Training, train
-from tallyhouse.runtime.workspace import stage
+from tallyhouse.operators.joins import attach
+from tallyhouse.runtime.tables import literal_table
+from tallyhouse.runtime.workspace import Snapshot, snapshot, stage
 
 DEFAULT_THRESHOLD = 0.3
 SCORE_STEPS = 100
-# One labelled document in this many calibrates the thresholds, unseen by the network.
+# One labelled document in this many is never drawn for training, so that few labels still leave some to calibrate.
 CALIBRATION_FOLDS = 6
-# What a language needs for a threshold of its own: documents of either class, and a share of all documents.
+# The documents of either class that a language needs for a threshold of its own.
 LEAST_PER_CLASS = 10
-LEAST_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network, the thresholds of the languages with enough labels, and the threshold of all others."""
+    """A network, a table of the thresholds of the languages with enough labels, and the threshold of all others."""
 
     network: TextCnn
-    thresholds: dict[str, float]
+    threshold_table: Snapshot
     fallback: float
 
+    @cached_property
+    def thresholds(self) -> dict[str, float]:
+        """The table of thresholds, fetched for inspection. Scoring joins the table itself."""
+        return dict(self.threshold_table.frame.collect())
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -46,28 +54,32 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` of 0 and 1, with at most ``class_documents`` and ``class_bytes`` of texts per class.
 
-    The thresholds are calibrated on every document of a separate fold. Null labels and labels without a document
-    are ignored, and an id labelled both ways is toxic. Without labels of both classes nothing is flagged.
+    The thresholds are calibrated on every labelled document that the network is not trained on. Null labels and
+    labels without a document are ignored, and an id labelled both ways is toxic. Without labels of both classes
+    nothing is flagged.
     """
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).dropna()
     known = stage(known.groupBy("id").agg((F.max("label") > 0).alias("toxic")), "labels")
     rows = docs.select(F.col(key).alias("id"), whole_text(text).alias("text"), whole_text(language).alias("language"))
-    calibrates = F.pmod(F.hash("id"), F.lit(CALIBRATION_FOLDS)) == 0
+    reserved = F.pmod(F.hash("id"), F.lit(CALIBRATION_FOLDS)) == 0
     sizes = {False: 0, True: 0, **dict(known.groupBy("toxic").count().collect())}
 
-    def drawn(toxic: bool) -> pa.Table:
-        ids = known.where(~calibrates & (F.col("toxic") == toxic)).select("id")
-        chosen = rows.join(F.broadcast(sample_rows(ids, class_documents, sizes[toxic])), "id", "semi")
-        return sample_texts(chosen.select("text"), class_documents, class_bytes, total=class_documents)
+    def drawn(toxic: bool) -> tuple[pa.Table, DataFrame]:
+        ids = known.where(~reserved & (F.col("toxic") == toxic)).select("id")
+        chosen = stage(rows.join(F.broadcast(sample_rows(ids, class_documents, sizes[toxic])), "id", "semi"), "drawn")
+        texts = sample_texts(chosen.select("text"), class_documents, class_bytes, total=class_documents)
+        return texts, _ids_of(texts, chosen)
 
-    clean, toxic = drawn(False), drawn(True)
+    (clean, clean_ids), (toxic, toxic_ids) = drawn(False), drawn(True)
     share = sizes[True] / sum(sizes.values()) if len(clean) and len(toxic) else 1 / SCORE_STEPS
     network = train(pa.concat_tables([clean, toxic])["text"], np.repeat([0, 1], [len(clean), len(toxic)]), share, plan)
 
-    unseen = _with_score(listed_rows(rows, {"id": rows["id"]}, known.where(calibrates)), network, "text")
+    spare = stage(known.join(F.broadcast(clean_ids.union(toxic_ids)), "id", "anti"), "calibration-labels")
+    unseen = _with_score(listed_rows(rows, {"id": rows["id"]}, spare), network, "text")
     counts = stage(_count_by_step(unseen.drop("text").join(known, "id")), "score-counts")
-    overall = _best_thresholds(counts.withColumn("language", F.lit("")))
-    return ToxicityModel(network, _best_thresholds(counts), overall.get("", DEFAULT_THRESHOLD))
+    overall = _best_thresholds(counts.withColumn("language", F.lit(""))).first()
+    fallback = overall["threshold"] if overall else DEFAULT_THRESHOLD
+    return ToxicityModel(network, snapshot(_best_thresholds(counts)), fallback)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", language: str = "lang") -> DataFrame:
@@ -76,9 +88,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", la
     The score depends on the whole text and nothing else; a null text scores like an empty one. A null or unknown
     language gets the overall threshold. Every row gives one row, and columns of the three names are replaced.
     """
-    threshold = F.coalesce(LiteralMap.of(model.thresholds, "double").get(whole_text(language)), F.lit(model.fallback))
-    scored = _with_score(docs, model.network, text).withColumn("threshold", threshold)
-    return scored.withColumn("flagged", F.col("score") >= F.col("threshold"))
+    key, own = f"_{uuid.uuid4().hex}", f"_{uuid.uuid4().hex}"
+    table = model.threshold_table.narrow(lambda thresholds: thresholds.toDF(key, own))
+    joined = attach(docs.withColumn(key, whole_text(language)), table, [key], "left")
+    scored = _with_score(joined, model.network, text).withColumn("threshold", F.coalesce(own, F.lit(model.fallback)))
+    return scored.drop(key, own).withColumn("flagged", F.col("score") >= F.col("threshold"))
+
+
+def _ids_of(texts: pa.Table, rows: DataFrame) -> DataFrame:
+    """The ids of those rows whose text is among the fetched ones."""
+    digests = [(hashlib.sha256(text.as_buffer()).hexdigest(),) for text in texts["text"]]
+    fetched = F.broadcast(literal_table(rows.sparkSession, digests, "digest string"))
+    return rows.join(fetched, F.sha2("text", 256) == F.col("digest"), "semi").select("id").distinct()
 
 
 def _with_score(docs: DataFrame, network: TextCnn, text: str) -> DataFrame:
@@ -89,7 +110,7 @@ def _count_by_step(scored: DataFrame) -> DataFrame:
     return scored.groupBy("language", "toxic", F.floor(F.col("score") * SCORE_STEPS).alias("step")).count()
 
 
-def _best_thresholds(counts: DataFrame) -> dict[str, float]:
+def _best_thresholds(counts: DataFrame) -> DataFrame:
     """The threshold of best F1 in each language with enough labels; of equally good ones, the nearest the default."""
 
     def documents(condition: Column) -> Column:
@@ -100,9 +121,7 @@ def _best_thresholds(counts: DataFrame) -> dict[str, float]:
     trials = trials.groupBy("language", (F.col("cut") / SCORE_STEPS).alias("threshold")).agg(
         F.try_divide(2 * documents(toxic & flagged), documents(toxic) + documents(flagged)).alias("f1"),
         F.least(documents(toxic), documents(~toxic)).alias("rarer"),
-        F.sum("count").alias("documents"),
     )
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    enough = trials.where((F.col("rarer") >= LEAST_PER_CLASS) & (F.col("documents") >= LEAST_SHARE * total))
+    enough = trials.where(F.col("rarer") >= LEAST_PER_CLASS)
     merit = F.struct("f1", -F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
-    return dict(enough.groupBy("language").agg(F.max_by("threshold", merit)).collect())
+    return enough.groupBy("language").agg(F.max_by("threshold", merit).alias("threshold"))

@@ -6,9 +6,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallyhouse.llm import queries, text_cnn
-from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tallyhouse.llm.toxicity import _best_thresholds, fit_toxicity, score_toxicity
+from tallyhouse.runtime.session import settings
 from tallyhouse.runtime.tables import literal_table
 from tests.llm.support import ODD_TEXTS, prose, read, with_words
 
@@ -45,6 +47,26 @@ def test_unseen_and_odd_texts_are_judged_by_their_words_alone(spark):
     assert scored[0].score == scored[1].score and scored[-1].score == scored[-2].score
 
 
+@pytest.mark.parametrize("budget, broadcast", [({"class_documents": 20}, "10m"), ({"class_bytes": 2_000}, "-1")])
+def test_all_labels_left_by_training_calibrate(spark, budget, broadcast):
+    rows = [(n, with_words(prose(n, 12), ["grubwit"][: n % 2], n), "rare" if n < 30 else "en") for n in range(900)]
+    docs = literal_table(spark, rows, DOCUMENTS)
+    labels = literal_table(spark, [(n, n % 2) for n in range(900)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels, **budget)
+    assert set(model.thresholds) == {"en", "rare"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        scored = score_toxicity(docs, model)
+        assert scored.columns == [*docs.columns, "score", "threshold", "flagged"]
+        found = sorted(scored.select("doc_id", "threshold").collect())
+    assert found == [(n, model.thresholds[language]) for n, _, language in rows]
+
+
+def test_a_language_keeps_its_threshold_however_small_its_share(spark):
+    counts = [("en", False, 10, 10**7), ("en", True, 90, 10**7), ("rare", False, 59, 10), ("rare", True, 80, 10)]
+    table = literal_table(spark, counts, "language string, toxic boolean, step long, count long")
+    assert sorted(_best_thresholds(table).collect()) == [("en", 0.3), ("rare", 0.6)]
+
+
 def test_held_out_documents_of_the_sample_are_ranked_well(spark, sample):
     labels = {row["doc_id"]: row["toxic"] for row in read(sample, "labels")}
     scored = queries.toxicity_scores(spark, sample.folder).collect()
