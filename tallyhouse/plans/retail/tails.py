@@ -64,6 +64,21 @@ def price_band_profile(spark: SparkSession, data_dir: str, thresholds: Sequence[
     )
 
 
+def price_band_counts(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = (1000, 5000)) -> DataFrame:
+    """Every stock code and quantity priced above each threshold and how often, as rows, so that no band is too large.
+
+    A row holds either a stock code or a quantity, and null for the other.
+    """
+    lines = RETAIL_LINES.load(spark, data_dir).where(F.col("unit_price") > min(thresholds))
+    return (
+        lines.withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+        .where(F.col("unit_price") > F.col("threshold"))
+        .groupingSets([("threshold", "stock_code"), ("threshold", "quantity")], "threshold", "stock_code", "quantity")
+        .agg(F.count("*").alias("line_count"))
+        .dropna(how="all", subset=["stock_code", "quantity"])
+    )
+
+
 def tail_only_product_prices(
     spark: SparkSession, data_dir: str, low: float = USUAL_PRICE, high: float = 999.999
 ) -> DataFrame:
