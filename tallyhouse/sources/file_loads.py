@@ -30,8 +30,12 @@ from tallyhouse.runtime.workspace import snapshot
 log = logging.getLogger(__name__)
 
 PIECES = "file_id bigint, content binary"
-# Small files are gathered into tasks of this size, so that they do not become as many small Parquet files.
-BYTES_PER_TASK = 512 * 2**20
+LOAD_SETTINGS = {
+    # The scan gathers small files into tasks of its usual size, so that they do not become as many small Parquet files.
+    "spark.sql.files.openCostInBytes": "4096",
+    # With more writers than outcomes, a task writes its records as they come, and never holds them to sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+}
 
 
 @dataclass(frozen=True)
@@ -93,14 +97,13 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     new = snapshot(waiting, files=F.count("*"), size=F.sum("length"), first=F.min("file_id"), last=F.max("file_id"))
     log.info("%d new files in %s for load %d", new.figures["files"], landing, load_no)
     if new.figures["files"]:
-        tasks = max(spark.sparkContext.defaultParallelism, new.figures["size"] // BYTES_PER_TASK)
-        pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"]).coalesce(tasks)
-        pieces = attach(pieces, new, ["file_id", "file_name"], "left_semi").select("file_id", "content")
-        if not file_format.has_header:
-            pieces = pieces.union(new.frame.where("length = 0").select("file_id", F.lit(b"")))
         outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")
         partitions = {"outcome": outcome, "load_no": F.lit(load_no)}
-        with settings(spark, file_format.settings):
+        with settings(spark, {**LOAD_SETTINGS, **file_format.settings}):
+            pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"])
+            pieces = attach(pieces, new, ["file_id", "file_name"], "left_semi").select("file_id", "content")
+            if not file_format.has_header:
+                pieces = pieces.union(new.frame.where("length = 0").select("file_id", F.lit(b"")))
             replace_partitions(file_format.parse(pieces).withColumns(partitions), f"{folder}/records", list(partitions))
         replace_table(new.frame, f"{ledger}/load_no={load_no}")
         folders.set_flag(spark, f"{ledger}/load_no={load_no}/_complete", True)

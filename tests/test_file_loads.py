@@ -88,6 +88,21 @@ def till_export(lines: int) -> bytes:
     return "\r\n".join(["header", *rows, "broken"]).encode("latin-1")
 
 
+@pytest.fixture
+def streamed_writes(spark, monkeypatch):
+    """Fail if a writing task sorts its records, or runs many scan tasks in one, or if small files are not gathered."""
+    write = file_loads.replace_partitions
+
+    def checked_write(records, path, partition_by):
+        write(records, path, partition_by)
+        tables = {"stored": spark.read.parquet(path), "records": records}
+        (plan,) = spark.sql("EXPLAIN INSERT INTO {stored} SELECT * FROM {records}", **tables).first()
+        assert "WriteFiles" in plan and "Sort " not in plan and "Coalesce " not in plan, plan
+        assert len(tables["stored"].inputFiles()) <= 2 * (spark.sparkContext.defaultParallelism + 1)
+
+    monkeypatch.setattr(file_loads, "replace_partitions", checked_write)
+
+
 def test_retail_csv_ingest(spark, tables):
     files = tables.rows("SELECT file_id, file_body FROM retail_files")
     assert_rows(retail_csv_ingest(spark, tables.folder), [record for file in files for record in till_records(*file)])
@@ -108,6 +123,13 @@ def test_a_large_export_is_read_in_blocks_and_loses_only_its_header(spark, tmp_p
         assert_rows(run_till_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), till_records(1, till_export(3000)))
 
 
+def test_many_small_exports_are_written_as_they_are_read(spark, tmp_path, streamed_writes):
+    for file_id in range(600):
+        deliver(tmp_path / "in", file_id, till_export(2))
+    expected = [record for file_id in range(600) for record in till_records(file_id, till_export(2))]
+    assert_rows(run_till_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), expected)
+
+
 def test_reruns_load_each_file_once(spark, tmp_path):
     def load():
         return run_till_load(spark, f"{tmp_path}/in", f"{tmp_path}/out").groupBy("file_id").count()
