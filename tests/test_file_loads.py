@@ -130,6 +130,15 @@ def test_many_small_exports_are_written_as_they_are_read(spark, tmp_path, stream
     assert_rows(run_till_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), expected)
 
 
+def test_many_small_uploads_are_written_as_they_are_read(spark, tmp_path, streamed_writes):
+    # Made up for the test: a good record beside a bad one, a cut-off file and an empty one.
+    files = list(enumerate([b'[{"numeric": 1}, {"numeric": "x"}]', b"[", b""] * 300))
+    for file in files:
+        deliver(tmp_path / "in", *file)
+    expected = [record for file in files for record in upload_records(*file)]
+    assert_rows(run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), expected)
+
+
 def test_reruns_load_each_file_once(spark, tmp_path):
     def load():
         return run_till_load(spark, f"{tmp_path}/in", f"{tmp_path}/out").groupBy("file_id").count()
