@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,7 +13,7 @@ from tallyhouse.llm import neighbours, queries
 from tallyhouse.llm.exact_search import Vertical, quantize, scores_above, top_inner_products
 from tallyhouse.llm.kmeans_tree import KMeansTree
 from tallyhouse.runtime.tables import literal_table
-from tests.support import assert_rows, sql_beside
+from tests.support import assert_rows
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -57,7 +58,7 @@ def test_exact_search_over_many_blocks_with_ties_and_odd_rows(spark, scale):
 def test_exact_search_agrees_with_its_sql(spark, sample):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW embeddings AS FROM '{sample.path('embeddings')}'")
-        expected = connection.sql(sql_beside(queries.embedding_top_products).read_text()).fetchall()
+        expected = connection.sql(Path(__file__).with_name("embedding_top_products.sql").read_text()).fetchall()
     assert_rows(queries.embedding_top_products(spark, sample.folder), expected)
 
 
