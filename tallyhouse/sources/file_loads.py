@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, join_on, union_all
 from tallyhouse.runtime import folders
 from tallyhouse.runtime.session import settings
 from tallyhouse.runtime.tables import literal_table, read_stored, replace_partitions, replace_table
-from tallyhouse.runtime.workspace import snapshot
+from tallyhouse.runtime.workspace import Snapshot, checkpoint, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -77,10 +77,15 @@ def unpack_files(archive: DataFrame, landing: str) -> int:
     return files.mapInArrow(write, "files bigint").agg(F.zeroifnull(F.sum("files"))).first()[0]
 
 
-def read_pieces(spark: SparkSession, landing: str, file_format: FileFormat, first: int, last: int) -> DataFrame:
-    """The pieces, without headers, of the files with ids from ``first`` to ``last``. No other file is opened."""
-    pieces = spark.read.format("text").options(**file_format.reader_options).load(landing)
-    pieces = pieces.where(_file_id().between(first, last)).select(
+def read_pieces(
+    spark: SparkSession, landing: DataFrame | str, file_format: FileFormat, first: int, last: int
+) -> DataFrame:
+    """The pieces, without headers, of the files with ids from ``first`` to ``last``. No other file is opened.
+
+    ``landing`` is a folder, or a scan that has already listed one.
+    """
+    scan = _scan(spark, landing, file_format) if isinstance(landing, str) else landing
+    pieces = scan.where(_file_id().between(first, last)).select(
         _file_id().alias("file_id"),
         F.col("value").cast("binary").alias("content"),
         "_metadata.file_name",
@@ -93,15 +98,18 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     """Load the files that no earlier load took, and return the stored records of all loads."""
     ledger = f"{folder}/ledger"
     load_no = folders.count_matches(spark, f"{ledger}/load_no=*/_complete")
-    waiting = _waiting_files(spark, landing, ledger, load_no)
-    new = snapshot(waiting, files=F.count("*"), size=F.sum("length"), first=F.min("file_id"), last=F.max("file_id"))
+    scan = _scan(spark, landing, file_format)
+    with settings(spark, LOAD_SETTINGS):
+        landed = checkpoint(_landed_files(spark, landing, scan))
+    waiting = _waiting_files(spark, landed, ledger, load_no)
+    new = snapshot(waiting, files=F.count("*"), first=F.min("file_id"), last=F.max("file_id"))
     log.info("%d new files in %s for load %d", new.figures["files"], landing, load_no)
     if new.figures["files"]:
         outcome = F.when(F.expr(file_format.accepted), "accepted").otherwise("quarantined")
         partitions = {"outcome": outcome, "load_no": F.lit(load_no)}
         with settings(spark, {**LOAD_SETTINGS, **file_format.settings}):
-            pieces = read_pieces(spark, landing, file_format, new.figures["first"], new.figures["last"])
-            pieces = attach(pieces, new, ["file_id", "file_name"], "left_semi").select("file_id", "content")
+            pieces = read_pieces(spark, scan, file_format, new.figures["first"], new.figures["last"])
+            pieces = _keep_new(pieces, landed, new).select("file_id", "content")
             if not file_format.has_header:
                 pieces = pieces.union(new.frame.where("length = 0").select("file_id", F.lit(b"")))
             replace_partitions(file_format.parse(pieces).withColumns(partitions), f"{folder}/records", list(partitions))
@@ -110,18 +118,43 @@ def load_new_files(spark: SparkSession, landing: str, folder: str, file_format:
     return read_stored(spark, f"{folder}/records", file_format.parse(literal_table(spark, [], PIECES)).schema)
 
 
-def _waiting_files(spark: SparkSession, landing: str, ledger: str, load_no: int) -> DataFrame:
-    """One landed file for each id that no complete load has taken, found without opening any."""
-    listed = spark.read.format("binaryFile").load(landing)
+def _scan(spark: SparkSession, landing: str, file_format: FileFormat) -> DataFrame:
+    """A scan of the files that are in a folder now. It never sees one that lands later."""
+    return spark.read.format("text").options(**file_format.reader_options).load(landing)
+
+
+def _landed_files(spark: SparkSession, landing: str, scan: DataFrame) -> DataFrame:
+    """The id, name and length of exactly those files that a scan has listed, found without opening any."""
     # Spark's scans pass over files of zero bytes, which only the listing itself names.
-    paths = listed.inputFiles()
-    named = literal_table(spark, [(path.rpartition("/")[2], 0) for path in paths], "file_name string, length bigint")
-    sized = named.union(listed.select("_metadata.file_name", "length"))
-    sized = sized.groupBy("file_name").agg(F.max("length").alias("length"))
-    files = sized.select(_file_id("file_name").alias("file_id"), F.struct("file_name", "length").alias("file"))
-    landed = files.groupBy("file_id").agg(F.min("file").alias("file")).select("file_id", "file.*")
+    names = pa.array([path.rpartition("/")[2] for path in scan.inputFiles()], pa.string())
+    named = spark.createDataFrame(pa.table({"file_name": names})).withColumn("listed", F.lit(True))
+    sized = spark.read.format("binaryFile").load(landing).select("_metadata.file_name", "length")
+    files = union_all([named, sized]).groupBy("file_name")
+    files = files.agg(F.zeroifnull(F.max("length")).alias("length"), F.bool_or("listed").alias("listed"))
+    return files.where("listed").select(_file_id("file_name").alias("file_id"), "file_name", "length")
+
+
+def _waiting_files(spark: SparkSession, landed: DataFrame, ledger: str, load_no: int) -> DataFrame:
+    """One landed file for each id that no complete load has taken."""
+    chosen = landed.groupBy("file_id").agg(F.min(F.struct("file_name", "length")).alias("file"))
     taken = read_stored(spark, ledger, StructType.fromDDL("file_id bigint, load_no int"))
-    return landed.join(taken.where(F.col("load_no") < load_no), "file_id", "left_anti")
+    return chosen.select("file_id", "file.*").join(taken.where(F.col("load_no") < load_no), "file_id", "left_anti")
+
+
+def _keep_new(pieces: DataFrame, landed: DataFrame, new: Snapshot) -> DataFrame:
+    """The pieces of the new files, told by the shorter of two lists: those files, or the others in their id range.
+
+    A large delivery has too many new files to broadcast, but seldom many others. The files' contents are
+    shuffled only if both lists are too long.
+    """
+    keys = ["file_id", "file_name"]
+    opened = landed.where(F.col("file_id").between(new.figures["first"], new.figures["last"]))
+    others = snapshot(join_on(opened, new.frame.select(keys), keys, "left_anti"), files=F.count("*"))
+    if not others.figures["files"]:
+        return pieces
+    if others.size_bytes < new.size_bytes:
+        return attach(pieces, others, keys, "left_anti")
+    return attach(pieces, new, keys, "left_semi")
 
 
 def _drop_headers(pieces: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ from tallyhouse.plans.retail.lines import retail_csv_ingest, run_till_load
 from tallyhouse.runtime.session import settings
 from tallyhouse.sources import file_loads
 from tallyhouse.sources.till_exports import TILL_EXPORT
-from tests.support import Interrupted, assert_rows, interrupt
+from tests.support import Interrupted, assert_rows, interrupt, physical_plan
+
+# Made up for the tests: a good record beside a deliberately bad one.
+UPLOAD = b'[{"numeric": 1}, {"numeric": "x"}]'
 
 
 def checked(pattern, text):
@@ -103,6 +106,19 @@ def streamed_writes(spark, monkeypatch):
     monkeypatch.setattr(file_loads, "replace_partitions", checked_write)
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of the records that each load has written."""
+    write, plans = file_loads.replace_partitions, []
+
+    def recorded_write(records, path, partition_by):
+        plans.append(physical_plan(records))
+        write(records, path, partition_by)
+
+    monkeypatch.setattr(file_loads, "replace_partitions", recorded_write)
+    return plans
+
+
 def test_retail_csv_ingest(spark, tables):
     files = tables.rows("SELECT file_id, file_body FROM retail_files")
     assert_rows(retail_csv_ingest(spark, tables.folder), [record for file in files for record in till_records(*file)])
@@ -139,6 +155,54 @@ def test_many_small_uploads_are_written_as_they_are_read(spark, tmp_path, stream
     assert_rows(run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), expected)
 
 
+@pytest.mark.parametrize(
+    ("load", "body", "records"),
+    [(run_upload_load, UPLOAD, upload_records), (run_till_load, till_export(2), till_records)],
+    ids=["uploads", "exports"],
+)
+def test_contents_are_not_shuffled_when_a_list_of_files_is_too_long_to_broadcast(
+    spark, tmp_path, write_plans, load, body, records
+):
+    # Many new files alone; many around an old one and one sent twice; a few around many old ones.
+    deliveries = [[*range(1, 50), 75], [*range(50, 100), 60], [0, 100]]
+    delivered = set()
+    for number, file_ids in enumerate(deliveries):
+        for position, file_id in enumerate(file_ids):
+            deliver(tmp_path / "in", file_id, body, name=f"café #{number} [{position}] 5%+")
+        delivered.update(file_ids)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+            loaded = load(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        assert_rows(loaded, [record for file_id in delivered for record in records(file_id, body)])
+        assert "Scan text" in write_plans[number] and "hashpartitioning" not in write_plans[number]
+
+
+@pytest.mark.parametrize("earlier", [[3], [2, 3, 4]])
+def test_each_file_is_loaded_once_without_broadcasts(spark, tmp_path, earlier):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for file_ids in (earlier, range(1, 6)):
+            for file_id in file_ids:
+                deliver(tmp_path / "in", file_id, UPLOAD, name=f"one of {len(file_ids)}")
+            expected = [record for file_id in file_ids for record in upload_records(file_id, UPLOAD)]
+            assert_rows(run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out"), expected)
+
+
+@pytest.mark.parametrize("step", ["_landed_files", "read_pieces"])
+def test_a_file_that_lands_during_a_load_is_left_for_the_next(spark, tmp_path, monkeypatch, step):
+    def load():
+        return run_upload_load(spark, f"{tmp_path}/in", f"{tmp_path}/out").groupBy("file_id").count()
+
+    def after_a_delivery(*arguments):
+        deliver(tmp_path / "in", 2, UPLOAD)
+        return run(*arguments)
+
+    run = getattr(file_loads, step)
+    monkeypatch.setattr(file_loads, step, after_a_delivery)
+    deliver(tmp_path / "in", 1, UPLOAD)
+    deliver(tmp_path / "in", 3, UPLOAD)
+    assert_rows(load(), [(1, 2), (3, 2)])
+    assert_rows(load(), [(1, 2), (2, 2), (3, 2)])
+
+
 def test_reruns_load_each_file_once(spark, tmp_path):
     def load():
         return run_till_load(spark, f"{tmp_path}/in", f"{tmp_path}/out").groupBy("file_id").count()
